@@ -128,6 +128,11 @@ class ProcessedState:
             return self.shaped(feed).limit(0)
         return dimension_state(self.shaped(feed), self.drops[-1])
 
+    def source_rows(self, feed: str) -> DataFrame:
+        """The delivered rows of the last drop, in the feed's declared columns."""
+        rows = self.source.all_drops(feed)
+        return rows.filter(F.col("file_date") == F.lit(self.drops[-1] if self.drops else ""))
+
     def dimension_drops(self, feed: str) -> DataFrame:
         """Every drop's dimension rows; joining on (id, file_date) gives each batch its own drop."""
         return self.shaped(feed)
