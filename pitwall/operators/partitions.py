@@ -28,8 +28,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.format("parquet").load(path).schema
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        condition = error.getCondition() or ""
+        if condition.startswith("PATH_NOT_FOUND"):
+            return False
+        if condition.startswith("UNABLE_TO_INFER_SCHEMA"):
+            return True
+        raise
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
