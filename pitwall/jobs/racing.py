@@ -141,7 +141,7 @@ FROM p_results WHERE grid > 0 AND position IS NOT NULL"""
 
 LAP_POSITION_CHANGES_SQL = PROCESSED + """
 SELECT l.race_id, l.driver_id, count(*) AS laps,
-       arg_min(l.position, l.lap) AS first_position, arg_max(l.position, l.lap) AS last_position,
+       arg_min_null(l.position, l.lap) AS first_position, arg_max_null(l.position, l.lap) AS last_position,
        CAST(coalesce(sum(greatest(p.position - l.position, 0)), 0) AS BIGINT) AS places_gained,
        CAST(coalesce(sum(greatest(l.position - p.position, 0)), 0) AS BIGINT) AS places_lost
 FROM p_lap_times l LEFT JOIN p_lap_times p
@@ -186,15 +186,15 @@ race_day AS (
   FROM p_races ra LEFT JOIN (SELECT raceId, date FROM races
                              WHERE file_date = (SELECT file_date FROM last_drop)) f
     ON f.raceId = ra.race_id),
-rows AS (SELECT r.race_id, r.driver_id, r.points, d.race_year, d.race_date
+rows AS (SELECT r.race_id, r.driver_id, r.points, d.race_year, d.race_date,
+                coalesce(d.race_date, DATE '9999-12-31') AS day
          FROM p_results r JOIN race_day d ON d.race_id = r.race_id)
 SELECT a.race_year, a.race_id, a.race_date, a.driver_id,
-       (SELECT count(*) FROM rows b WHERE b.race_year = a.race_year AND b.driver_id = a.driver_id
-          AND (b.race_date < a.race_date OR (b.race_date = a.race_date AND b.race_id <= a.race_id)))
-         AS races_so_far,
-       CAST(coalesce((SELECT sum(b.points) FROM rows b WHERE b.race_year = a.race_year
-          AND b.driver_id = a.driver_id AND (b.race_date < a.race_date
-          OR (b.race_date = a.race_date AND b.race_id <= a.race_id))), 0) AS DOUBLE) AS cumulative_points
+       (SELECT count(*) FROM rows b WHERE b.race_year IS NOT DISTINCT FROM a.race_year
+          AND b.driver_id = a.driver_id AND (b.day < a.day OR (b.day = a.day AND b.race_id <= a.race_id))) AS races_so_far,
+       CAST(coalesce((SELECT sum(b.points) FROM rows b WHERE b.race_year IS NOT DISTINCT FROM a.race_year
+          AND b.driver_id = a.driver_id AND (b.day < a.day
+          OR (b.day = a.day AND b.race_id <= a.race_id))), 0) AS DOUBLE) AS cumulative_points
 FROM rows a"""
 
 LAP_TIME_CONSISTENCY_SQL = PROCESSED + """

@@ -120,12 +120,12 @@ calc_batches AS (
   JOIN races_all ra ON ra.race_id = r.race_id AND ra.file_date = r.file_date
   WHERE r.position <= 10),
 calculated_race_results AS (
-  SELECT CAST(arg_min(race_year, file_date) AS INT) AS race_year,
-         arg_min(team_name, file_date) AS team_name, driver_id,
-         arg_min(driver_name, file_date) AS driver_name, race_id,
-         CAST(arg_max(position, file_date) AS INT) AS position,
-         CAST(arg_max(points, file_date) AS INT) AS points,
-         CAST(arg_max(calculated_points, file_date) AS INT) AS calculated_points,
+  SELECT CAST(arg_min_null(race_year, file_date) AS INT) AS race_year,
+         arg_min_null(team_name, file_date) AS team_name, driver_id,
+         arg_min_null(driver_name, file_date) AS driver_name, race_id,
+         CAST(arg_max_null(position, file_date) AS INT) AS position,
+         CAST(arg_max_null(points, file_date) AS INT) AS points,
+         CAST(arg_max_null(calculated_points, file_date) AS INT) AS calculated_points,
          count(*) AS batches
   FROM calc_batches GROUP BY driver_id, race_id)
 """

@@ -146,14 +146,15 @@ def championship_progression(results: DataFrame, races: DataFrame, race_dates: D
     """Each driver's running season points after every race they started.
 
     ``race_dates`` gives each race's feed date (race_id, date); the date part
-    of the start time is used when present.
+    of the start time is used when present. Races without any date come
+    after the dated races of their season.
     """
     ra = (races.select("race_id", "race_year", "race_time")
           .join(race_dates.select("race_id", "date"), "race_id", "left")
           .select("race_id", "race_year",
                   F.coalesce(F.to_date("race_time"), F.col("date")).alias("race_date")))
     rows = results.select("race_id", "driver_id", "points").join(ra, "race_id")
-    season = (Window.partitionBy("race_year", "driver_id").orderBy("race_date", "race_id")
+    season = (Window.partitionBy("race_year", "driver_id").orderBy(F.asc_nulls_last("race_date"), "race_id")
               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     return rows.select(
         "race_year", "race_id", "race_date", "driver_id",
