@@ -13,91 +13,108 @@ from pitwall.plans import racing
 def driver_career_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Career totals per driver from processed results of known races."""
     p = processed(spark, tables_dir)
-    return racing.driver_career_summary(p.table("results"), p.table("races"))
+    return racing.driver_career_summary(p.table("results", columns=["race_id", "driver_id", "position", "points"]),
+                                        p.table("races", columns=["race_id", "race_year"]))
 
 
 def fastest_laps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fastest lap of every race from lap timing, every holder when tied."""
-    return racing.fastest_laps(processed(spark, tables_dir).table("lap_times"))
+    return racing.fastest_laps(processed(spark, tables_dir).table(
+        "lap_times", columns=["race_id", "driver_id", "lap", "milliseconds", "time"]))
 
 
 def position_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places gained from grid to finish for classified results."""
-    return racing.position_changes(processed(spark, tables_dir).table("results"))
+    return racing.position_changes(processed(spark, tables_dir).table(
+        "results", columns=["result_id", "race_id", "driver_id", "grid", "position"]))
 
 
 def lap_position_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places gained and lost lap by lap per race and driver."""
-    return racing.lap_position_changes(processed(spark, tables_dir).table("lap_times"))
+    return racing.lap_position_changes(processed(spark, tables_dir).table(
+        "lap_times", columns=["race_id", "driver_id", "lap", "position"]))
 
 
 def pit_stop_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pit stops per race and driver: count, total, longest, first lap."""
-    return racing.pit_stop_summary(processed(spark, tables_dir).table("pit_stops"))
+    return racing.pit_stop_summary(processed(spark, tables_dir).table(
+        "pit_stops", columns=["race_id", "driver_id", "lap", "milliseconds"]))
 
 
 def driver_stints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stints between pit stops with lap counts and mean lap time."""
     p = processed(spark, tables_dir)
-    return racing.driver_stints(p.table("lap_times"), p.table("pit_stops"))
+    return racing.driver_stints(p.table("lap_times", columns=["race_id", "driver_id", "lap", "milliseconds"]),
+                                p.table("pit_stops", columns=["race_id", "driver_id", "lap"]))
 
 
 def teammate_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Team-mates faced and beaten per season, team and driver."""
     p = processed(spark, tables_dir)
-    return racing.teammate_comparison(p.table("results"), p.table("races"))
+    return racing.teammate_comparison(
+        p.table("results", columns=["race_id", "constructor_id", "driver_id", "position_order"]),
+        p.table("races", columns=["race_id", "race_year"]))
 
 
 def championship_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running season points after every race a driver started."""
     p = processed(spark, tables_dir)
     dates = p.source_rows("races").select(F.col("raceId").alias("race_id"), "date")
-    return racing.championship_progression(p.table("results"), p.table("races"), dates)
+    return racing.championship_progression(p.table("results", columns=["race_id", "driver_id", "points"]),
+                                           p.table("races", columns=["race_id", "race_year", "race_time"]), dates)
 
 
 def lap_time_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean-lap mean, spread and best per race and driver."""
     p = processed(spark, tables_dir)
-    return racing.lap_time_consistency(p.table("lap_times"), p.table("pit_stops"))
+    return racing.lap_time_consistency(p.table("lap_times", columns=["race_id", "driver_id", "lap", "milliseconds"]),
+                                       p.table("pit_stops", columns=["race_id", "driver_id", "lap"]))
 
 
 def qualifying_vs_race(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finishing results by qualifying position."""
     p = processed(spark, tables_dir)
-    return racing.qualifying_vs_race(p.table("qualifying"), p.table("results"))
+    return racing.qualifying_vs_race(p.table("qualifying", columns=["race_id", "driver_id", "position"]),
+                                     p.table("results", columns=["race_id", "driver_id", "position",
+                                                                 "position_order"]))
 
 
 def race_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Winner, entrants, finishers, retirements and fastest-lap holder per race."""
     p = processed(spark, tables_dir)
-    return racing.race_summary(p.table("results"), p.table("races"))
+    return racing.race_summary(p.table("results", columns=["race_id", "driver_id", "position", "points", "rank"]),
+                               p.table("races", columns=["race_id", "race_year"]))
 
 
 def circuit_lap_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fastest lap ever timed at each circuit."""
     p = processed(spark, tables_dir)
-    return racing.circuit_lap_records(p.table("lap_times"), p.table("races"), p.table("circuits"))
+    return racing.circuit_lap_records(p.table("lap_times", columns=["race_id", "driver_id", "lap", "milliseconds"]),
+                                      p.table("races"), p.table("circuits"))
 
 
 def grid_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Win and podium rates per starting grid slot."""
-    return racing.grid_win_rate(processed(spark, tables_dir).table("results"))
+    return racing.grid_win_rate(processed(spark, tables_dir).table("results", columns=["grid", "position"]))
 
 
 def pit_stop_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pit-stop counts and durations per season and team."""
     p = processed(spark, tables_dir)
-    return racing.pit_stop_trend(p.table("pit_stops"), p.table("results"), p.table("races"))
+    return racing.pit_stop_trend(p.table("pit_stops", columns=["race_id", "driver_id", "milliseconds"]),
+                                 p.table("results", columns=["race_id", "driver_id", "constructor_id"]),
+                                 p.table("races", columns=["race_id", "race_year"]))
 
 
 def lap_time_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Laps far from the driver's median lap in the race."""
-    return racing.lap_time_outliers(processed(spark, tables_dir).table("lap_times"))
+    return racing.lap_time_outliers(processed(spark, tables_dir).table(
+        "lap_times", columns=["race_id", "driver_id", "lap", "milliseconds"]))
 
 
 def results_per_race(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Processed result rows per race."""
-    return racing.results_per_race(processed(spark, tables_dir).table("results"))
+    return racing.results_per_race(processed(spark, tables_dir).table("results", columns=["race_id"]))
 
 
 def driver_season_points(spark: SparkSession, tables_dir: str, race_year: int | None = None,

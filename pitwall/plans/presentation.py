@@ -26,6 +26,9 @@ from pitwall.functions.columns import clock_column, era_neutral_points, truncate
 from pitwall.operators.dedupe import latest_per_key
 
 RACE_RESULTS_KEY = ("result_race_id", "driver_name")
+# Processed results columns that the presentation tables read.
+BATCH_RESULT_COLUMNS = ["race_id", "driver_id", "constructor_id", "grid", "fastest_lap", "time", "points",
+                        "position"]
 DRIVER_STANDINGS_KEY = ("race_year", "driver_name")
 CONSTRUCTOR_STANDINGS_KEY = ("race_year", "team")
 CALCULATED_KEY = ("driver_id", "race_id")
@@ -150,6 +153,7 @@ def standings_state(batches: DataFrame, kind: str) -> DataFrame:
     number at most drops x seasons and are broadcast.
     """
     valid, _ = split_by_key(batches, RACE_RESULTS_KEY)
+    valid = valid.checkpoint(eager=True)
     versions = valid.withColumn(
         "_valid_to", F.lead("file_date").over(Window.partitionBy(*RACE_RESULTS_KEY).orderBy("file_date")))
     touched = (valid.filter(F.col("race_year").isNotNull())
@@ -224,7 +228,7 @@ class PresentationState:
 
     def results_batches(self) -> DataFrame:
         """Every drop's results batch: the rows that drop wrote to processed results."""
-        return self.p.reduced("results")
+        return self.p.reduced("results", BATCH_RESULT_COLUMNS)
 
     def race_results_batches(self) -> DataFrame:
         return race_results_batch(self.results_batches(), self.p.dimension_drops("races"),

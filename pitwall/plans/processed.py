@@ -115,18 +115,37 @@ class ProcessedState:
             rows = rows.filter(F.col("file_date") <= F.lit(self.up_to))
         return shape(feed, rows, self.data_source, self.clock)
 
-    def reduced(self, feed: str) -> DataFrame:
-        """Per-drop load batches of a fact feed, each row tagged with its drop."""
-        return reduce_drops(feed, self.shaped(feed))
-
-    def table(self, feed: str, keep_bucket: bool = False) -> DataFrame:
+    def _needed(self, feed: str, columns) -> list[str] | None:
+        if columns is None:
+            return None
+        spec = FEEDS[feed]
+        extra = ["file_date", "race_bucket"] if spec.is_fact else ["file_date"]
+        if feed == "results":
+            extra += ["result_id", "race_id", "driver_id"]
+        return list(dict.fromkeys([*spec.keys, *columns, *extra]))
+
+    def reduced(self, feed: str, columns=None) -> DataFrame:
+        """Per-drop load batches of a fact feed, each row tagged with its drop.
+
+        ``columns`` limits the rows to what the caller reads (keys and drop
+        stay), so the scan reads only those columns.
+        """
+        shaped = self.shaped(feed)
+        needed = self._needed(feed, columns)
+        if needed is not None:
+            shaped = shaped.select(*needed)
+        return reduce_drops(feed, shaped)
+
+    def table(self, feed: str, keep_bucket: bool = False, columns=None) -> DataFrame:
         """The processed table ``feed`` as the drop-by-drop loads leave it."""
         if FEEDS[feed].is_fact:
-            out = fact_state(feed, self.reduced(feed))
-            return out if keep_bucket else out.drop("race_bucket")
+            out = fact_state(feed, self.reduced(feed, columns))
+            out = out if keep_bucket else out.drop("race_bucket")
+            return out if columns is None else out.select(*columns)
         if not self.drops:
             return self.shaped(feed).limit(0)
-        return dimension_state(self.shaped(feed), self.drops[-1])
+        out = dimension_state(self.shaped(feed), self.drops[-1])
+        return out if columns is None else out.select(*columns)
 
     def source_rows(self, feed: str) -> DataFrame:
         """The delivered rows of the last drop, in the feed's declared columns."""
