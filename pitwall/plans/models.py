@@ -16,7 +16,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -32,18 +32,27 @@ def retirement_features(results: DataFrame, races: DataFrame) -> DataFrame:
         F.col("position").isNull().cast("double").alias("retired"))
 
 
-def retirement_model(results: DataFrame, races: DataFrame, holdout_seasons: int = 1) -> DataFrame:
-    """Scores of the latest season(s): result, actual outcome and predicted chance of retiring."""
+def _split(rows: DataFrame, holdout_seasons: int, holdout: Column | None):
+    if holdout is None:
+        latest = rows.agg(F.max("race_year").alias("y")).first().y
+        holdout = F.col("race_year") >= F.lit(latest - holdout_seasons + 1)
+    return rows.filter(~holdout), rows.filter(holdout)
+
+
+def retirement_model(results: DataFrame, races: DataFrame, holdout_seasons: int = 1,
+                     holdout: Column | None = None, reg: float = 0.3) -> DataFrame:
+    """Scores of the held-out rows (default: the latest season): outcome and chance of retiring.
+
+    ``holdout`` is an optional condition on the feature rows choosing another test set.
+    """
     rows = retirement_features(results, races).checkpoint(eager=True)
-    latest = rows.agg(F.max("race_year").alias("y")).first().y
-    cut = latest - holdout_seasons + 1
-    train, test = rows.filter(F.col("race_year") < cut), rows.filter(F.col("race_year") >= cut)
+    train, test = _split(rows, holdout_seasons, holdout)
     cats = ["era", "team", "circuit"]
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]
     stages.append(OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats],
                                 handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"{c}_v" for c in cats] + ["grid"], outputCol="features"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="retired", regParam=0.01,
+    stages.append(LogisticRegression(featuresCol="features", labelCol="retired", regParam=reg,
                                      maxIter=50))
     fitted = Pipeline(stages=stages).fit(train)
     scored = fitted.transform(test)
@@ -71,13 +80,12 @@ def finish_features(results: DataFrame, races: DataFrame, qualifying: DataFrame,
 
 
 def finish_position_model(results: DataFrame, races: DataFrame, qualifying: DataFrame,
-                          race_dates: DataFrame, holdout_seasons: int = 2) -> DataFrame:
-    """Predicted finishing order for the held-out latest seasons, with the actual order."""
+                          race_dates: DataFrame, holdout_seasons: int = 2,
+                          holdout: Column | None = None) -> DataFrame:
+    """Predicted finishing order for the held-out rows (default: the latest two seasons)."""
     rows = finish_features(results, races, qualifying, race_dates).filter(
         F.col("position_order").isNotNull()).checkpoint(eager=True)
-    latest = rows.agg(F.max("race_year").alias("y")).first().y
-    cut = latest - holdout_seasons + 1
-    train, test = rows.filter(F.col("race_year") < cut), rows.filter(F.col("race_year") >= cut)
+    train, test = _split(rows, holdout_seasons, holdout)
     assembler = VectorAssembler(inputCols=["grid", "qualify_position", "no_qualifying", "form"],
                                 outputCol="features")
     model = Pipeline(stages=[assembler, LinearRegression(featuresCol="features", labelCol="position_order",
