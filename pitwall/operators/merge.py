@@ -50,12 +50,24 @@ def _resolve(value: Assignment) -> Column:
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Matched target rows replaced whole by the source row, NULLs included;
-    unmatched source rows all inserted (repeats too); other target rows kept."""
+    unmatched source rows all inserted (repeats too); other target rows kept.
+
+    Target rows leave through an anti join against the source's distinct
+    keys, so when the batch is small adaptive execution broadcasts those
+    keys and the target is never shuffled. Keys repeated in the source are
+    checked against the target with a semi join and fail the result.
+    """
     source = _aligned(source, target)
-    j = _joined(target, source, keys)
-    from_source = F.col(f"s.{_S}").isNotNull()
-    return j.select(*[F.when(from_source, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
-                      for c in target.columns])
+    keys = list(keys)
+    source_keys = source.select(*keys).distinct()
+    kept = target.join(source_keys, keys, "left_anti")
+    repeated = source.groupBy(*keys).agg(F.count(F.lit(1)).alias(_N)).filter(F.col(_N) > 1).select(*keys)
+    ambiguous = target.select(*keys).join(repeated, keys, "left_semi").distinct().withColumn(_T, F.lit(True))
+    message = "merge failed: several source rows match one target row on " + ", ".join(keys)
+    checked = (source.join(ambiguous, keys, "left")
+               .filter(F.when(F.col(_T), F.raise_error(F.lit(message))).otherwise(F.lit(True)))
+               .select(*target.columns))
+    return kept.unionByName(checked)
 
 
 def merge_columns(target: DataFrame, source: DataFrame, keys: Sequence[str],

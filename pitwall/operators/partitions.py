@@ -47,20 +47,25 @@ def empty_frame(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | Sequence[str] | None = None,
-                mode: str = "overwrite") -> None:
-    """Write a whole table (K1-K3 style), optionally laid out by partition columns."""
-    writer = df.write.mode(mode)
+                mode: str = "overwrite", cluster: bool = True) -> None:
+    """Write a whole table, optionally laid out by partition columns.
+
+    With ``cluster`` the rows are first shuffled by the partition columns,
+    so each partition gets one file instead of one per task.
+    """
     if partition_by:
         cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-        writer = writer.partitionBy(*cols)
-    writer.parquet(path)
+        rows = df.repartition(*cols) if cluster else df
+        rows.write.mode(mode).partitionBy(*cols).parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)
 
 
 def stage(spark: SparkSession, df: DataFrame, label: str = "stage",
-          partition_by: Sequence[str] | None = None) -> tuple[DataFrame, str]:
+          partition_by: Sequence[str] | None = None, cluster: bool = True) -> tuple[DataFrame, str]:
     """Materialise ``df`` in a fresh folder; return it read back (lineage cut) and the folder."""
     path = fresh_path(spark, label)
-    write_table(df, path, partition_by)
+    write_table(df, path, partition_by, cluster=cluster)
     _MADE_HERE.add(path)
     return read_table(spark, path, df.schema), path
 
@@ -78,13 +83,17 @@ def remove_staged(spark: SparkSession, path: str) -> None:
 
 def publish_partitions(spark: SparkSession, content: DataFrame, path: str,
                        partition_by: Sequence[str], schema: T.StructType | str | None = None,
-                       emptied: Iterable[dict] = ()) -> None:
+                       emptied: Iterable[dict] = (), staged_path: str | None = None) -> None:
     """Replace exactly the partitions present in ``content`` (dynamic overwrite).
 
+    ``content`` is first staged, unless it already is (``staged_path``).
     ``emptied`` lists partitions (as {column: value}) that the change left
     without rows; Spark overwrites each with nothing, which removes it.
     """
-    staged, staged_path = stage(spark, content, "publish", partition_by)
+    if staged_path is None:
+        staged, staged_path = stage(spark, content, "publish", partition_by, cluster=False)
+    else:
+        staged = content
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
     emptied = list(emptied)

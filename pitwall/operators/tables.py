@@ -29,11 +29,10 @@ def _in_partitions(column: str, values: list) -> Column:
 
 def _rewrite(spark: SparkSession, path: str, schema, partition_col: str, touched: list,
              new_content: DataFrame) -> None:
-    staged, staged_path = stage(spark, new_content, "rewrite")
+    staged, staged_path = stage(spark, new_content, "rewrite", [partition_col], cluster=False)
     remaining = {v[partition_col] for v in partition_values(staged, [partition_col])}
     emptied = [{partition_col: v} for v in touched if v not in remaining and v is not None]
-    publish_partitions(spark, staged, path, [partition_col], schema, emptied)
-    remove_staged(spark, staged_path)
+    publish_partitions(spark, staged, path, [partition_col], schema, emptied, staged_path=staged_path)
 
 
 def upsert_into(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],

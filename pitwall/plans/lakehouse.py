@@ -30,13 +30,13 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import clock_column, race_bucket
 from pitwall.operators.merge import merge_columns, upsert
 from pitwall.operators.partitions import (
-    partition_values, publish_partitions, read_table, table_exists, write_table,
+    partition_values, publish_partitions, read_table, remove_staged, stage, table_exists, write_table,
 )
 from pitwall.plans.presentation import (
     CALCULATED_KEY, CALCULATED_SCHEMA, CONSTRUCTOR_STANDINGS_KEY, CONSTRUCTOR_STANDINGS_SCHEMA,
     DRIVER_STANDINGS_KEY, DRIVER_STANDINGS_SCHEMA, RACE_RESULTS_KEY, RACE_RESULTS_SCHEMA,
     _columns, calculated_batch, race_results_batch, rejected_standings, season_standings,
-    split_by_key, standings_batch,
+    split_by_key, valid_standings,
 )
 from pitwall.plans.processed import output_columns, reduce_drops, shape
 from pitwall.session import work_dir
@@ -64,6 +64,7 @@ class Lakehouse:
         self.root = root.rstrip("/")
         self.data_source = data_source
         self.clock = clock
+        self._schemas: dict = {}
         work_dir(spark)
         self.generation = generation or self._current_generation() or self._start_generation()
 
@@ -93,9 +94,12 @@ class Lakehouse:
         return f"{self.root}/{self.generation}/{layer}/{table}"
 
     def processed_schema(self, feed: str):
-        spec = FEEDS[feed]
-        empty = self.spark.createDataFrame([], spec.schema + ", file_date STRING")
-        return reduce_drops(feed, shape(feed, empty, self.data_source, self.clock)).schema
+        """The stored schema of a processed table (derived once per feed)."""
+        if feed not in self._schemas:
+            spec = FEEDS[feed]
+            empty = self.spark.createDataFrame([], spec.schema + ", file_date STRING")
+            self._schemas[feed] = reduce_drops(feed, shape(feed, empty, self.data_source, self.clock)).schema
+        return self._schemas[feed]
 
     def processed(self, feed: str, keep_bucket: bool = False) -> DataFrame:
         """A processed table as stored (without its storage bucket unless asked)."""
@@ -172,7 +176,7 @@ class Lakehouse:
     def _upsert_presentation(self, table: str, batch: DataFrame) -> int:
         schema, part, keys = _PRESENTATION_LAYOUT[table]
         path = self.path("presentation", table)
-        batch = batch.checkpoint(eager=True)
+        batch, batch_path = stage(self.spark, batch, "batch")
         if not table_exists(self.spark, path):
             write_table(batch, path, part)
             return batch.count()
@@ -188,11 +192,16 @@ class Lakehouse:
         if None in touched:
             in_touched = in_touched | F.col(part).isNull()
         target = target_all.filter(in_touched)
-        merged = upsert(target, batch.select(*target.columns), list(keys)).checkpoint(eager=True)
-        remaining = {v[part] for v in partition_values(merged, [part])}
-        emptied = [{part: v} for v in touched - remaining if v is not None]
-        publish_partitions(self.spark, merged, path, [part], schema, emptied)
-        return batch.count()
+        merged, merged_path = stage(self.spark, upsert(target, batch.select(*target.columns), list(keys)),
+                                    "merged", [part], cluster=False)
+        emptied = []
+        if part not in keys:
+            remaining = {v[part] for v in partition_values(merged, [part])}
+            emptied = [{part: v} for v in touched - remaining if v is not None]
+        publish_partitions(self.spark, merged, path, [part], schema, emptied, staged_path=merged_path)
+        written = batch.count()
+        remove_staged(self.spark, batch_path)
+        return written
 
     def touched_seasons(self, file_date: str) -> DataFrame:
         """Distinct seasons of the race results rows this drop wrote (NULL never matches)."""
@@ -206,11 +215,13 @@ class Lakehouse:
         rr = self.presentation("race_results")
         seasons = self.touched_seasons(file_date)
         keys = ("driver_name", "driver_nationality") if kind == "driver" else ("team",)
-        groups = season_standings(rr.join(seasons, "race_year", "left_semi"), keys)
+        groups, groups_path = stage(self.spark, season_standings(rr.join(seasons, "race_year", "left_semi"), keys),
+                                    "standings")
         write_table(rejected_standings(groups, kind).withColumn("file_date", F.lit(file_date)),
                     self.path("rejects", table), mode="append")
-        batch = standings_batch(rr, seasons, kind)
-        return self._upsert_presentation(table, batch)
+        written = self._upsert_presentation(table, valid_standings(groups, kind))
+        remove_staged(self.spark, groups_path)
+        return written
 
     def refresh_calculated(self, file_date: str) -> int:
         """Merge the drop's top-ten scores on (driver, race) with creation and update stamps."""
@@ -265,6 +276,7 @@ class Lakehouse:
         drops = sorted(drops if drops is not None else source.file_dates())
         fresh = Lakehouse(self.spark, self.root, self.data_source, self.clock,
                           generation="g" + uuid.uuid4().hex[:16])
+        fresh._schemas = self._schemas
         for file_date in drops:
             for feed in DIMENSIONS + FACTS:
                 fresh.ingest_feed(source, feed, file_date)

@@ -122,10 +122,10 @@ def standings_batch(race_results: DataFrame, seasons: DataFrame, kind: str) -> D
     """Standings recomputed for ``seasons`` (a frame of race_year) from all their race results."""
     rows = race_results.join(seasons, "race_year", "left_semi")
     keys = ("driver_name", "driver_nationality") if kind == "driver" else ("team",)
-    return _valid_standings(season_standings(rows, keys), kind)
+    return valid_standings(season_standings(rows, keys), kind)
 
 
-def _valid_standings(standings: DataFrame, kind: str, batch_col: str | None = None) -> DataFrame:
+def valid_standings(standings: DataFrame, kind: str, batch_col: str | None = None) -> DataFrame:
     key = DRIVER_STANDINGS_KEY if kind == "driver" else CONSTRUCTOR_STANDINGS_KEY
     part = [batch_col] if batch_col else []
     w = Window.partitionBy(*part, *key)
@@ -164,7 +164,7 @@ def standings_state(batches: DataFrame, kind: str) -> DataFrame:
             & (versions["_valid_to"].isNull() | (versions["_valid_to"] > touched["as_of"])))
     state = versions.join(F.broadcast(touched), cond).drop("touched_year", "_valid_to")
     keys = ("driver_name", "driver_nationality") if kind == "driver" else ("team",)
-    ranked = _valid_standings(season_standings(state, keys, "as_of"), kind, "as_of")
+    ranked = valid_standings(season_standings(state, keys, "as_of"), kind, "as_of")
     key = DRIVER_STANDINGS_KEY if kind == "driver" else CONSTRUCTOR_STANDINGS_KEY
     latest = latest_per_key(ranked, list(key), "as_of")
     schema = DRIVER_STANDINGS_SCHEMA if kind == "driver" else CONSTRUCTOR_STANDINGS_SCHEMA

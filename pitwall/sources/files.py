@@ -44,8 +44,11 @@ def scan_json_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def declare_raw_tables(spark: SparkSession, root: str, file_date: str, database: str) -> dict[str, str]:
-    """Declare one SQL table per feed over the drop's delivered files; returns feed -> table name."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    """Declare one SQL table per feed over the drop's delivered files; returns feed -> table name.
+
+    The database is placed under the work folder; the tables only point at the files.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{fresh_path(spark, 'catalog')}'")
     names = {}
     for feed, spec in FEEDS.items():
         fmt, options = DELIVERY_OPTIONS[spec.delivery]
