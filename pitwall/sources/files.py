@@ -96,3 +96,16 @@ def register_tables(spark: SparkSession, rows: DataFrame, where: str = "alt > 10
     counts["location"] = spark.table(f"{database}.located_circuits").count()
     counts["query"] = spark.table(f"{database}.query_circuits").count()
     return spark.createDataFrame(sorted(counts.items()), "kind STRING, rows BIGINT")
+
+
+def insert_select(spark: SparkSession, table: str, columns: str, rows: DataFrame,
+                  where: str | None = None) -> DataFrame:
+    """Create the typed table if missing, then append all or filtered rows by position.
+
+    ``table`` is a catalog name (its database decides where the files live);
+    ``columns`` is the table's DDL column list.
+    """
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet")
+    chosen = rows.filter(where) if where else rows
+    chosen.write.insertInto(table)
+    return spark.table(table)

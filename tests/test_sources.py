@@ -60,3 +60,15 @@ def test_untyped_csv_keeps_header_as_data(spark):
     _write(f"{root}/c.csv", 'a,b\n1,"x, y"\n')
     rows = [tuple(r) for r in scan_csv_untyped(spark, f"{root}/c.csv").collect()]
     assert rows == [("a", "b"), ("1", "x, y")]
+
+
+def test_insert_select_creates_then_appends_by_position(spark):
+    import uuid
+    from pitwall.sources.files import insert_select
+    db = f"ins_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tempfile.mkdtemp(prefix='db-')}'")
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "x BIGINT, y STRING")
+    insert_select(spark, f"{db}.t", "id BIGINT, label STRING", rows, where="x > 1")
+    out = insert_select(spark, f"{db}.t", "id BIGINT, label STRING", rows.select("x", "y"), where="x = 1")
+    assert sorted(map(tuple, out.collect())) == [(1, "a"), (2, "b"), (3, "c")]
+    assert out.columns == ["id", "label"]
