@@ -17,6 +17,14 @@ def driver_career_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         p.table("races", columns=["race_id", "race_year"]))
 
 
+def constructor_career_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Career totals per constructor from processed results of known races."""
+    p = processed(spark, tables_dir)
+    cols = ["race_id", "constructor_id", "driver_id", "position", "points"]
+    return racing.constructor_career_summary(p.table("results", columns=cols),
+                                             p.table("races", columns=["race_id", "race_year"]))
+
+
 def fastest_laps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fastest lap of every race from lap timing, every holder when tied."""
     return racing.fastest_laps(processed(spark, tables_dir).table(
@@ -148,6 +156,15 @@ SELECT r.driver_id, count(*) AS starts,
 FROM p_results r JOIN p_races ra ON ra.race_id = r.race_id
 GROUP BY r.driver_id"""
 
+CONSTRUCTOR_CAREER_SUMMARY_SQL = PROCESSED + """
+SELECT r.constructor_id, count(*) AS entries, count(DISTINCT r.driver_id) AS drivers,
+       count(*) FILTER (WHERE position = 1) AS wins,
+       count(*) FILTER (WHERE position BETWEEN 1 AND 3) AS podiums,
+       CAST(sum(points) AS DOUBLE) AS points, min(position) AS best_finish,
+       min(ra.race_year) AS first_year, max(ra.race_year) AS last_year
+FROM p_results r JOIN p_races ra ON ra.race_id = r.race_id
+GROUP BY r.constructor_id"""
+
 FASTEST_LAPS_SQL = PROCESSED + """
 SELECT race_id, driver_id, lap, milliseconds, time FROM p_lap_times l
 WHERE milliseconds = (SELECT min(milliseconds) FROM p_lap_times m WHERE m.race_id = l.race_id)"""

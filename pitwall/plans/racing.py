@@ -30,6 +30,24 @@ def driver_career_summary(results: DataFrame, races: DataFrame) -> DataFrame:
         F.max("race_year").alias("last_year"))
 
 
+def constructor_career_summary(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Per constructor: entries, distinct drivers, wins, podiums, points, best finish, first and last season.
+
+    Distinct drivers are counted by Spark's two-level aggregation, which
+    never gathers a team's drivers into one task.
+    """
+    pos = F.col("position")
+    return _known_races(results, races).groupBy("constructor_id").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count_distinct("driver_id").alias("drivers"),
+        F.count_if(pos == 1).cast("bigint").alias("wins"),
+        F.count_if(pos.between(1, 3)).cast("bigint").alias("podiums"),
+        F.sum("points").cast("double").alias("points"),
+        F.min(pos).alias("best_finish"),
+        F.min("race_year").alias("first_year"),
+        F.max("race_year").alias("last_year"))
+
+
 def _rows_at_minimum(df: DataFrame, group: list[str], value: str) -> DataFrame:
     """Rows whose ``value`` equals the group's minimum (NULLs ignored); ties all kept.
 

@@ -13,6 +13,7 @@ CASES = {
     "dominant_driver_trend": (analysis.dominant_driver_trend, analysis.DOMINANT_DRIVER_TREND_SQL),
     "dominant_team_trend": (analysis.dominant_team_trend, analysis.DOMINANT_TEAM_TREND_SQL),
     "driver_career_summary": (racing.driver_career_summary, racing.DRIVER_CAREER_SUMMARY_SQL),
+    "constructor_career_summary": (racing.constructor_career_summary, racing.CONSTRUCTOR_CAREER_SUMMARY_SQL),
     "fastest_laps": (racing.fastest_laps, racing.FASTEST_LAPS_SQL),
     "position_changes": (racing.position_changes, racing.POSITION_CHANGES_SQL),
     "lap_position_changes": (racing.lap_position_changes, racing.LAP_POSITION_CHANGES_SQL),
