@@ -72,6 +72,15 @@ def championship_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
                                            p.table("races", columns=["race_id", "race_year", "race_time"]), dates)
 
 
+def season_points_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running season points of every team after every race it entered."""
+    p = processed(spark, tables_dir)
+    dates = p.source_rows("races").select(F.col("raceId").alias("race_id"), "date")
+    return racing.season_points_progression(
+        p.table("results", columns=["race_id", "constructor_id", "points"]),
+        p.table("races", columns=["race_id", "race_year", "race_time"]), dates)
+
+
 def lap_time_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean-lap mean, spread and best per race and driver."""
     p = processed(spark, tables_dir)
@@ -231,6 +240,26 @@ SELECT a.race_year, a.race_id, a.race_date, a.driver_id,
           OR (b.day = a.day AND b.race_id <= a.race_id))), 0) AS DOUBLE) AS cumulative_points
 FROM rows a"""
 
+SEASON_POINTS_PROGRESSION_SQL = PROCESSED + """,
+race_day AS (
+  SELECT ra.race_id, ra.race_year, coalesce(CAST(ra.race_time AS DATE), f.date) AS race_date
+  FROM p_races ra LEFT JOIN (SELECT raceId, date FROM races
+                             WHERE file_date = (SELECT file_date FROM last_drop)) f
+    ON f.raceId = ra.race_id),
+per_race AS (
+  SELECT r.race_id, r.constructor_id, sum(r.points) AS race_points, d.race_year, d.race_date,
+         coalesce(d.race_date, DATE '9999-12-31') AS day
+  FROM p_results r JOIN race_day d ON d.race_id = r.race_id
+  GROUP BY r.race_id, r.constructor_id, d.race_year, d.race_date)
+SELECT a.race_year, a.race_id, a.race_date, a.constructor_id,
+       (SELECT count(*) FROM per_race b WHERE b.race_year IS NOT DISTINCT FROM a.race_year
+          AND b.constructor_id = a.constructor_id AND (b.day < a.day OR (b.day = a.day AND b.race_id <= a.race_id)))
+         AS races_so_far,
+       CAST(coalesce((SELECT sum(b.race_points) FROM per_race b WHERE b.race_year IS NOT DISTINCT FROM a.race_year
+          AND b.constructor_id = a.constructor_id AND (b.day < a.day
+          OR (b.day = a.day AND b.race_id <= a.race_id))), 0) AS DOUBLE) AS cumulative_points
+FROM per_race a"""
+
 LAP_TIME_CONSISTENCY_SQL = PROCESSED + """
 SELECT race_id, driver_id, count(*) AS clean_laps, avg(milliseconds) AS mean_ms,
        stddev_samp(milliseconds) AS stddev_ms, min(milliseconds) AS best_ms

@@ -212,11 +212,13 @@ class Lakehouse:
     def refresh_standings(self, file_date: str, kind: str) -> int:
         """Recompute the seasons the drop touches and upsert them; returns rows written."""
         table = "driver_standings" if kind == "driver" else "constructor_standings"
-        rr = self.presentation("race_results")
-        seasons = self.touched_seasons(file_date)
+        seasons = [v["race_year"] for v in partition_values(self.touched_seasons(file_date), ["race_year"])]
+        if not seasons:
+            return 0
+        # The touched seasons are partition values, so the read is pruned to their folders.
+        rr = self.presentation("race_results").filter(F.col("race_year").isin(seasons))
         keys = ("driver_name", "driver_nationality") if kind == "driver" else ("team",)
-        groups, groups_path = stage(self.spark, season_standings(rr.join(seasons, "race_year", "left_semi"), keys),
-                                    "standings")
+        groups, groups_path = stage(self.spark, season_standings(rr, keys), "standings")
         write_table(rejected_standings(groups, kind).withColumn("file_date", F.lit(file_date)),
                     self.path("rejects", table), mode="append")
         written = self._upsert_presentation(table, valid_standings(groups, kind))

@@ -180,6 +180,27 @@ def championship_progression(results: DataFrame, races: DataFrame, race_dates: D
         F.coalesce(F.sum("points").over(season), F.lit(0.0)).cast("double").alias("cumulative_points"))
 
 
+def season_points_progression(results: DataFrame, races: DataFrame, race_dates: DataFrame) -> DataFrame:
+    """Each team's running season points after every race it entered.
+
+    A team's cars are first summed per race (combined map-side), so the
+    season window runs over one row per race and team. Races are ordered
+    as in ``championship_progression``.
+    """
+    ra = (races.select("race_id", "race_year", "race_time")
+          .join(race_dates.select("race_id", "date"), "race_id", "left")
+          .select("race_id", "race_year",
+                  F.coalesce(F.to_date("race_time"), F.col("date")).alias("race_date")))
+    per_race = (results.select("race_id", "constructor_id", "points").groupBy("race_id", "constructor_id")
+                .agg(F.sum("points").alias("race_points")).join(ra, "race_id"))
+    season = (Window.partitionBy("race_year", "constructor_id").orderBy(F.asc_nulls_last("race_date"), "race_id")
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return per_race.select(
+        "race_year", "race_id", "race_date", "constructor_id",
+        F.count(F.lit(1)).over(season).alias("races_so_far"),
+        F.coalesce(F.sum("race_points").over(season), F.lit(0.0)).cast("double").alias("cumulative_points"))
+
+
 def lap_time_consistency(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """Mean, spread and best of clean laps: not the first lap, timed, and not a pit lap."""
     key = ["race_id", "driver_id", "lap"]

@@ -21,6 +21,7 @@ CASES = {
     "driver_stints": (racing.driver_stints, racing.DRIVER_STINTS_SQL),
     "teammate_comparison": (racing.teammate_comparison, racing.TEAMMATE_COMPARISON_SQL),
     "championship_progression": (racing.championship_progression, racing.CHAMPIONSHIP_PROGRESSION_SQL),
+    "season_points_progression": (racing.season_points_progression, racing.SEASON_POINTS_PROGRESSION_SQL),
     "lap_time_consistency": (racing.lap_time_consistency, racing.LAP_TIME_CONSISTENCY_SQL),
     "qualifying_vs_race": (racing.qualifying_vs_race, racing.QUALIFYING_VS_RACE_SQL),
     "race_summary": (racing.race_summary, racing.RACE_SUMMARY_SQL),
