@@ -150,6 +150,7 @@ class LandedTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._dates: list[str] | None = None
 
     def table(self, feed: str) -> DataFrame:
         spec = FEEDS[feed]
@@ -167,12 +168,14 @@ class LandedTables:
         return self.table(feed).filter(F.col("file_date") == F.lit(file_date)).select(*spec.columns)
 
     def file_dates(self) -> list[str]:
-        """Every drop date present in any feed, ascending."""
-        dates = None
-        for feed in FEEDS:
-            part = self.spark.read.parquet(f"{self.root}/{feed}.parquet").select("file_date")
-            dates = part if dates is None else dates.unionByName(part)
-        return sorted(r.file_date for r in dates.distinct().collect() if r.file_date is not None)
+        """Every drop date present in any feed, ascending (read once per instance)."""
+        if self._dates is None:
+            dates = None
+            for feed in FEEDS:
+                part = self.spark.read.parquet(f"{self.root}/{feed}.parquet").select("file_date")
+                dates = part if dates is None else dates.unionByName(part)
+            self._dates = sorted(r.file_date for r in dates.distinct().collect() if r.file_date is not None)
+        return list(self._dates)
 
 
 class DeliveryFolder:
