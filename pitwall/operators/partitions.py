@@ -1,11 +1,13 @@
 """Path-based Parquet tables: create, read with the declared schema, replace partitions.
 
 A table is a Parquet folder, optionally laid out in Hive-style partitions.
-Writes never overwrite a path that the same plan reads: new content is first
-staged in a fresh folder under the work folder, read back, and only then
-published with a dynamic partition overwrite, so only the partitions in the
-new content are replaced. A stopped publish leaves the staged copy, and
-rerunning the job recomputes the same content.
+Changes are published with a dynamic partition overwrite, so only the
+partitions present in the new content are replaced, and Spark swaps them in
+only when every task has finished. A merge may therefore read the very
+partitions it replaces. Content that must be inspected before publishing
+(to find partitions a change leaves empty) is staged in a fresh folder
+under the work folder first. A stopped job changes nothing, and rerunning
+it recomputes the same content.
 """
 
 from __future__ import annotations
@@ -83,14 +85,18 @@ def remove_staged(spark: SparkSession, path: str) -> None:
 
 def publish_partitions(spark: SparkSession, content: DataFrame, path: str,
                        partition_by: Sequence[str], schema: T.StructType | str | None = None,
-                       emptied: Iterable[dict] = (), staged_path: str | None = None) -> None:
+                       emptied: Iterable[dict] = (), staged_path: str | None = None,
+                       direct: bool = False) -> None:
     """Replace exactly the partitions present in ``content`` (dynamic overwrite).
 
-    ``content`` is first staged, unless it already is (``staged_path``).
+    ``content`` is staged first unless it already is (``staged_path``) or
+    ``direct`` asks to write it straight from its plan.
     ``emptied`` lists partitions (as {column: value}) that the change left
     without rows; Spark overwrites each with nothing, which removes it.
     """
-    if staged_path is None:
+    if direct:
+        staged = content
+    elif staged_path is None:
         staged, staged_path = stage(spark, content, "publish", partition_by, cluster=False)
     else:
         staged = content
@@ -99,7 +105,8 @@ def publish_partitions(spark: SparkSession, content: DataFrame, path: str,
     emptied = list(emptied)
     if emptied:
         drop_partitions(spark, path, schema or content.schema, partition_by, emptied)
-    remove_staged(spark, staged_path)
+    if staged_path is not None:
+        remove_staged(spark, staged_path)
 
 
 def drop_partitions(spark: SparkSession, path: str, schema: T.StructType | str,

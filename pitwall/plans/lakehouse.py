@@ -140,7 +140,8 @@ class Lakehouse:
             return 0
         target = read_table(self.spark, path, schema).filter(F.col("race_bucket").isin(buckets))
         merged = upsert(target, staged_batch, keys)
-        publish_partitions(self.spark, merged, path, ["race_bucket"], schema)
+        # The bucket is part of every load key, so no bucket can be left empty: publish directly.
+        publish_partitions(self.spark, merged, path, ["race_bucket"], schema, direct=True)
         return staged_batch.count()
 
     def ingest_drop(self, source, file_date: str) -> DataFrame:
