@@ -193,13 +193,15 @@ class Lakehouse:
         if None in touched:
             in_touched = in_touched | F.col(part).isNull()
         target = target_all.filter(in_touched)
-        merged, merged_path = stage(self.spark, upsert(target, batch.select(*target.columns), list(keys)),
-                                    "merged", [part], cluster=False)
-        emptied = []
-        if part not in keys:
+        merged = upsert(target, batch.select(*target.columns), list(keys))
+        if part in keys:
+            # Rows never change partition, so none is left empty: publish straight from the merge.
+            publish_partitions(self.spark, merged, path, [part], schema, direct=True)
+        else:
+            merged, merged_path = stage(self.spark, merged, "merged", [part], cluster=False)
             remaining = {v[part] for v in partition_values(merged, [part])}
             emptied = [{part: v} for v in touched - remaining if v is not None]
-        publish_partitions(self.spark, merged, path, [part], schema, emptied, staged_path=merged_path)
+            publish_partitions(self.spark, merged, path, [part], schema, emptied, staged_path=merged_path)
         written = batch.count()
         remove_staged(self.spark, batch_path)
         return written
