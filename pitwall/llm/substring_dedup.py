@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.words import WordBlock, word_blocks
+from pitwall.llm.words import WordBlock, gram_hashes, word_blocks
 
 #: Words in a sampled phrase.
-PHRASE = 5
+PHRASE = 4
 
 
 def _sliding(values: np.ndarray, width: int, of) -> np.ndarray:
@@ -63,8 +63,8 @@ def _phrases(batches, window: int):
                 ["phrase", "doc_id", "at"])
 
 
-def _locate(block: WordBlock, places: list[np.ndarray], window: int) -> np.ndarray:
-    """Positions of the windows that hold a confirmed phrase, found by one automaton for the block."""
+def _near(block: WordBlock, places: list[np.ndarray], window: int) -> np.ndarray:
+    """For each run of `window` words, whether its least phrase is a confirmed one, as one automaton finds them."""
     words = (block.hashes & np.uint64(0xFFFFFFFF)).tolist()
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
     for i, at in enumerate(places):
@@ -72,13 +72,14 @@ def _locate(block: WordBlock, places: list[np.ndarray], window: int) -> np.ndarr
             if start + PHRASE <= block.first[i + 1]:  # else listed for another text under the same id
                 automaton.add_word(tuple(words[start : start + PHRASE]))
     if not len(automaton):
-        return np.zeros(0, np.int64)
+        return np.zeros(max(0, len(words) - window + 1), bool)
     automaton.make_automaton()
     ends = np.fromiter((end for end, _ in automaton.iter(tuple(words))), np.int64)
-    near = np.zeros(len(words) + 1, np.int64)
-    np.add.at(near, np.maximum(ends - window + 1, 0), 1)
-    np.add.at(near, np.maximum(ends - PHRASE + 2, 0), -1)
-    return np.cumsum(near)[:-1] > 0
+    phrases = gram_hashes(block.hashes, PHRASE)
+    confirmed = np.full(len(phrases), ~np.uint64(0))
+    confirmed[ends - PHRASE + 1] = phrases[ends - PHRASE + 1]
+    width = window - PHRASE + 1
+    return _sliding(confirmed, width, np.minimum) == _sliding(phrases, width, np.minimum)
 
 
 def _windows(batches, window: int):
@@ -89,10 +90,8 @@ def _windows(batches, window: int):
             grams, at = block.grams(window)
             if not len(at):
                 continue
-            near = _locate(block, places, window)
-            if not len(near):
-                continue
-            grams, at = grams[near[at]], at[near[at]]
+            near = _near(block, places, window)[at]
+            grams, at = grams[near], at[near]
             of = block.documents(at)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(grams.view(np.int64)), pa.array(ids[block.row + of]), pa.array((at - block.first[of]).astype(np.int32))],
@@ -102,9 +101,9 @@ def _windows(batches, window: int):
 def _kept(batches, window: int):
     for batch in batches:
         rows = {"n_words": [], "n_removed": [], "kept": []}
-        for text, starts in zip(batch.column("text"), batch.column("repeats")):
+        for text, starts, copy in zip(batch.column("text"), batch.column("repeats"), batch.column("copy")):
             words = (text.as_py() or "").encode().split()
-            starts = starts.as_py()
+            starts = list(range(len(words) - window + 1)) if copy.as_py() else starts.as_py()
             removed = np.zeros(len(words) + 1, np.int64)
             if starts:
                 starts = np.array(starts)
@@ -124,24 +123,34 @@ def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     """doc_id, n_words, n_removed and text (kept words joined by one space) of every row of `docs`.
 
     A word is removed when it lies in a run of `window` words that also starts in a document with a
-    lower doc_id; runs are judged on the input. Words are separated by ASCII white space and compared
+    lower doc_id (bigint); runs are judged on the input. Words are separated by ASCII white space and compared
     unchanged. A null text has no words. Rows that share a doc_id don't count as each other's repeats;
     a row without doc_id is returned whole and matches nothing. Other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    known = docs.filter("doc_id is not null and text is not null")
-    phrases = known.mapInArrow(partial(_phrases, window=window), "phrase long, doc_id long, at int")
-    places = _repeated(phrases, "phrase").groupBy("doc_id").agg(F.collect_set("at").alias("places"))
-    windows = (docs.join(places, "doc_id")
+    docs = docs.select("doc_id", "text")
+    usable = F.col("doc_id").isNotNull() & F.col("text").isNotNull()
+    known = docs.filter(usable)
+    copies = _copies(known)
+    texts = known.join(copies, "doc_id", "left_anti")
+    phrases = texts.mapInArrow(partial(_phrases, window=window), "phrase long, doc_id long, at int")
+    confirmed = (phrases.groupBy("phrase").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+                 .filter("first_id < last_id").select("phrase"))
+    places = phrases.join(confirmed, "phrase").groupBy("doc_id").agg(F.collect_set("at").alias("places"))
+    windows = (texts.join(places, "doc_id")
                .mapInArrow(partial(_windows, window=window), "passage long, doc_id long, at int"))
-    repeats = (_repeated(windows, "passage").filter("doc_id > first_id")
+    firsts = windows.groupBy("passage").agg(F.min("doc_id").alias("first_id"))
+    repeats = (windows.join(firsts, "passage").filter("doc_id > first_id")
                .groupBy("doc_id").agg(F.collect_set("at").alias("repeats")))
-    return (docs.join(repeats, "doc_id", "left")
+    found = repeats.withColumn("copy", F.lit(False)).unionByName(copies.withColumns({"repeats": F.lit(None).cast("array<int>"), "copy": F.lit(True)}))
+    # All joins take `known` by doc_id, so that its texts are shuffled once.
+    return (known.join(found, "doc_id", "left")
+            .unionByName(docs.filter(~usable).withColumns({"repeats": F.lit(None).cast("array<int>"), "copy": F.lit(False)}))
             .mapInArrow(partial(_kept, window=window), "doc_id long, n_words long, n_removed long, text string"))
 
 
-def _repeated(rows: DataFrame, key: str) -> DataFrame:
-    """Rows whose key occurs under more than one doc_id, with the lowest of these."""
-    first = (rows.groupBy(key).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-             .filter("first_id < last_id").drop("last_id"))
-    return rows.join(first, key)
+def _copies(docs: DataFrame) -> DataFrame:
+    """doc_id of documents whose whole text stands under a lower doc_id: all their windows repeat, so none needs a search."""
+    digests = docs.select("doc_id", F.sha2("text", 256).alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    return (digests.join(firsts, "digest").groupBy("doc_id").agg(F.every(F.col("first_id") < F.col("doc_id")).alias("copy"))
+            .filter("copy").select("doc_id"))
