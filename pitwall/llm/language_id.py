@@ -191,8 +191,10 @@ def with_language(docs: DataFrame, net: Network) -> DataFrame:
     """`docs` with lang_pred and score, the pooled probability of that language.
 
     A null text or one without a letter gets `und` and a score of 0, as all texts do when the network has
-    learned no language. Only text decides; it is read whole. Repeated rows and other columns are kept.
+    learned no language. Only text decides; it is read whole. Repeated rows and other columns are kept,
+    but for earlier ones named lang_pred and score.
     """
+    docs = docs.drop("lang_pred", "score")
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) & F.lit(bool(net.languages))
     schema = ", ".join(f"`{name}` {kind}" for name, kind in docs.dtypes)
     unknown = docs.filter(~letters).withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})

@@ -63,23 +63,35 @@ def _phrases(batches, window: int):
                 ["phrase", "doc_id", "at"])
 
 
-def _near(block: WordBlock, places: list[np.ndarray], window: int) -> np.ndarray:
-    """For each run of `window` words, whether its least phrase is a confirmed one, as one automaton finds them."""
+def _near(block: WordBlock, places: list[np.ndarray], window: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each run of `window` words, whether its least phrase is a confirmed one, as one automaton finds them.
+
+    The second array tells where an earlier document has that phrase. Negative places (-1 for 0) are those of
+    phrases that no earlier document has.
+    """
     words = (block.hashes & np.uint64(0xFFFFFFFF)).tolist()
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
+    earlier = []
     for i, at in enumerate(places):
-        for start in (at + block.first[i]).tolist():
-            if start + PHRASE <= block.first[i + 1]:  # else listed for another text under the same id
-                automaton.add_word(tuple(words[start : start + PHRASE]))
+        starts = np.where(at < 0, -1 - at, at) + block.first[i]
+        fits = starts + PHRASE <= block.first[i + 1]  # others are listed for another text under the same id
+        earlier.append(starts[fits & (at >= 0)])
+        for start in starts[fits].tolist():
+            automaton.add_word(tuple(words[start : start + PHRASE]))
     if not len(automaton):
-        return np.zeros(max(0, len(words) - window + 1), bool)
+        return (np.zeros(max(0, len(words) - window + 1), bool),) * 2
     automaton.make_automaton()
     ends = np.fromiter((end for end, _ in automaton.iter(tuple(words))), np.int64)
     phrases = gram_hashes(block.hashes, PHRASE)
-    confirmed = np.full(len(phrases), ~np.uint64(0))
-    confirmed[ends - PHRASE + 1] = phrases[ends - PHRASE + 1]
     width = window - PHRASE + 1
-    return _sliding(confirmed, width, np.minimum) == _sliding(phrases, width, np.minimum)
+    least = _sliding(phrases, width, np.minimum)
+
+    def chosen(at: np.ndarray) -> np.ndarray:
+        only = np.full(len(phrases), ~np.uint64(0))
+        only[at] = phrases[at]
+        return _sliding(only, width, np.minimum) == least
+
+    return chosen(ends - PHRASE + 1), chosen(np.concatenate(earlier))
 
 
 def _windows(batches, window: int):
@@ -90,12 +102,13 @@ def _windows(batches, window: int):
             grams, at = block.grams(window)
             if not len(at):
                 continue
-            near = _near(block, places, window)[at]
-            grams, at = grams[near], at[near]
+            near, later = _near(block, places, window)
+            keep = near[at]
+            grams, at = grams[keep], at[keep]
             of = block.documents(at)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(grams.view(np.int64)), pa.array(ids[block.row + of]), pa.array((at - block.first[of]).astype(np.int32))],
-                ["passage", "doc_id", "at"])
+                [pa.array(grams.view(np.int64)), pa.array(ids[block.row + of]), pa.array((at - block.first[of]).astype(np.int32)), pa.array(later[at])],
+                ["passage", "doc_id", "at", "later"])
 
 
 def _kept(batches, window: int):
@@ -134,12 +147,13 @@ def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     texts = known.join(copies, "doc_id", "left_anti")
     phrases = texts.mapInArrow(partial(_phrases, window=window), "phrase long, doc_id long, at int")
     confirmed = (phrases.groupBy("phrase").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-                 .filter("first_id < last_id").select("phrase"))
-    places = phrases.join(confirmed, "phrase").groupBy("doc_id").agg(F.collect_set("at").alias("places"))
+                 .filter("first_id < last_id").drop("last_id"))
+    place = F.when(F.col("first_id") < F.col("doc_id"), F.col("at")).otherwise(-1 - F.col("at"))
+    places = phrases.join(confirmed, "phrase").groupBy("doc_id").agg(F.collect_set(place).alias("places"))
     windows = (texts.join(places, "doc_id")
-               .mapInArrow(partial(_windows, window=window), "passage long, doc_id long, at int"))
+               .mapInArrow(partial(_windows, window=window), "passage long, doc_id long, at int, later boolean"))
     firsts = windows.groupBy("passage").agg(F.min("doc_id").alias("first_id"))
-    repeats = (windows.join(firsts, "passage").filter("doc_id > first_id")
+    repeats = (windows.filter("later").join(firsts, "passage").filter("doc_id > first_id")
                .groupBy("doc_id").agg(F.collect_set("at").alias("repeats")))
     found = repeats.withColumn("copy", F.lit(False)).unionByName(copies.withColumns({"repeats": F.lit(None).cast("array<int>"), "copy": F.lit(True)}))
     # All joins take `known` by doc_id, so that its texts are shuffled once.
