@@ -4,7 +4,7 @@ In an encoding by ranked merges, each pair of neighbouring tokens is what mergin
 gives, and every prefix of a text has one last token. The transducer reads bytes and keeps all ways in
 which the text so far can still continue into a longer token. It emits a token as soon as all of them
 agree on it, which takes no more lookahead than the longest token. Its states are built when a text
-first needs them, and forgotten when there are too many; the output stays the same.
+first needs them; once there are MOST_STATES, further ones serve a single word and are forgotten.
 """
 
 from __future__ import annotations
@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 #: Runs that are encoded separately: contractions, letters, digits, other signs, and white space.
 PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: States, compared pairs of tokens and encoded words that a process keeps.
-MOST_STATES = 300_000
-MOST_PAIRS = 1_000_000
-MOST_WORDS = 300_000
+MOST_STATES = 180_000
+MOST_PAIRS = 400_000
+MOST_WORDS = 150_000
 _STOPS = (".", ",")
 #: White space other than spaces and line feeds.
 _RARE_SPACE = re.compile("[\t\x0b\x0c\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
@@ -48,7 +48,9 @@ class _State(dict):
         self.ways, self.grow = ways, grow
 
     def __missing__(self, byte: int) -> tuple[_State, tuple[int, ...]]:
-        found = self[byte] = self.grow(self, byte)
+        found, kept = self.grow(self, byte)
+        if kept:
+            self[byte] = found
         return found
 
 
@@ -72,9 +74,6 @@ class Transducer:
                 node = self.children[node][byte]
             self.token_at[node] = i
         self.neighbours: dict[int, bool] = {}
-        self._reset()
-
-    def _reset(self) -> None:
         self.start = _State(((0, None, ()),), self._step)
         self.states = {self.start.ways: self.start}
 
@@ -99,7 +98,7 @@ class Transducer:
             known = self.neighbours[pair] = self._merged(self.tokens[before] + self.tokens[token]) == [before, token]
         return known
 
-    def _step(self, state: _State, byte: int) -> tuple[_State, tuple[int, ...]]:
+    def _step(self, state: _State, byte: int) -> tuple[tuple[_State, tuple[int, ...]], bool]:
         ways, ended = [], None
         for node, before, waiting in state.ways:
             child = self.children[node].get(byte)
@@ -116,18 +115,18 @@ class Transducer:
             agreed += 1
         emitted = ended[2][:agreed]
         key = tuple((node, before, waiting[agreed:]) for node, before, waiting in ways)
-        to = self.states.get(key)
+        to, kept = self.states.get(key), True
         if to is None:
-            to = self.states[key] = _State(key, self._step)
-        return to, emitted
+            to, kept = _State(key, self._step), len(self.states) < MOST_STATES
+            if kept:
+                self.states[key] = to
+        return (to, emitted), kept
 
     def encode(self, piece: bytes) -> list[int]:
         """The ids of one run of the split pattern."""
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        if len(self.states) > MOST_STATES:
-            self._reset()
         state, ids = self.start, []
         for byte in piece:
             state, emitted = state[byte]
