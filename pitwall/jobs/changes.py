@@ -74,7 +74,7 @@ def merge_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     for drop in (drops[0], drops[-1]):
         batch = src.read_drop("drivers", drop).select(F.col("driverId").alias("driver_id"), "dob",
                                                        "nationality")
-        run_time = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        run_time = _dt.datetime.now(_dt.timezone.utc)
         table, _ = stage(spark, merge_driver_batch(table, batch, run_time), "driver-merge")
     return table
 

@@ -52,13 +52,15 @@ def write_table(df: DataFrame, path: str, partition_by: str | Sequence[str] | No
                 mode: str = "overwrite", cluster: bool = True) -> None:
     """Write a whole table, optionally laid out by partition columns.
 
-    With ``cluster`` the rows are first shuffled by the partition columns,
-    so each partition gets one file instead of one per task.
+    Overwriting replaces the table whatever the session's overwrite mode is.
+    With ``cluster`` the rows are first gathered by the partition columns, so
+    a partition gets few files; adaptive execution splits large partitions
+    over several tasks.
     """
     if partition_by:
         cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-        rows = df.repartition(*cols) if cluster else df
-        rows.write.mode(mode).partitionBy(*cols).parquet(path)
+        rows = df.hint("rebalance", *cols) if cluster else df
+        rows.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*cols).parquet(path)
     else:
         df.write.mode(mode).parquet(path)
 

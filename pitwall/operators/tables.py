@@ -31,7 +31,7 @@ def _rewrite(spark: SparkSession, path: str, schema, partition_col: str, touched
              new_content: DataFrame) -> None:
     staged, staged_path = stage(spark, new_content, "rewrite", [partition_col], cluster=False)
     remaining = {v[partition_col] for v in partition_values(staged, [partition_col])}
-    emptied = [{partition_col: v} for v in touched if v not in remaining and v is not None]
+    emptied = [{partition_col: v} for v in touched if v not in remaining]
     publish_partitions(spark, staged, path, [partition_col], schema, emptied, staged_path=staged_path)
 
 

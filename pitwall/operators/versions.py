@@ -146,7 +146,7 @@ class VersionedTable:
         The current version always stays. Returns the erased version numbers.
         """
         from pyspark.sql import Window
-        now = now or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        now = now or _dt.datetime.now(_dt.timezone.utc)
         cutoff = now - _dt.timedelta(hours=retain_hours)
         nxt = F.lead("committed_at").over(Window.orderBy("version"))
         log = self.log().withColumn("successor_at", nxt)

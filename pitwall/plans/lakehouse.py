@@ -200,7 +200,7 @@ class Lakehouse:
         else:
             merged, merged_path = stage(self.spark, merged, "merged", [part], cluster=False)
             remaining = {v[part] for v in partition_values(merged, [part])}
-            emptied = [{part: v} for v in touched - remaining if v is not None]
+            emptied = [{part: v} for v in touched - remaining]
             publish_partitions(self.spark, merged, path, [part], schema, emptied, staged_path=merged_path)
         written = batch.count()
         remove_staged(self.spark, batch_path)

@@ -22,12 +22,12 @@ def teammate_links(results: DataFrame, races: DataFrame) -> DataFrame:
             .select("driver_id", "constructor_id", "race_year").distinct())
 
 
-def connected_drivers(links: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_drivers(links: DataFrame) -> DataFrame:
     """driver_id, component (smallest driver id in it) and size, for every linked driver."""
     links = links.checkpoint(eager=True)
     labels = links.select("driver_id").distinct().withColumn("label", F.col("driver_id")).checkpoint(eager=True)
     group = ["constructor_id", "race_year"]
-    for _ in range(max_rounds):
+    while True:
         group_label = links.join(labels, "driver_id").groupBy(*group).agg(F.min("label").alias("g"))
         spread = links.join(group_label, group).groupBy("driver_id").agg(F.min("g").alias("label"))
         hop = spread.select(F.col("driver_id").alias("label"), F.col("label").alias("hop"))
