@@ -1,11 +1,12 @@
 """Similarity join of documents by the Jaccard index of their word n-grams, exact at any threshold.
 
-Two sets whose Jaccard index reaches the threshold differ in few elements, so when their elements
-are dealt into slightly more parts than that, one part is the same in both. Documents of a size band
-therefore meet on the hashes of their parts. Documents that meet, directly or through others, form a
-neighbourhood; neighbourhoods are cut into tiles of bounded size by size band, and each tile
-compares its documents by hashed bitmaps, whose differing bits bound the overlap from above, before
-it intersects sorted arrays. Tiles return only links that join groups not yet joined.
+Two sets whose Jaccard index reaches the threshold lack few of each other's items. So, with all items
+in one order, they share an item among the first few of both. The order takes rare items first, so
+that a passage common to many documents brings together only documents that hold little else.
+Documents that meet, directly or through others, form a neighbourhood; neighbourhoods are cut into
+tiles of bounded size by size band, and each tile compares its documents by hashed bitmaps, whose
+differing bits bound the overlap from above, before it intersects sorted arrays. Tiles return only
+links that join groups not yet joined.
 
 Nothing is sampled or capped. Equal sets are compared once, through the document with the lowest id.
 """
@@ -18,7 +19,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.components import connected_components
@@ -32,15 +33,8 @@ BLOCK_ROWS = 1000
 BITMAP_WORDS = 16
 
 
-def _bands() -> np.ndarray:
-    edges = [1]
-    while edges[-1] < 1 << 40:
-        edges.append(max(edges[-1] + 1, int(edges[-1] * BAND_RATIO)))
-    return np.array(edges)
-
-
-#: The least set size of each band.
-BANDS = _bands()
+#: Items counted for each item that a set shows to others; more items leave rarer ones to show.
+SPREAD = 2.5
 
 
 def shingle_sets(texts: pa.Array, k: int) -> Iterator[np.ndarray]:
@@ -55,57 +49,50 @@ def shingle_sets(texts: pa.Array, k: int) -> Iterator[np.ndarray]:
                 yield gram_hashes(block.hashes[block.first[i] : block.first[i + 1]], n) if n else np.zeros(0, np.uint64)
 
 
-def part_hashes(items: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the parts on which a set meets every set that reaches `percent` of Jaccard with it.
+def early_limit(percent: int) -> int:
+    """Items whose upper 32 bits lie below this come first in the order; counting them is mostly enough."""
+    return int(min(1.0, SPREAD * (101 - percent) / 100) * (1 << 32))
 
-    A band whose sets hold fewer than `high` items allows `differ` differing items. Its sets are dealt
-    into more parts than that, so that one part without a difference is left even after all that are
-    empty in both sets; a set with more empty parts than this allows for shows its empty parts too.
-    """
-    n = len(items)
-    lowest = -(-percent * n // 100)
-    first, last = np.searchsorted(BANDS, [max(1, lowest), n], "right") - 1
-    out = []
-    for band in range(first, last + 1):
-        low, high = int(BANDS[band]), int(BANDS[band + 1])
-        differ = (100 - percent) * (high - 1) // percent
-        spare = int(2 * (differ + 1) * np.exp(-low / (differ + 1))) + 1 if differ else 0
-        parts = differ + 1 + spare
-        of = ((items >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-        sums, sizes = np.zeros(parts, np.uint64), np.bincount(of, minlength=parts)
-        np.add.at(sums, of, items)
-        labels = np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)
-        hashes = mix(sums + mix(labels))
-        out.append(hashes if (sizes == 0).sum() > spare else hashes[sizes > 0])
-    return np.concatenate(out)
-
-
-def _profiles(batches, k: int):
+
+def n_early(items: np.ndarray, percent: int) -> int:
+    return int(np.searchsorted(items >> np.uint64(32), early_limit(percent)))
+
+
+def counted_items(items: np.ndarray, percent: int) -> np.ndarray:
+    """The early items of a sorted set; all of them if the early ones are fewer than the set has to show."""
+    early = n_early(items, percent)
+    return items[:early] if early > (100 - percent) * len(items) // 100 else items
+
+
+def set_hash(items: np.ndarray) -> int | None:
+    return int(mix(items).sum(dtype=np.uint64).view(np.int64)) if len(items) else None
+
+
+def _profiles(batches, k: int, percent: int):
     for batch in batches:
-        sets = [(len(s), int(mix(s).sum(dtype=np.uint64).view(np.int64)) if len(s) else None) for s in shingle_sets(batch.column("text"), k)]
+        sets = [(len(s), n_early(s, percent), set_hash(s)) for s in shingle_sets(batch.column("text"), k)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([n for n, _ in sets], pa.int64()), pa.array([h for _, h in sets], pa.int64())],
-            ["doc_id", "n_shingles", "set_hash"])
+            [batch.column("doc_id"), *(pa.array([row[i] for row in sets], pa.int64()) for i in range(3))],
+            ["doc_id", "n_shingles", "n_early", "set_hash"])
 
 
-def _parts(batches, k: int, percent: int):
+def _items(batches, k: int, percent: int):
     for batch in batches:
-        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-        hashes, owners, held = [], [], 0
-        for doc_id, items in zip(ids, shingle_sets(batch.column("text"), k)):
-            if len(items):
-                hashes.append(part_hashes(items, percent))
-                owners.append(np.full(len(hashes[-1]), doc_id, np.int64))
-                held += len(hashes[-1])
+        items, owners, held = [], [], 0
+        for found in shingle_sets(batch.column("text"), k):
+            if len(found):
+                items.append(counted_items(found, percent))
+                owners.append(np.full(len(items[-1]), set_hash(found), np.int64))
+                held += len(items[-1])
             if held > 200_000:
-                yield _part_rows(hashes, owners)
-                hashes, owners, held = [], [], 0
-        if hashes:
-            yield _part_rows(hashes, owners)
+                yield _item_rows(items, owners)
+                items, owners, held = [], [], 0
+        if items:
+            yield _item_rows(items, owners)
 
 
-def _part_rows(hashes, owners):
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(hashes).view(np.int64)), pa.array(np.concatenate(owners))], ["part", "doc_id"])
+def _item_rows(items, owners):
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(items).view(np.int64)), pa.array(np.concatenate(owners))], ["item", "set_hash"])
 
 
 def _sets(batches, k: int):
@@ -175,6 +162,24 @@ def _tiled(members: DataFrame) -> DataFrame:
         "hood", "doc_id", F.explode(F.when(F.col("total") <= BLOCK_ROWS, whole).otherwise(tiles)).alias("tile"))
 
 
+def _meetings(items: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of first_id that lead from each set to all sets that may be similar to it.
+
+    A set shows its first items, one more than a similar set may lack. Items found once come first
+    and meet nobody, so only their number matters.
+    """
+    shared = items.groupBy("item").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    late = F.shiftrightunsigned("item", 32) >= early_limit(percent)
+    part = Window.partitionBy("set_hash", "late")
+    held = items.join(shared, "item").distinct().withColumn("late", late).select(
+        "set_hash", "item", "late", F.row_number().over(part.orderBy("n", "item")).alias("at"), F.count(F.lit(1)).over(part).alias("held"))
+    before = F.when(F.col("late"), F.col("n_shingles")).otherwise(F.col("n_early")) - F.col("held")
+    shown = (held.join(sets, "set_hash").filter(before + F.col("at") <= F.floor((100 - percent) * F.col("n_shingles") / 100) + 1)
+             .select("item", "first_id").checkpoint())
+    lowest = shown.groupBy("item").agg(F.min("first_id").alias("low"))
+    return shown.join(lowest, "item").filter("first_id != low").select("first_id", "low")
+
+
 def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of `docs` (doc_id, text).
 
@@ -187,19 +192,15 @@ def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFra
     if percent * BAND_RATIO < 100 or percent > 100:
         raise ValueError("percent must lie between 100 / BAND_RATIO and 100, so that sizes match in adjacent bands only")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    profiles = docs.mapInArrow(partial(_profiles, k=k), "doc_id long, n_shingles long, set_hash long").checkpoint()
+    profiles = docs.mapInArrow(partial(_profiles, k=k, percent=percent),
+                               "doc_id long, n_shingles long, n_early long, set_hash long").checkpoint()
     known = docs.filter("doc_id is not null")
-    equal = (profiles.filter("set_hash is not null and doc_id is not null").groupBy("set_hash", "n_shingles")
+    equal = (profiles.filter("set_hash is not null and doc_id is not null").groupBy("set_hash", "n_shingles", "n_early")
              .agg(F.min("doc_id").alias("first_id")))
-    firsts = profiles.join(equal, ["set_hash", "n_shingles"]).select("doc_id", "first_id", "n_shingles")
-
-    parts = known.mapInArrow(partial(_parts, k=k, percent=percent), "part long, doc_id long")
-    low = parts.groupBy("part").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    met = parts.join(low, "part").filter("doc_id != low").select("doc_id", "low").distinct()
-    to_first = lambda name: firsts.select(F.col("doc_id").alias(name), F.col("first_id").alias(f"{name}_first"))
-    meetings = (met.join(to_first("doc_id"), "doc_id").join(to_first("low"), "low")
-                .filter("doc_id_first != low_first").select("doc_id_first", "low_first"))
-    hoods = connected_components(meetings).select(F.col("node").alias("doc_id"), F.col("component").alias("hood")).checkpoint()
+    firsts = profiles.join(equal, ["set_hash", "n_shingles", "n_early"]).select("doc_id", "first_id", "n_shingles")
+
+    items = known.mapInArrow(partial(_items, k=k, percent=percent), "item long, set_hash long")
+    hoods = connected_components(_meetings(items, equal, percent)).select(F.col("node").alias("doc_id"), F.col("component").alias("hood")).checkpoint()
 
     members = hoods.join(firsts.filter("doc_id = first_id").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), "doc_id")
     sets = known.join(hoods.select("doc_id"), "doc_id", "left_semi").mapInArrow(partial(_sets, k=k), "doc_id long, items binary")
