@@ -1,17 +1,17 @@
 """Path-based Parquet tables: create, read with the declared schema, replace partitions.
 
 A table is a Parquet folder, optionally laid out in Hive-style partitions.
-Changes are published with a dynamic partition overwrite, so only the
-partitions present in the new content are replaced, and Spark swaps them in
-only when every task has finished. A merge may therefore read the very
-partitions it replaces. Content that must be inspected before publishing
-(to find partitions a change leaves empty) is staged in a fresh folder
-under the work folder first. A stopped job changes nothing, and rerunning
-it recomputes the same content.
+Changed partitions are staged in a fresh folder under the work folder and then
+published with a dynamic partition overwrite, which replaces only the
+partitions that the staged content has. Spark removes an old partition before
+it moves the new one into place, so a log beside the table names the staged
+content until its publish is complete. ``finish_publish`` repeats a publish
+that was stopped; every change calls it before it reads the table.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable, Sequence
 
@@ -44,10 +44,6 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | str) -> Da
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
-def empty_frame(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def write_table(df: DataFrame, path: str, partition_by: str | Sequence[str] | None = None,
                 mode: str = "overwrite", cluster: bool = True) -> None:
     """Write a whole table, optionally laid out by partition columns.
@@ -85,30 +81,56 @@ def remove_staged(spark: SparkSession, path: str) -> None:
     _MADE_HERE.discard(path)
 
 
-def publish_partitions(spark: SparkSession, content: DataFrame, path: str,
-                       partition_by: Sequence[str], schema: T.StructType | str | None = None,
-                       emptied: Iterable[dict] = (), staged_path: str | None = None,
-                       direct: bool = False) -> None:
-    """Replace exactly the partitions present in ``content`` (dynamic overwrite).
+def _publish_log(path: str) -> str:
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return f"{folder}/_publishes/{name}"
+
+
+_LOG_SCHEMA = "publish_id STRING, details STRING"  # details are NULL once the publish is complete
+
+
+def _log_publish(spark: SparkSession, path: str, publish_id: str, details: str | None) -> None:
+    row = spark.createDataFrame([(publish_id, details)], _LOG_SCHEMA)
+    write_table(row.coalesce(1), _publish_log(path), mode="append")
+
 
-    ``content`` is staged first unless it already is (``staged_path``) or
-    ``direct`` asks to write it straight from its plan.
+def _replace_partitions(spark: SparkSession, path: str, details: dict) -> None:
+    schema = T.StructType.fromJson(details["schema"])
+    (read_table(spark, details["staged"], schema).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*details["partition_by"]).parquet(path))
+    if details["emptied"]:
+        drop_partitions(spark, path, schema, details["partition_by"], details["emptied"])
+
+
+def finish_publish(spark: SparkSession, path: str) -> None:
+    """Complete the publish that a stopped job left half done, if there is one."""
+    if not table_exists(spark, _publish_log(path)):
+        return
+    log = read_table(spark, _publish_log(path), _LOG_SCHEMA)
+    stopped = log.groupBy("publish_id").agg(
+        F.max("details").alias("details"), F.bool_or(F.col("details").isNull()).alias("done")).filter("not done")
+    for row in stopped.collect():  # one at most, as each change finishes the one before
+        _replace_partitions(spark, path, json.loads(row.details))
+        _log_publish(spark, path, row.publish_id, None)
+
+
+def publish_partitions(spark: SparkSession, content: DataFrame, path: str, partition_by: Sequence[str],
+                       emptied: Iterable[dict] = (), staged_path: str | None = None) -> None:
+    """Replace exactly the partitions present in ``content``, which may read the table itself.
+
+    ``content`` is staged first unless it already is (``staged_path``).
     ``emptied`` lists partitions (as {column: value}) that the change left
     without rows; Spark overwrites each with nothing, which removes it.
     """
-    if direct:
-        staged = content
-    elif staged_path is None:
-        staged, staged_path = stage(spark, content, "publish", partition_by, cluster=False)
-    else:
-        staged = content
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
-    emptied = list(emptied)
-    if emptied:
-        drop_partitions(spark, path, schema or content.schema, partition_by, emptied)
-    if staged_path is not None:
-        remove_staged(spark, staged_path)
+    if staged_path is None:
+        content, staged_path = stage(spark, content, "publish", partition_by)
+    details = {"staged": staged_path, "schema": content.schema.jsonValue(), "partition_by": list(partition_by),
+               "emptied": list(emptied)}
+    publish_id = uuid.uuid4().hex
+    _log_publish(spark, path, publish_id, json.dumps(details, default=str))
+    _replace_partitions(spark, path, details)
+    _log_publish(spark, path, publish_id, None)
+    remove_staged(spark, staged_path)
 
 
 def drop_partitions(spark: SparkSession, path: str, schema: T.StructType | str,
@@ -148,11 +170,11 @@ def overwrite_partitions(spark: SparkSession, batch: DataFrame, path: str, parti
 
     Other partitions keep their files untouched.
     """
+    finish_publish(spark, path)
     if not table_exists(spark, path):
         write_table(batch, path, partition_col)
         return
-    (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    publish_partitions(spark, batch, path, [partition_col])
 
 
 def partition_inventory(df: DataFrame, partition_col: str) -> DataFrame:

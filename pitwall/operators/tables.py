@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from pitwall.operators import merge
 from pitwall.operators.partitions import (
-    partition_values, publish_partitions, read_table, stage, table_exists, write_table, remove_staged,
+    finish_publish, partition_values, publish_partitions, read_table, stage, table_exists, write_table, remove_staged,
 )
 
 
@@ -27,12 +27,12 @@ def _in_partitions(column: str, values: list) -> Column:
     return cond
 
 
-def _rewrite(spark: SparkSession, path: str, schema, partition_col: str, touched: list,
+def _rewrite(spark: SparkSession, path: str, partition_col: str, touched: list,
              new_content: DataFrame) -> None:
     staged, staged_path = stage(spark, new_content, "rewrite", [partition_col], cluster=False)
     remaining = {v[partition_col] for v in partition_values(staged, [partition_col])}
     emptied = [{partition_col: v} for v in touched if v not in remaining]
-    publish_partitions(spark, staged, path, [partition_col], schema, emptied, staged_path=staged_path)
+    publish_partitions(spark, staged, path, [partition_col], emptied, staged_path=staged_path)
 
 
 def upsert_into(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
@@ -44,6 +44,7 @@ def upsert_into(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence
     fail the job before anything is published.
     """
     schema = schema or batch.schema
+    finish_publish(spark, path)
     if not table_exists(spark, path):
         write_table(batch, path, partition_col)
         return
@@ -55,7 +56,7 @@ def upsert_into(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence
         touched |= {v[partition_col] for v in partition_values(matched, [partition_col])}
     if touched:
         target = target_all.filter(_in_partitions(partition_col, list(touched)))
-        _rewrite(spark, path, schema, partition_col, list(touched),
+        _rewrite(spark, path, partition_col, list(touched),
                  merge.upsert(target, batch.select(*target.columns), keys))
     remove_staged(spark, batch_path)
 
@@ -63,20 +64,22 @@ def upsert_into(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence
 def update_table(spark: SparkSession, path: str, schema, partition_col: str,
                  assignments: Mapping[str, Column | str], predicate: Column | str) -> None:
     """``UPDATE`` of a stored table: rewrite only partitions with rows where the predicate holds."""
+    finish_publish(spark, path)
     cond = F.expr(predicate) if isinstance(predicate, str) else predicate
     table = read_table(spark, path, schema)
     touched = [v[partition_col] for v in partition_values(table.filter(cond), [partition_col])]
     if touched:
         part = table.filter(_in_partitions(partition_col, touched))
-        _rewrite(spark, path, schema, partition_col, touched, merge.update_where(part, assignments, cond))
+        _rewrite(spark, path, partition_col, touched, merge.update_where(part, assignments, cond))
 
 
 def delete_from(spark: SparkSession, path: str, schema, partition_col: str,
                 predicate: Column | str) -> None:
     """``DELETE`` from a stored table; partitions left without rows disappear."""
+    finish_publish(spark, path)
     cond = F.expr(predicate) if isinstance(predicate, str) else predicate
     table = read_table(spark, path, schema)
     touched = [v[partition_col] for v in partition_values(table.filter(cond), [partition_col])]
     if touched:
         part = table.filter(_in_partitions(partition_col, touched))
-        _rewrite(spark, path, schema, partition_col, touched, merge.delete_where(part, cond))
+        _rewrite(spark, path, partition_col, touched, merge.delete_where(part, cond))

@@ -14,7 +14,7 @@ late row of an old race rewrites one bucket, not the table. Presentation
 tables are laid out by ``race_year`` (calculated results by race bucket).
 
 Every step is safe to rerun: upserts of the same batch give the same rows,
-and a stopped publish is completed by running the step again. Rebuilding
+and a step first completes a publish that a stopped run left half done. Rebuilding
 the layers writes a new generation and switches to it only when complete,
 so earlier data is never removed by the rebuild itself.
 """
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import clock_column, race_bucket
 from pitwall.operators.merge import merge_columns, upsert
 from pitwall.operators.partitions import (
-    partition_values, publish_partitions, read_table, remove_staged, stage, table_exists, write_table,
+    finish_publish, partition_values, publish_partitions, read_table, remove_staged, stage, table_exists, write_table,
 )
 from pitwall.plans.presentation import (
     CALCULATED_KEY, CALCULATED_SCHEMA, CONSTRUCTOR_STANDINGS_KEY, CONSTRUCTOR_STANDINGS_SCHEMA,
@@ -127,6 +127,7 @@ class Lakehouse:
         if not spec.is_fact:
             write_table(batch, path, spec.partition)
             return read_table(self.spark, path, batch.schema).count()
+        finish_publish(self.spark, path)
         if not table_exists(self.spark, path):
             write_table(batch, path, "race_bucket")
             return read_table(self.spark, path, batch.schema).count()
@@ -140,8 +141,8 @@ class Lakehouse:
             return 0
         target = read_table(self.spark, path, schema).filter(F.col("race_bucket").isin(buckets))
         merged = upsert(target, staged_batch, keys)
-        # The bucket is part of every load key, so no bucket can be left empty: publish directly.
-        publish_partitions(self.spark, merged, path, ["race_bucket"], schema, direct=True)
+        # The bucket is part of every load key, so no bucket can be left empty.
+        publish_partitions(self.spark, merged, path, ["race_bucket"])
         return staged_batch.count()
 
     def ingest_drop(self, source, file_date: str) -> DataFrame:
@@ -177,6 +178,7 @@ class Lakehouse:
     def _upsert_presentation(self, table: str, batch: DataFrame) -> int:
         schema, part, keys = _PRESENTATION_LAYOUT[table]
         path = self.path("presentation", table)
+        finish_publish(self.spark, path)
         batch, batch_path = stage(self.spark, batch, "batch")
         if not table_exists(self.spark, path):
             write_table(batch, path, part)
@@ -195,13 +197,13 @@ class Lakehouse:
         target = target_all.filter(in_touched)
         merged = upsert(target, batch.select(*target.columns), list(keys))
         if part in keys:
-            # Rows never change partition, so none is left empty: publish straight from the merge.
-            publish_partitions(self.spark, merged, path, [part], schema, direct=True)
+            # Rows never change partition, so none is left empty.
+            publish_partitions(self.spark, merged, path, [part])
         else:
             merged, merged_path = stage(self.spark, merged, "merged", [part], cluster=False)
             remaining = {v[part] for v in partition_values(merged, [part])}
             emptied = [{part: v} for v in touched - remaining]
-            publish_partitions(self.spark, merged, path, [part], schema, emptied, staged_path=merged_path)
+            publish_partitions(self.spark, merged, path, [part], emptied, staged_path=merged_path)
         written = batch.count()
         remove_staged(self.spark, batch_path)
         return written
@@ -232,6 +234,7 @@ class Lakehouse:
         """Merge the drop's top-ten scores on (driver, race) with creation and update stamps."""
         schema, part, keys = _PRESENTATION_LAYOUT["calculated_race_results"]
         path = self.path("presentation", "calculated_race_results")
+        finish_publish(self.spark, path)
         if not table_exists(self.spark, path):
             write_table(self.spark.createDataFrame([], schema), path, part)
         batch = calculated_batch(self._drop_results(file_date), self.processed("races"),
@@ -251,7 +254,7 @@ class Lakehouse:
                     "race_id": F.col("s.race_id"), "position": F.col("s.position"),
                     "points": F.col("s.points"), "calculated_points": F.col("s.calculated_points"),
                     "created_date": now, "race_bucket": F.col("s.race_bucket")})
-        publish_partitions(self.spark, merged, path, [part], schema)
+        publish_partitions(self.spark, merged, path, [part])
         return batch.count()
 
     def refresh_presentation(self, file_date: str) -> dict:

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pitwall.jobs.common import landed, presentation, processed
+from pitwall.operators import partitions
 from pitwall.plans.lakehouse import PROCESSED_TABLES, Lakehouse
 from tests.conftest import tables
 
@@ -90,6 +91,33 @@ def test_a_load_leaves_untouched_buckets_alone(spark):
     assert lh.processed("lap_times").count() == 3
 
 
+def test_a_load_stopped_while_it_publishes_loses_no_rows(spark, monkeypatch):
+    # Made-up laps; the second load stops after the old bucket is gone and before the new one is in place.
+    lh = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-"), clock=CLOCK)
+
+    class Src:
+        def read_drop(self, feed, file_date):
+            rows = {"d1": [(5, 1, 1, 1, "1:30.000", 90000), (6, 1, 1, 1, "1:31.000", 91000)],
+                    "d2": [(5, 1, 2, 1, "1:29.000", 89000)]}[file_date]
+            return spark.createDataFrame(rows, "raceId BIGINT, driverId BIGINT, lap INT, position INT, "
+                                               "time STRING, milliseconds INT")
+
+    lh.ingest_feed(Src(), "lap_times", "d1")
+    path = lh.path("processed", "lap_times")
+
+    def stop(*_):
+        os.rename(f"{path}/race_bucket=0", tempfile.mkdtemp(prefix="lost-") + "/bucket")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(partitions, "_replace_partitions", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            lh.ingest_feed(Src(), "lap_times", "d2")
+    assert lh.ingest_feed(Src(), "lap_times", "d2") == 1
+    rows = lh.processed("lap_times").select("race_id", "lap").collect()
+    assert sorted(map(tuple, rows)) == [(5, 1), (5, 2), (6, 1)]
+
+
 def test_an_empty_fact_drop_changes_no_table(spark):
     lh = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-"), clock=CLOCK)
 
