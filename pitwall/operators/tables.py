@@ -19,7 +19,8 @@ from pitwall.operators.partitions import (
 )
 
 
-def _in_partitions(column: str, values: list) -> Column:
+def in_partitions(column: str, values: list) -> Column:
+    """Whether a row lies in one of the partitions, the NULL partition included."""
     present = [v for v in values if v is not None]
     cond = F.col(column).isin(present) if present else F.lit(False)
     if any(v is None for v in values):
@@ -55,7 +56,7 @@ def upsert_into(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence
         matched = target_all.select(*keys, partition_col).join(batch.select(*keys), list(keys), "left_semi")
         touched |= {v[partition_col] for v in partition_values(matched, [partition_col])}
     if touched:
-        target = target_all.filter(_in_partitions(partition_col, list(touched)))
+        target = target_all.filter(in_partitions(partition_col, list(touched)))
         _rewrite(spark, path, partition_col, list(touched),
                  merge.upsert(target, batch.select(*target.columns), keys))
     remove_staged(spark, batch_path)
@@ -69,7 +70,7 @@ def update_table(spark: SparkSession, path: str, schema, partition_col: str,
     table = read_table(spark, path, schema)
     touched = [v[partition_col] for v in partition_values(table.filter(cond), [partition_col])]
     if touched:
-        part = table.filter(_in_partitions(partition_col, touched))
+        part = table.filter(in_partitions(partition_col, touched))
         _rewrite(spark, path, partition_col, touched, merge.update_where(part, assignments, cond))
 
 
@@ -81,5 +82,5 @@ def delete_from(spark: SparkSession, path: str, schema, partition_col: str,
     table = read_table(spark, path, schema)
     touched = [v[partition_col] for v in partition_values(table.filter(cond), [partition_col])]
     if touched:
-        part = table.filter(_in_partitions(partition_col, touched))
+        part = table.filter(in_partitions(partition_col, touched))
         _rewrite(spark, path, partition_col, touched, merge.delete_where(part, cond))

@@ -1,25 +1,19 @@
 """Pit-stop stream counted in tumbling ten-lap windows per race.
 
-Each (race, window) keeps the stops it has seen as its state, so repeated
-rows count once and distinct drivers can be counted, which a streaming
-aggregation cannot do. A window's state is bounded by the stops made in
-ten laps of one race.
+Repeated rows count once and distinct drivers are counted, so the windows of
+the races that a micro-batch touches are computed from all their arrivals.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from pitwall.streaming.arrivals import upsert_sink
+from pitwall.functions.columns import race_bucket
+from pitwall.streaming.arrivals import recompute_sink
 
 WINDOW_LAPS = 10
-OUTPUT_SCHEMA = "race_id BIGINT, window_start INT, stops BIGINT, drivers BIGINT, total_ms BIGINT"
-STATE_SCHEMA = "stops STRING"
 
 
 def window_start(lap, width: int = WINDOW_LAPS):
@@ -27,29 +21,20 @@ def window_start(lap, width: int = WINDOW_LAPS):
     return (F.lit(width) * F.floor((lap - 1) / F.lit(width)) + 1).cast("int")
 
 
-def _count_window(key, batches, state):
-    import pandas as pd
-    seen = json.loads(state.get[0]) if state.exists else {}
-    for pdf in batches:
-        for driver, stop, ms in zip(pdf["driverId"], pdf["stop"], pdf["milliseconds"]):
-            seen[f"{int(driver)}:{int(stop)}"] = None if pd.isna(ms) else int(ms)
-    state.update((json.dumps(seen),))
-    drivers = {k.split(":")[0] for k in seen}
-    total = sum(v for v in seen.values() if v is not None)
-    yield pd.DataFrame({"race_id": [key[0]], "window_start": [key[1]], "stops": [len(seen)],
-                        "drivers": [len(drivers)], "total_ms": [total]})
-
-
 def pit_windows(stops: DataFrame) -> DataFrame:
-    """Per (race, window): distinct stops, distinct drivers and their total time, as rows arrive."""
-    rows = stops.select(F.col("raceId").alias("race_id"), window_start(F.col("lap")).alias("window_start"),
-                        "driverId", "stop", "milliseconds")
-    return rows.groupBy("race_id", "window_start").applyInPandasWithState(
-        _count_window, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    """Per (race, window): stops, distinct drivers and their total time.
+
+    A stop delivered again counts once, as its latest drop has it. Stops
+    without a lap form one window without a start.
+    """
+    latest = stops.groupBy("race_bucket", "raceId", "driverId", "stop").agg(
+        F.max(F.struct("file_date", "lap", "milliseconds")).alias("last"))
+    return latest.groupBy("race_bucket", F.col("raceId").alias("race_id"), window_start(F.col("last.lap")).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("stops"), F.count_distinct("driverId").alias("drivers"),
+        F.coalesce(F.sum("last.milliseconds"), F.lit(0)).cast("bigint").alias("total_ms"))
 
 
 def start_pit_windows(stops: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Keep a (race, window) table current by upserting the windows each micro-batch changed."""
-    return (pit_windows(stops).writeStream.outputMode("update")
-            .foreachBatch(upsert_sink(table, ["race_id", "window_start"]))
-            .option("checkpointLocation", checkpoint).start())
+    """Keep a (race, window) table current, laid out by race bucket."""
+    return (stops.withColumn("race_bucket", race_bucket(F.col("raceId"))).writeStream
+            .foreachBatch(recompute_sink(table, pit_windows)).option("checkpointLocation", checkpoint).start())

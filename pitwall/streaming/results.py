@@ -12,35 +12,18 @@ micro-batch only adds identical rows, which the rules collapse.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitwall.operators.partitions import partition_values, publish_partitions, read_table, write_table
+from pitwall.operators.partitions import read_table
 from pitwall.plans.processed import fact_state, reduce_drops, shape
-
-
-def _apply(table_root: str, data_source: str):
-    arrivals_path = f"{table_root}/arrivals"
-    results_path = f"{table_root}/results"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        shaped = shape("results", batch, data_source).checkpoint(eager=True)
-        buckets = [v["race_bucket"] for v in partition_values(shaped, ["race_bucket"])]
-        if not buckets:
-            return
-        write_table(shaped, arrivals_path, "race_bucket", mode="append")
-        arrived = read_table(spark, arrivals_path, shaped.schema).filter(F.col("race_bucket").isin(buckets))
-        state = fact_state("results", reduce_drops("results", arrived))
-        publish_partitions(spark, state, results_path, ["race_bucket"], shaped.schema)
-
-    return apply
+from pitwall.streaming.arrivals import recompute_sink
 
 
 def start_results_upsert(results: DataFrame, table_root: str, checkpoint: str,
                          data_source: str = "feeds") -> StreamingQuery:
     """Run the upsert stream; the processed table is ``<table_root>/results``."""
-    return (results.writeStream.foreachBatch(_apply(table_root, data_source))
+    sink = recompute_sink(f"{table_root}/results", lambda arrived: fact_state("results", reduce_drops("results", arrived)))
+    return (results.writeStream.foreachBatch(lambda batch, batch_id: sink(shape("results", batch, data_source), batch_id))
             .option("checkpointLocation", checkpoint).start())
 
 
