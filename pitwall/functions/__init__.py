@@ -1,11 +1,11 @@
 """Column expressions shared by the jobs (JVM-side built-ins only)."""
 
 from pitwall.functions.columns import (
-    audit_columns, clock_column, era_neutral_points, full_name, null_safe_differs, race_bucket,
+    clock_column, era_neutral_points, full_name, null_safe_differs, race_bucket,
     race_start, truncate_points,
 )
 
 __all__ = [
-    "audit_columns", "clock_column", "era_neutral_points", "full_name", "null_safe_differs",
+    "clock_column", "era_neutral_points", "full_name", "null_safe_differs",
     "race_bucket", "race_start", "truncate_points",
 ]

@@ -22,16 +22,6 @@ def clock_column(clock: _dt.datetime | str | None = None) -> Column:
     return F.lit(clock).cast("timestamp")
 
 
-def audit_columns(df: DataFrame, data_source: str, file_date: str,
-                  clock: _dt.datetime | str | None = None) -> DataFrame:
-    """Stamp load time, source label and drop date (the lineage columns)."""
-    return df.withColumns({
-        "ingestion_date": clock_column(clock),
-        "data_source": F.lit(data_source).cast("string"),
-        "file_date": F.lit(file_date).cast("string"),
-    })
-
-
 def full_name(forename: Column, surname: Column) -> Column:
     """``forename surname``; NULL when either part is NULL (``concat``, not ``concat_ws``)."""
     return F.concat(forename, F.lit(" "), surname)

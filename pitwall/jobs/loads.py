@@ -2,7 +2,8 @@
 
 Each job replays the landed drops in date order into a lakehouse in a fresh
 folder under the session's work folder and returns the table it maintains,
-read back from storage. ``Lakehouse`` itself is the API for an existing
+read back from storage. ``up_to`` ends the replay with the drop of that date,
+and ``data_source`` is the label that loaded rows carry. ``Lakehouse`` itself is the API for an existing
 lakehouse root that receives one drop at a time.
 """
 
@@ -17,77 +18,91 @@ from pitwall.operators.partitions import partition_inventory as inventory
 from pitwall.plans.lakehouse import Lakehouse
 from pitwall.plans.processed import output_columns
 from pitwall.session import fresh_path
-from pitwall.sources.feeds import DIMENSIONS, FACTS
+from pitwall.sources.feeds import DIMENSIONS, FACTS, LandedTables
 
 
-def _lakehouse(spark: SparkSession) -> Lakehouse:
-    return Lakehouse(spark, fresh_path(spark, "lakehouse"), DATA_SOURCE)
+def _lakehouse(spark: SparkSession, data_source: str = DATA_SOURCE) -> Lakehouse:
+    return Lakehouse(spark, fresh_path(spark, "lakehouse"), data_source)
 
 
-def _replay_feed(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
+def _drops(source: LandedTables, up_to: str | None) -> list[str]:
+    return [d for d in source.file_dates() if up_to is None or d <= up_to]
+
+
+def _replay_feed(spark: SparkSession, tables_dir: str, feed: str, up_to: str | None, data_source: str) -> DataFrame:
     source = landed(spark, tables_dir)
-    lh = _lakehouse(spark)
-    for file_date in source.file_dates():
+    lh = _lakehouse(spark, data_source)
+    for file_date in _drops(source, up_to):
         lh.ingest_feed(source, feed, file_date)
     return lh.processed(feed).select(*output_columns(feed))
 
 
-def ingest_circuits(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_circuits(spark: SparkSession, tables_dir: str, up_to: str | None = None,
+                    data_source: str = DATA_SOURCE) -> DataFrame:
     """Circuits table after loading every drop (each load replaces the table)."""
-    return _replay_feed(spark, tables_dir, "circuits")
+    return _replay_feed(spark, tables_dir, "circuits", up_to, data_source)
 
 
-def ingest_races(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_races(spark: SparkSession, tables_dir: str, up_to: str | None = None,
+                 data_source: str = DATA_SOURCE) -> DataFrame:
     """Races table, with start timestamps and laid out by season, after every drop."""
-    return _replay_feed(spark, tables_dir, "races")
+    return _replay_feed(spark, tables_dir, "races", up_to, data_source)
 
 
-def ingest_constructors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_constructors(spark: SparkSession, tables_dir: str, up_to: str | None = None,
+                        data_source: str = DATA_SOURCE) -> DataFrame:
     """Constructors table after loading every drop."""
-    return _replay_feed(spark, tables_dir, "constructors")
+    return _replay_feed(spark, tables_dir, "constructors", up_to, data_source)
 
 
-def ingest_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_drivers(spark: SparkSession, tables_dir: str, up_to: str | None = None,
+                   data_source: str = DATA_SOURCE) -> DataFrame:
     """Drivers table, names flattened to one text, after loading every drop."""
-    return _replay_feed(spark, tables_dir, "drivers")
+    return _replay_feed(spark, tables_dir, "drivers", up_to, data_source)
 
 
-def ingest_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_results(spark: SparkSession, tables_dir: str, up_to: str | None = None,
+                   data_source: str = DATA_SOURCE) -> DataFrame:
     """Results table after de-duplicating and upserting every drop in order."""
-    return _replay_feed(spark, tables_dir, "results")
+    return _replay_feed(spark, tables_dir, "results", up_to, data_source)
 
 
-def ingest_pit_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_pit_stops(spark: SparkSession, tables_dir: str, up_to: str | None = None,
+                     data_source: str = DATA_SOURCE) -> DataFrame:
     """Pit stops table after upserting every drop on race, driver and stop."""
-    return _replay_feed(spark, tables_dir, "pit_stops")
+    return _replay_feed(spark, tables_dir, "pit_stops", up_to, data_source)
 
 
-def ingest_lap_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_lap_times(spark: SparkSession, tables_dir: str, up_to: str | None = None,
+                     data_source: str = DATA_SOURCE) -> DataFrame:
     """Lap times table after upserting every drop on race, driver and lap."""
-    return _replay_feed(spark, tables_dir, "lap_times")
+    return _replay_feed(spark, tables_dir, "lap_times", up_to, data_source)
 
 
-def ingest_qualifying(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_qualifying(spark: SparkSession, tables_dir: str, up_to: str | None = None,
+                      data_source: str = DATA_SOURCE) -> DataFrame:
     """Qualifying table after upserting every drop on qualifying id and race."""
-    return _replay_feed(spark, tables_dir, "qualifying")
+    return _replay_feed(spark, tables_dir, "qualifying", up_to, data_source)
 
 
-def ingest_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_drop(spark: SparkSession, tables_dir: str, up_to: str | None = None,
+                data_source: str = DATA_SOURCE) -> DataFrame:
     """Load the last drop's eight feeds (earlier drops first) and report table row counts."""
     source = landed(spark, tables_dir)
-    drops = source.file_dates()
-    lh = _lakehouse(spark)
+    drops = _drops(source, up_to)
+    lh = _lakehouse(spark, data_source)
     for file_date in drops[:-1]:
         for feed in DIMENSIONS + FACTS:
             lh.ingest_feed(source, feed, file_date)
     return lh.ingest_drop(source, drops[-1])
 
 
-def process_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
+def process_drop(spark: SparkSession, tables_dir: str, up_to: str | None = None,
+                 data_source: str = DATA_SOURCE) -> DataFrame:
     """Process the last drop end to end (earlier drops first): counts and changed rows per table."""
     source = landed(spark, tables_dir)
-    drops = source.file_dates()
-    lh = _lakehouse(spark)
+    drops = _drops(source, up_to)
+    lh = _lakehouse(spark, data_source)
     for file_date in drops[:-1]:
         lh.process_drop(source, file_date)
     return lh.process_drop(source, drops[-1])

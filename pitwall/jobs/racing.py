@@ -56,6 +56,32 @@ def driver_stints(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 p.table("pit_stops", columns=["race_id", "driver_id", "lap"]))
 
 
+def pit_stop_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time lost on every pit lap against the clean laps of its stint."""
+    p = processed(spark, tables_dir)
+    return racing.pit_stop_loss(p.table("lap_times", columns=["race_id", "driver_id", "lap", "milliseconds"]),
+                                p.table("pit_stops", columns=["race_id", "driver_id", "stop", "lap", "milliseconds"]))
+
+
+def race_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Elapsed times and gaps after every lap of every race."""
+    return racing.race_gaps(processed(spark, tables_dir).table(
+        "lap_times", columns=["race_id", "driver_id", "lap", "milliseconds"]))
+
+
+def championship_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leaders of the drivers' championship after every race."""
+    p = processed(spark, tables_dir)
+    return racing.championship_leaders(p.table("results", columns=["race_id", "driver_id", "position", "points"]),
+                                       p.table("races", columns=["race_id", "race_year", "round"]))
+
+
+def qualifying_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best qualifying laps and their gaps to the fastest driver and team-mate."""
+    return racing.qualifying_gaps(processed(spark, tables_dir).table(
+        "qualifying", columns=["qualify_id", "race_id", "driver_id", "constructor_id", "q1", "q2", "q3"]))
+
+
 def teammate_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Team-mates faced and beaten per season, team and driver."""
     p = processed(spark, tables_dir)
@@ -213,6 +239,60 @@ SELECT race_id, driver_id, CAST(stint AS INT) AS stint, CAST(min(first_lap) AS I
        CAST(max(last_lap) AS INT) AS last_lap, count(*) AS laps, avg(milliseconds) AS avg_ms
 FROM lap_stints GROUP BY race_id, driver_id, stint"""
 
+PIT_STOP_LOSS_SQL = PROCESSED + """,
+pits AS (SELECT DISTINCT race_id, driver_id, lap FROM p_pit_stops WHERE lap IS NOT NULL),
+cuts AS (SELECT *, coalesce(lag(lap) OVER (PARTITION BY race_id, driver_id ORDER BY lap), -1000000) AS previous FROM pits),
+stints AS (
+  SELECT c.race_id, c.driver_id, c.lap, max(l.milliseconds) FILTER (WHERE l.lap = c.lap) AS lap_ms,
+         count(l.milliseconds) FILTER (WHERE l.lap > 1 AND l.lap < c.lap) AS clean_laps,
+         avg(l.milliseconds) FILTER (WHERE l.lap > 1 AND l.lap < c.lap) AS clean_ms
+  FROM cuts c LEFT JOIN p_lap_times l
+    ON l.race_id = c.race_id AND l.driver_id = c.driver_id AND l.lap > c.previous AND l.lap <= c.lap
+  GROUP BY ALL)
+SELECT p.race_id, p.driver_id, p.stop, p.lap, p.milliseconds AS stop_ms, s.lap_ms,
+       coalesce(s.clean_laps, 0) AS clean_laps, s.clean_ms, s.lap_ms - s.clean_ms AS lost_ms
+FROM p_pit_stops p LEFT JOIN stints s USING (race_id, driver_id, lap)"""
+
+RACE_GAPS_SQL = PROCESSED + """,
+summed AS (
+  SELECT race_id, driver_id, lap, CASE WHEN count(milliseconds) OVER w = lap THEN sum(milliseconds) OVER w END AS elapsed_ms
+  FROM p_lap_times WHERE lap >= 1 WINDOW w AS (PARTITION BY race_id, driver_id ORDER BY lap)),
+steps AS (
+  SELECT race_id, lap, elapsed_ms, lag(elapsed_ms) OVER (PARTITION BY race_id, lap ORDER BY elapsed_ms) AS ahead,
+         min(elapsed_ms) OVER (PARTITION BY race_id, lap) AS leader
+  FROM (SELECT DISTINCT race_id, lap, elapsed_ms FROM summed WHERE elapsed_ms IS NOT NULL))
+SELECT s.race_id, s.driver_id, s.lap, CAST(s.elapsed_ms AS BIGINT) AS elapsed_ms,
+       CAST(s.elapsed_ms - t.leader AS BIGINT) AS gap_to_leader_ms, CAST(s.elapsed_ms - t.ahead AS BIGINT) AS gap_ahead_ms
+FROM summed s LEFT JOIN steps t USING (race_id, lap, elapsed_ms)"""
+
+CHAMPIONSHIP_LEADERS_SQL = PROCESSED + """,
+calendar AS (
+  SELECT race_year, round, race_id, row_number() OVER (PARTITION BY race_year ORDER BY round NULLS LAST, race_id) AS n
+  FROM p_races WHERE race_year IS NOT NULL AND race_id IN (SELECT race_id FROM p_results)),
+totals AS (
+  SELECT c.race_year, c.round, c.race_id, c.n AS races_run, r.driver_id, CAST(coalesce(sum(r.points), 0) AS DOUBLE) AS points,
+         count(*) FILTER (WHERE r.position = 1) AS wins
+  FROM calendar c JOIN calendar e ON e.race_year = c.race_year AND e.n <= c.n
+  JOIN p_results r ON r.race_id = e.race_id GROUP BY ALL),
+placed AS (SELECT *, rank() OVER (PARTITION BY race_id ORDER BY points DESC, wins DESC) AS place FROM totals)
+SELECT race_year, round, race_id, races_run, driver_id, points, wins,
+       points - (SELECT max(points) FROM placed o WHERE o.race_id = p.race_id AND o.place > 1) AS margin
+FROM placed p WHERE place = 1"""
+
+QUALIFYING_GAPS_SQL = PROCESSED + """,
+laps AS (
+  SELECT qualify_id, unnest([q1, q2, q3]) AS t FROM p_qualifying),
+times AS (
+  SELECT qualify_id, min(CAST(split_part(t, ':', 1) AS INT) * 60000
+                         + CAST(replace(split_part(t, ':', 2), '.', '') AS INT)) AS best_ms
+  FROM laps WHERE regexp_full_match(t, '[0-9]{1,2}:[0-5][0-9][.][0-9]{3}') GROUP BY qualify_id),
+rows AS (SELECT q.qualify_id, q.race_id, q.driver_id, q.constructor_id, t.best_ms
+         FROM p_qualifying q LEFT JOIN times t USING (qualify_id))
+SELECT a.*, a.best_ms - (SELECT min(best_ms) FROM rows b WHERE b.race_id = a.race_id) AS gap_ms,
+       a.best_ms - (SELECT min(best_ms) FROM rows b WHERE b.race_id = a.race_id AND b.constructor_id = a.constructor_id
+                      AND b.driver_id != a.driver_id) AS teammate_gap_ms
+FROM rows a"""
+
 TEAMMATE_COMPARISON_SQL = PROCESSED + """,
 known AS (SELECT r.*, ra.race_year FROM p_results r JOIN p_races ra ON ra.race_id = r.race_id)
 SELECT a.race_year, a.constructor_id, a.driver_id, count(*) AS starts,

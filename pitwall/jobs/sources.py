@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitwall.jobs.common import landed
 from pitwall.jobs.reference_sql import PROCESSED
@@ -13,7 +14,7 @@ def register_tables(spark: SparkSession, tables_dir: str, file_date: str | None
     """Store one drop's circuits (default: the first) four ways and count each back."""
     src = landed(spark, tables_dir)
     drop = file_date or src.file_dates()[0]
-    return register(spark, src.all_drops("circuits").filter(f"file_date = '{drop}'"))
+    return register(spark, src.all_drops("circuits").filter(F.col("file_date") == F.lit(drop)))
 
 
 REGISTER_TABLES_SQL = PROCESSED + """,

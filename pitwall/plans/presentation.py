@@ -18,6 +18,7 @@ the dimensions as loaded with D, whether one drop or all drops are processed.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -98,7 +99,7 @@ def split_by_key(rows: DataFrame, keys: tuple[str, ...], batch_col: str = "file_
 def race_results_state(batches: DataFrame) -> DataFrame:
     """Race results after upserting every batch in drop order."""
     valid, _ = split_by_key(batches, RACE_RESULTS_KEY)
-    return latest_per_key(valid, list(RACE_RESULTS_KEY), "file_date")
+    return latest_per_key(valid, list(RACE_RESULTS_KEY))
 
 
 def season_standings(race_results: DataFrame, group_keys: tuple[str, ...],
@@ -118,13 +119,6 @@ def season_standings(race_results: DataFrame, group_keys: tuple[str, ...],
     return agg.withColumn("rank", F.rank().over(w).cast("int"))
 
 
-def standings_batch(race_results: DataFrame, seasons: DataFrame, kind: str) -> DataFrame:
-    """Standings recomputed for ``seasons`` (a frame of race_year) from all their race results."""
-    rows = race_results.join(seasons, "race_year", "left_semi")
-    keys = ("driver_name", "driver_nationality") if kind == "driver" else ("team",)
-    return valid_standings(season_standings(rows, keys), kind)
-
-
 def valid_standings(standings: DataFrame, kind: str, batch_col: str | None = None) -> DataFrame:
     key = DRIVER_STANDINGS_KEY if kind == "driver" else CONSTRUCTOR_STANDINGS_KEY
     part = [batch_col] if batch_col else []
@@ -143,32 +137,35 @@ def rejected_standings(standings: DataFrame, kind: str) -> DataFrame:
             .filter(null_key | (F.col("_n") > 1)).drop("_n"))
 
 
-def standings_state(batches: DataFrame, kind: str) -> DataFrame:
-    """Standings after processing every drop in order, from all race result batches.
+def _standings_as_of(versions: DataFrame, moments: DataFrame, kind: str) -> DataFrame:
+    """Standings of seasons as they stood after a drop, for each (race_year, as_of) of ``moments``."""
+    current = (versions.join(moments, "race_year")
+               .filter((F.col("file_date") <= F.col("as_of"))
+                       & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("as_of")))))
+    keys = ("driver_name", "driver_nationality") if kind == "driver" else ("team",)
+    return valid_standings(season_standings(current, keys, "as_of"), kind, "as_of")
+
+
+def standings_state(valid: DataFrame, kind: str) -> DataFrame:
+    """Standings after processing every drop in order, from the valid rows of all race result batches.
 
-    Each drop recomputes the seasons it touches from race results as they
-    stood after that drop. A batch row's version of a race result is valid
-    from its drop until the next drop that re-delivers the key, so it is
-    joined only to the (drop, season) pairs it was current for. The pairs
-    number at most drops x seasons and are broadcast.
+    A season is recomputed by each drop that touches it, so its standings are those after the last such
+    drop. A name that an earlier drop ranked and the last one doesn't keeps its old row. Only seasons with
+    such names are computed for their earlier drops too. A batch's row holds from its drop until the next
+    one that delivers its key again.
     """
-    valid, _ = split_by_key(batches, RACE_RESULTS_KEY)
-    valid = valid.checkpoint(eager=True)
+    key = list(DRIVER_STANDINGS_KEY if kind == "driver" else CONSTRUCTOR_STANDINGS_KEY)
     versions = valid.withColumn(
-        "_valid_to", F.lead("file_date").over(Window.partitionBy(*RACE_RESULTS_KEY).orderBy("file_date")))
+        "valid_to", F.lead("file_date").over(Window.partitionBy(*RACE_RESULTS_KEY).orderBy("file_date")))
     touched = (valid.filter(F.col("race_year").isNotNull())
-               .select(F.col("file_date").alias("as_of"), F.col("race_year").alias("touched_year"))
-               .distinct())
-    cond = ((versions["race_year"] == touched["touched_year"])
-            & (versions["file_date"] <= touched["as_of"])
-            & (versions["_valid_to"].isNull() | (versions["_valid_to"] > touched["as_of"])))
-    state = versions.join(F.broadcast(touched), cond).drop("touched_year", "_valid_to")
-    keys = ("driver_name", "driver_nationality") if kind == "driver" else ("team",)
-    ranked = valid_standings(season_standings(state, keys, "as_of"), kind, "as_of")
-    key = DRIVER_STANDINGS_KEY if kind == "driver" else CONSTRUCTOR_STANDINGS_KEY
-    latest = latest_per_key(ranked, list(key), "as_of")
+               .select("race_year", F.col("file_date").alias("as_of")).distinct())
+    last = touched.groupBy("race_year").agg(F.max("as_of").alias("as_of"))
+    final = _standings_as_of(versions, last, kind).checkpoint()
+    vanished = valid.select(*key).dropna().distinct().join(final, key, "left_anti").checkpoint()
+    earlier = _standings_as_of(versions, touched.join(vanished, "race_year", "left_semi"), kind)
+    kept = latest_per_key(earlier.join(vanished, key, "left_semi"), key, "as_of")
     schema = DRIVER_STANDINGS_SCHEMA if kind == "driver" else CONSTRUCTOR_STANDINGS_SCHEMA
-    return latest.select(*_columns(schema))
+    return final.unionByName(kept).select(*_columns(schema))
 
 
 def calculated_batch(results: DataFrame, races: DataFrame, drivers: DataFrame,
@@ -238,11 +235,16 @@ class PresentationState:
     def race_results(self) -> DataFrame:
         return race_results_state(self.race_results_batches()).select(*_columns(RACE_RESULTS_SCHEMA))
 
+    @cached_property
+    def _valid_race_results(self) -> DataFrame:
+        """Written once, for the standings of drivers and teams alike."""
+        return split_by_key(self.race_results_batches(), RACE_RESULTS_KEY)[0].checkpoint()
+
     def driver_standings(self) -> DataFrame:
-        return standings_state(self.race_results_batches(), "driver")
+        return standings_state(self._valid_race_results, "driver")
 
     def constructor_standings(self) -> DataFrame:
-        return standings_state(self.race_results_batches(), "team")
+        return standings_state(self._valid_race_results, "team")
 
     def calculated_batches(self) -> DataFrame:
         return calculated_batch(self.results_batches(), self.p.dimension_drops("races"),

@@ -12,6 +12,7 @@ the drops one by one, in one shuffle.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,11 +80,12 @@ def reduce_drops(feed: str, shaped: DataFrame) -> DataFrame:
     return shaped
 
 
-def fact_state(feed: str, reduced: DataFrame, up_to: str | None = None) -> DataFrame:
-    """A fact table after upserting every drop up to ``up_to`` in date order."""
-    if up_to is not None:
-        reduced = reduced.filter(F.col("file_date") <= F.lit(up_to))
-    return latest_per_key(reduced, list(FEEDS[feed].keys), "file_date")
+def fact_state(feed: str, rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """A fact table after upserting the rows' drops in date order.
+
+    Results must have been reduced per drop; copies within a drop of any other feed may stay.
+    """
+    return latest_per_key(rows, list(FEEDS[feed].keys), F.to_date("file_date"), columns)
 
 
 def dimension_state(shaped: DataFrame, drop: str) -> DataFrame:
@@ -103,11 +105,12 @@ class ProcessedState:
         self.source = source
         self.data_source = data_source
         self.clock = clock
-        drops = source.file_dates()
-        if up_to is not None:
-            drops = [d for d in drops if d <= up_to]
-        self.drops = drops
-        self.up_to = drops[-1] if drops else up_to
+        self.up_to = up_to
+
+    @cached_property
+    def drops(self) -> list[str]:
+        """Dates of the drops, read when a dimension is first needed."""
+        return [d for d in self.source.file_dates() if self.up_to is None or d <= self.up_to]
 
     def shaped(self, feed: str) -> DataFrame:
         rows = self.source.all_drops(feed)
@@ -136,12 +139,17 @@ class ProcessedState:
             shaped = shaped.select(*needed)
         return reduce_drops(feed, shaped)
 
-    def table(self, feed: str, keep_bucket: bool = False, columns=None) -> DataFrame:
-        """The processed table ``feed`` as the drop-by-drop loads leave it."""
+    def table(self, feed: str, columns=None) -> DataFrame:
+        """The processed table ``feed`` as the drop-by-drop loads leave it.
+
+        Laps and pit stops come dealt by race and driver. A driver's laps in one race are few, and most
+        work on them groups by race and driver, so this one shuffle serves it all.
+        """
         if FEEDS[feed].is_fact:
-            out = fact_state(feed, self.reduced(feed, columns))
-            out = out if keep_bucket else out.drop("race_bucket")
-            return out if columns is None else out.select(*columns)
+            rows = self.reduced(feed, columns) if feed == "results" else self.shaped(feed)
+            if feed in ("lap_times", "pit_stops"):
+                rows = rows.repartition("race_id", "driver_id")
+            return fact_state(feed, rows, columns or output_columns(feed))
         if not self.drops:
             return self.shaped(feed).limit(0)
         out = dimension_state(self.shaped(feed), self.drops[-1])

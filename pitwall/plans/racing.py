@@ -1,9 +1,9 @@
 """Race analytics over the processed tables: careers, laps, pit stops, team-mates.
 
-All are aggregations, equi-joins and small windows. Where one race (the
-endurance race) or one team may hold a large share of rows, the work is
-keyed finer than the hot group: per-lap joins instead of per-driver
-windows, aggregate-then-join-back instead of windows over a race.
+All are aggregations, equi-joins and small windows. One race (the endurance
+race) or one team may hold a large share of rows, but a driver's laps in one
+race are few: work on laps is grouped by race and driver, and a race's best
+rows are found by aggregation and a join back instead of a window over it.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+RACE_DRIVER = ["race_id", "driver_id"]
+
 
 def _known_races(results: DataFrame, races: DataFrame) -> DataFrame:
     return results.join(races.select("race_id", "race_year"), "race_id")
@@ -66,11 +68,15 @@ def fastest_laps(lap_times: DataFrame) -> DataFrame:
 
 
 def circuit_lap_records(lap_times: DataFrame, races: DataFrame, circuits: DataFrame) -> DataFrame:
-    """The fastest lap ever timed at each circuit, with driver, race and season."""
-    laps = (lap_times.select("race_id", "driver_id", "lap", "milliseconds")
-            .join(races.select("race_id", "race_year", "circuit_id"), "race_id")
+    """The fastest lap ever timed at each circuit, with driver, race and season.
+
+    Only the fastest laps of each race are joined to races and circuits.
+    """
+    laps = _rows_at_minimum(lap_times.select(*RACE_DRIVER, "lap", "milliseconds"), ["race_id"], "milliseconds")
+    held = (laps.join(races.select("race_id", "race_year", "circuit_id"), "race_id")
             .join(circuits.select("circuit_id", F.col("name").alias("circuit_name")), "circuit_id"))
-    return _rows_at_minimum(laps, ["circuit_id"], "milliseconds").select(
+    record = F.min("milliseconds").over(Window.partitionBy("circuit_id"))
+    return held.withColumn("record", record).filter(F.col("milliseconds") == F.col("record")).select(
         "circuit_id", "circuit_name", "race_id", "race_year", "driver_id", "lap", "milliseconds")
 
 
@@ -84,15 +90,13 @@ def position_changes(results: DataFrame) -> DataFrame:
 def lap_position_changes(lap_times: DataFrame) -> DataFrame:
     """Per race and driver: laps, first and last position, places gained and lost lap by lap.
 
-    Each lap meets the previous lap through an equi-join on (race, driver,
-    lap), so no driver's race has to be ordered inside one task.
+    A lap is compared with the one before it; after a missing lap there is nothing to compare.
     """
-    laps = lap_times.select("race_id", "driver_id", "lap", "position")
-    previous = laps.select("race_id", "driver_id", (F.col("lap") + 1).alias("lap"),
-                           F.col("position").alias("previous_position"))
-    paired = laps.join(previous, ["race_id", "driver_id", "lap"], "left")
+    in_order = Window.partitionBy(*RACE_DRIVER).orderBy("lap")
+    previous = F.when(F.lag("lap").over(in_order) == F.col("lap") - 1, F.lag("position").over(in_order))
+    paired = lap_times.select(*RACE_DRIVER, "lap", "position", previous.alias("previous_position"))
     delta = F.col("previous_position") - F.col("position")
-    return paired.groupBy("race_id", "driver_id").agg(
+    return paired.groupBy(*RACE_DRIVER).agg(
         F.count(F.lit(1)).alias("laps"),
         F.min_by("position", "lap").alias("first_position"),
         F.max_by("position", "lap").alias("last_position"),
@@ -109,34 +113,67 @@ def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
         F.min("lap").alias("first_stop_lap"))
 
 
+def _with_pit_laps(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Laps with ``pit_laps``: the laps on which the driver stopped in that race."""
+    stopped = pit_stops.groupBy(*RACE_DRIVER).agg(F.collect_set("lap").alias("pit_laps"))
+    return (lap_times.select(*RACE_DRIVER, "lap", "milliseconds").join(stopped, RACE_DRIVER, "left")
+            .withColumn("pit_laps", F.coalesce("pit_laps", F.array().cast("array<int>"))))
+
+
 def driver_stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """Stints between pit stops per race and driver, with lap count and mean lap time.
 
-    A pit lap ends its stint. The distinct pit laps of a driver's race are at
-    most the race's laps, so they are gathered into one sorted array per
-    (race, driver) and each lap finds its stint with array functions.
+    A pit lap ends its stint. ``laps`` counts every lap of the lap table, the mean only those with a time.
     """
-    key = ["race_id", "driver_id"]
-    laps = lap_times.select(*key, "lap", "milliseconds")
-    highest = laps.groupBy(*key).agg(F.max("lap").alias("highest_lap"))
-    pits = (pit_stops.filter(F.col("lap").isNotNull()).select(*key, "lap").distinct()
-            .groupBy(*key).agg(F.array_sort(F.collect_list("lap")).alias("pit_laps")))
-    cuts = highest.join(pits, key, "left").withColumn(
-        "pit_laps", F.filter(F.coalesce(F.col("pit_laps"), F.array().cast("array<int>")),
-                             lambda p: p <= F.col("highest_lap")))
-    lap = F.col("lap")
-    before = F.filter(F.col("pit_laps"), lambda p: p < lap)
-    from_here = F.filter(F.col("pit_laps"), lambda p: p >= lap)
-    staged = laps.join(cuts, key).select(
-        *key, "milliseconds",
+    highest = F.max("lap").over(Window.partitionBy(*RACE_DRIVER))
+    laps = _with_pit_laps(lap_times, pit_stops).withColumn("highest_lap", highest)
+    lap, top = F.col("lap"), F.col("highest_lap")
+    before = F.filter("pit_laps", lambda p: p < lap)
+    from_here = F.filter("pit_laps", lambda p: (p >= lap) & (p <= top))
+    staged = laps.select(
+        *RACE_DRIVER, "milliseconds",
         (F.size(before) + 1).cast("int").alias("stint"),
         F.coalesce(F.array_max(before) + 1, F.lit(1)).cast("int").alias("first_lap"),
-        F.coalesce(F.array_min(from_here), F.col("highest_lap")).cast("int").alias("last_lap"))
-    return staged.groupBy(*key, "stint").agg(
+        F.coalesce(F.array_min(from_here), top).cast("int").alias("last_lap"))
+    return staged.groupBy(*RACE_DRIVER, "stint").agg(
         F.min("first_lap").alias("first_lap"), F.max("last_lap").alias("last_lap"),
         F.count(F.lit(1)).alias("laps"), F.avg("milliseconds").alias("avg_ms"))
 
 
+def pit_stop_loss(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Time lost on each pit lap against the driver's clean laps of the stint that it ends.
+
+    Clean laps are timed, not the first of the race, and without a stop. Stops on the same lap show the
+    same figures; one without a lap ends no stint and has none.
+    """
+    lap, ms = F.col("lap"), F.col("milliseconds")
+    ended = F.array_min(F.filter("pit_laps", lambda p: p >= lap))
+    laps = _with_pit_laps(lap_times, pit_stops).withColumn("pit_lap", ended).filter("pit_lap IS NOT NULL")
+    clean = F.when((lap > 1) & (lap < F.col("pit_lap")), ms)
+    stints = laps.groupBy(*RACE_DRIVER, F.col("pit_lap").alias("lap")).agg(
+        F.max(F.when(lap == F.col("pit_lap"), ms)).alias("lap_ms"),
+        F.count(clean).alias("clean_laps"), F.avg(clean).alias("clean_ms"))
+    stops = pit_stops.select(*RACE_DRIVER, "stop", "lap", ms.alias("stop_ms"))
+    return stops.join(stints, [*RACE_DRIVER, "lap"], "left").select(
+        *RACE_DRIVER, "stop", "lap", "stop_ms", "lap_ms", F.coalesce("clean_laps", F.lit(0)).alias("clean_laps"),
+        "clean_ms", (F.col("lap_ms") - F.col("clean_ms")).alias("lost_ms"))
+
+
+def race_gaps(lap_times: DataFrame) -> DataFrame:
+    """After every lap: the driver's elapsed time and the gaps to the leader and to the next car ahead.
+
+    A driver with a missing or untimed lap has no elapsed time from there on and takes no part in the gaps.
+    """
+    so_far = Window.partitionBy(*RACE_DRIVER).orderBy("lap").rowsBetween(Window.unboundedPreceding, 0)
+    ms, elapsed = F.col("milliseconds"), F.col("elapsed_ms")
+    laps = lap_times.filter("lap >= 1").select(
+        *RACE_DRIVER, "lap", F.when(F.count(ms).over(so_far) == F.col("lap"), F.sum(ms).over(so_far)).alias("elapsed_ms"))
+    field = Window.partitionBy("race_id", "lap")
+    ahead = field.orderBy("elapsed_ms").rangeBetween(Window.unboundedPreceding, -1)
+    return laps.select(*RACE_DRIVER, "lap", "elapsed_ms", (elapsed - F.min(elapsed).over(field)).alias("gap_to_leader_ms"),
+                       (elapsed - F.max(elapsed).over(ahead)).alias("gap_ahead_ms"))
+
+
 def teammate_comparison(results: DataFrame, races: DataFrame) -> DataFrame:
     """Per season, team and driver: team-mates faced and beaten across shared races.
 
@@ -201,19 +238,63 @@ def season_points_progression(results: DataFrame, races: DataFrame, race_dates:
         F.coalesce(F.sum("race_points").over(season), F.lit(0.0)).cast("double").alias("cumulative_points"))
 
 
+def championship_leaders(results: DataFrame, races: DataFrame) -> DataFrame:
+    """The drivers who lead the championship after each race of a season, and their margin in points.
+
+    Most points lead, then most wins; drivers level on both share the lead. A driver's totals stand until
+    their next result, so they count after races they missed too.
+    """
+    scores = (results.groupBy(*RACE_DRIVER)
+              .agg(F.coalesce(F.sum("points"), F.lit(0.0)).alias("points"), F.count_if(F.col("position") == 1).alias("wins")))
+    held = (races.filter("race_year IS NOT NULL").select("race_year", "round", "race_id")
+            .join(results.select("race_id").distinct(), "race_id", "left_semi"))
+    season = Window.partitionBy("race_year")
+    calendar = held.select("*", F.row_number().over(season.orderBy(F.asc_nulls_last("round"), "race_id")).alias("races_run"),
+                           F.count(F.lit(1)).over(season).alias("season_races"))
+    career = Window.partitionBy("race_year", "driver_id").orderBy("races_run")
+    totals = scores.join(calendar, "race_id").select(
+        "race_year", "driver_id", F.sum("points").over(career).alias("points"), F.sum("wins").over(career).alias("wins"),
+        "races_run", F.coalesce(F.lead("races_run").over(career) - 1, F.col("season_races").cast("int")).alias("until"))
+    totals = totals.withColumn("races_run", F.explode(F.sequence("races_run", "until"))).drop("until")
+    after = ["race_year", "races_run"]
+    best = totals.groupBy(*after).agg(F.max(F.struct("points", "wins")).alias("best"))
+    ranked = totals.join(best, after).withColumn("leads", F.struct("points", "wins") == F.col("best"))
+    chasing = ranked.filter("NOT leads").groupBy(*after).agg(F.max("points").alias("next_points"))
+    return (ranked.filter("leads").join(chasing, after, "left").join(calendar, after)
+            .select("race_year", "round", "race_id", F.col("races_run").cast("bigint"), "driver_id", "points", "wins",
+                    (F.col("points") - F.col("next_points")).alias("margin")))
+
+
 def lap_time_consistency(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """Mean, spread and best of clean laps: not the first lap, timed, and not a pit lap."""
-    key = ["race_id", "driver_id", "lap"]
-    pit_laps = pit_stops.select(*key).filter(F.col("lap").isNotNull()).distinct()
-    clean = (lap_times.filter((F.col("lap") > 1) & F.col("milliseconds").isNotNull())
-             .join(pit_laps, key, "left_anti"))
-    return clean.groupBy("race_id", "driver_id").agg(
+    timed = lap_times.filter((F.col("lap") > 1) & F.col("milliseconds").isNotNull())
+    clean = _with_pit_laps(timed, pit_stops).filter(~F.array_contains("pit_laps", F.col("lap")))
+    return clean.groupBy(*RACE_DRIVER).agg(
         F.count(F.lit(1)).alias("clean_laps"),
         F.avg("milliseconds").alias("mean_ms"),
         F.stddev_samp("milliseconds").alias("stddev_ms"),
         F.min("milliseconds").alias("best_ms"))
 
 
+def qualifying_gaps(qualifying: DataFrame) -> DataFrame:
+    """Each driver's best qualifying lap, and its gap to the race's fastest and to the fastest team-mate."""
+    def lap_ms(text: str):
+        parts = [F.regexp_extract(text, r"^(\d{1,2}):([0-5]\d)\.(\d{3})$", i) for i in (1, 2, 3)]
+        minutes, seconds, thousandths = [F.when(part != "", part).cast("int") for part in parts]
+        return minutes * 60_000 + seconds * 1000 + thousandths
+
+    best = F.col("best_ms")
+    rows = qualifying.select("qualify_id", *RACE_DRIVER, "constructor_id",
+                             F.least(*[lap_ms(q) for q in ("q1", "q2", "q3")]).alias("best_ms"))
+    race, team = Window.partitionBy("race_id"), Window.partitionBy("race_id", "constructor_id")
+    fastest = F.min(F.when(best.isNotNull(), F.struct("best_ms", "driver_id"))).over(team)
+    rows = rows.select("*", F.min(best).over(race).alias("race_best"), fastest.alias("fastest"))
+    is_other = F.col("driver_id") != F.col("fastest.driver_id")
+    mate = F.when(is_other, F.col("fastest.best_ms")).otherwise(F.min(F.when(is_other, best)).over(team))
+    return rows.select("qualify_id", *RACE_DRIVER, "constructor_id", "best_ms", (best - F.col("race_best")).alias("gap_ms"),
+                       F.when(F.col("constructor_id").isNotNull(), best - mate).alias("teammate_gap_ms"))
+
+
 def qualifying_vs_race(qualifying: DataFrame, results: DataFrame) -> DataFrame:
     """Per qualifying position: matched entries, wins, classified finishes, mean finishing order."""
     q = qualifying.select("race_id", "driver_id", F.col("position").alias("qualify_position"))
@@ -269,18 +350,14 @@ def lap_time_outliers(lap_times: DataFrame, min_laps: int = 5, threshold: float
     A driver's timed laps in one race are bounded by the race's length, so
     the exact medians per (race, driver) fit in a task.
     """
-    key = ["race_id", "driver_id"]
-    laps = lap_times.filter(F.col("milliseconds").isNotNull()).select(*key, "lap", "milliseconds")
-    centre = (laps.groupBy(*key).agg(F.count(F.lit(1)).alias("n"),
-                                      F.median("milliseconds").alias("median_ms"))
-              .filter(F.col("n") >= min_laps).drop("n"))
-    with_dev = laps.join(centre, key).withColumn(
-        "abs_dev", F.abs(F.col("milliseconds") - F.col("median_ms")))
-    spread = with_dev.groupBy(*key).agg(F.median("abs_dev").alias("mad"))
-    flagged = with_dev.join(spread, key).filter(
-        (F.col("mad") > 0) & (F.col("abs_dev") > F.lit(threshold) * F.col("mad")))
-    return flagged.select(*key, "lap", "milliseconds", F.col("median_ms").cast("double"),
-                          ((F.col("milliseconds") - F.col("median_ms")) / F.col("mad")).alias("deviation"))
+    own = Window.partitionBy(*RACE_DRIVER)
+    ms, median = F.col("milliseconds"), F.col("median_ms")
+    laps = (lap_times.filter(ms.isNotNull())
+            .select(*RACE_DRIVER, "lap", ms, F.count(ms).over(own).alias("n"), F.median(ms).over(own).alias("median_ms"))
+            .filter(F.col("n") >= min_laps)
+            .withColumn("mad", F.median(F.abs(ms - median)).over(own)))
+    return (laps.filter((F.col("mad") > 0) & (F.abs(ms - median) > F.lit(threshold) * F.col("mad")))
+            .select(*RACE_DRIVER, "lap", ms, median, ((ms - median) / F.col("mad")).alias("deviation")))
 
 
 def results_per_race(results: DataFrame) -> DataFrame:
@@ -290,10 +367,8 @@ def results_per_race(results: DataFrame) -> DataFrame:
 
 def driver_season_points(race_results: DataFrame, race_year: int, driver_name: str) -> DataFrame:
     """One driver's points and entries in one season (exact name match); one row always."""
-    hit = (F.col("race_year") == F.lit(race_year)) & (F.col("driver_name") == F.lit(driver_name))
-    return race_results.agg(
-        F.sum(F.when(hit, F.col("points"))).cast("double").alias("total_points"),
-        F.count_if(hit).cast("bigint").alias("entries")).select(
+    own = race_results.filter((F.col("race_year") == F.lit(race_year)) & (F.col("driver_name") == F.lit(driver_name)))
+    return own.agg(F.sum("points").cast("double").alias("total_points"), F.count(F.lit(1)).alias("entries")).select(
         F.lit(race_year).cast("int").alias("race_year"), F.lit(driver_name).alias("driver_name"),
         "total_points", "entries")
 

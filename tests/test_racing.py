@@ -1,4 +1,5 @@
-from pitwall.plans.racing import driver_stints, lap_position_changes, teammate_comparison
+from pitwall.plans.racing import (
+    championship_leaders, driver_stints, lap_position_changes, pit_stop_loss, race_gaps, teammate_comparison)
 
 LAPS = "race_id BIGINT, driver_id BIGINT, lap INT, position INT, milliseconds INT"
 
@@ -31,3 +32,31 @@ def test_teammates_counted_without_pairs(spark):
     got = sorted((r.driver_id, r.starts, r.teammate_starts, r.teammates_beaten)
                  for r in teammate_comparison(results, races).collect())
     assert got == [(10, 1, 2, 1), (11, 1, 2, 0), (12, 1, 2, 0), (13, 1, 0, 0)]
+
+
+def test_pit_stop_loss_of_a_hand_worked_race(spark):
+    # Made-up race: stops on laps 3 (two) and 6, one without a lap; lap 5 is untimed.
+    times = {1: 130, 2: 100, 3: 125, 4: 102, 5: None, 6: 120, 7: 99}
+    laps = spark.createDataFrame([(1, 1, lap, None, ms) for lap, ms in times.items()], LAPS)
+    stops = spark.createDataFrame([(1, 1, 1, 3, 20), (1, 1, 2, 3, 5), (1, 1, 3, 6, 21), (1, 1, 4, None, 22)],
+                                  "race_id BIGINT, driver_id BIGINT, stop INT, lap INT, milliseconds INT")
+    got = sorted(tuple(r)[2:] for r in pit_stop_loss(laps, stops).collect())
+    assert got == [(1, 3, 20, 125, 1, 100.0, 25.0), (2, 3, 5, 125, 1, 100.0, 25.0),
+                   (3, 6, 21, 120, 1, 102.0, 18.0), (4, None, 22, None, 0, None, None)]
+
+
+def test_gaps_need_every_lap_timed(spark):
+    # Made-up laps: drivers 2 and 3 are level after lap 1; driver 3 has no time on lap 2.
+    rows = [(1, 1, 1, None, 90), (1, 2, 1, None, 95), (1, 3, 1, None, 95), (1, 1, 2, None, 99), (1, 2, 2, None, 90), (1, 3, 2, None, None)]
+    got = sorted(tuple(r)[1:] for r in race_gaps(spark.createDataFrame(rows, LAPS)).collect())
+    assert got == [(1, 1, 90, 0, None), (1, 2, 189, 4, 4), (2, 1, 95, 5, 5), (2, 2, 185, 0, None),
+                   (3, 1, 95, 5, 5), (3, 2, None, None, None)]
+
+
+def test_leader_who_misses_a_race_keeps_the_lead(spark):
+    # Made-up season: driver 1 wins the first race and misses the second.
+    results = spark.createDataFrame([(10, 1, 1, 25.0), (10, 2, 2, 18.0), (11, 2, 9, 2.0), (12, 2, 1, 25.0)],
+                                    "race_id BIGINT, driver_id BIGINT, position INT, points FLOAT")
+    races = spark.createDataFrame([(10, 2020, 1), (11, 2020, 2), (12, 2020, 3)], "race_id BIGINT, race_year INT, round INT")
+    got = sorted((r.race_id, r.driver_id, r.points, r.margin) for r in championship_leaders(results, races).collect())
+    assert got == [(10, 1, 25.0, 7.0), (11, 1, 25.0, 5.0), (12, 2, 45.0, 20.0)]

@@ -30,6 +30,10 @@ CASES = {
     "pit_stop_trend": (racing.pit_stop_trend, racing.PIT_STOP_TREND_SQL),
     "lap_time_outliers": (racing.lap_time_outliers, racing.LAP_TIME_OUTLIERS_SQL),
     "results_per_race": (racing.results_per_race, racing.RESULTS_PER_RACE_SQL),
+    "pit_stop_loss": (racing.pit_stop_loss, racing.PIT_STOP_LOSS_SQL),
+    "race_gaps": (racing.race_gaps, racing.RACE_GAPS_SQL),
+    "championship_leaders": (racing.championship_leaders, racing.CHAMPIONSHIP_LEADERS_SQL),
+    "qualifying_gaps": (racing.qualifying_gaps, racing.QUALIFYING_GAPS_SQL),
     "driver_season_points": (racing.driver_season_points, racing.DRIVER_SEASON_POINTS_SQL),
     "season_champions": (racing.season_champions, racing.SEASON_CHAMPIONS_SQL),
     "driver_standings_state": (loads.driver_standings_state, loads.DRIVER_STANDINGS_STATE_SQL),
