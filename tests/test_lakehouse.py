@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from pitwall.jobs import loads
 from pitwall.jobs.common import landed, presentation, processed
 from pitwall.operators import partitions
 from pitwall.plans.lakehouse import PROCESSED_TABLES, Lakehouse
@@ -154,3 +155,12 @@ def test_delete_removes_emptied_partitions(spark):
     delete_from(spark, path, schema, "p", F.col("v") > 10)
     assert sorted(os.listdir(path)) == ["._SUCCESS.crc", "_SUCCESS", "p=1", "p=2"] or "p=0" not in os.listdir(path)
     assert sorted(r.id for r in spark.read.parquet(path).collect()) == [3, 4]
+
+
+def test_load_up_to_a_drop_with_a_source_label(spark, data_root):
+    d = tables(data_root, "sf0.001")
+    second = landed(spark, d).file_dates()[1]
+    loaded = loads.ingest_pit_stops(spark, d, up_to=second, data_source="timing")
+    expected = processed(spark, d, up_to=second).table("pit_stops")
+    assert {r.data_source for r in loaded.collect()} == {"timing"}
+    assert _same(loaded, expected, ("ingestion_date", "data_source"))

@@ -4,6 +4,8 @@ import contextlib
 import io
 
 from pitwall.jobs import analysis, loads, racing
+from pitwall.jobs.common import landed, processed
+from pitwall.plans.racing import results_per_race
 from tests.conftest import tables
 
 
@@ -15,11 +17,20 @@ def _plan(df):
 
 
 def test_drop_filter_and_pruning_reach_the_results_scan(spark, data_root):
-    plan = _plan(racing.results_per_race(spark, tables(data_root, "sf0.001")))
+    d = tables(data_root, "sf0.001")
+    state = processed(spark, d, up_to=landed(spark, d).file_dates()[-1])
+    plan = _plan(results_per_race(state.table("results", columns=["race_id"])))
     assert "PushedFilters: [IsNotNull(file_date), LessThanOrEqual(file_date," in plan
     assert "ReadSchema: struct<resultId:bigint,raceId:bigint,driverId:bigint,file_date:string>" in plan
 
 
+def test_laps_and_stops_are_shuffled_once_and_aggregated_by_hash(spark, data_root):
+    d = tables(data_root, "sf0.001")
+    for job in (racing.driver_stints, racing.lap_time_consistency):
+        plan = _plan(job(spark, d)).split("(1) Scan")[0]
+        assert plan.count("- Exchange") == 2 and "SortAggregate" not in plan, plan
+
+
 def test_no_python_udf_or_cartesian_product(spark, data_root):
     d = tables(data_root, "sf0.001")
     for df in (loads.driver_standings_state(spark, d), analysis.dominant_driver_trend(spark, d),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.ranking import global_rank
 from pitwall.plans import analysis
-from pitwall.plans.presentation import calculated_batch, calculated_state, season_standings
+from pitwall.plans.presentation import calculated_batch, calculated_state, season_standings, standings_state
 
 # driver, team, (position, points) in race 1 and race 2
 SEASON = [("C", "Y", (3, 4.5), (1, 10.0)), ("A", "X", (1, 10.0), (None, 0.0)),
@@ -63,3 +63,13 @@ def test_global_rank_matches_a_single_window(spark):
     mine = {r.id: r.rank for r in global_rank(df, "v", buckets=8).collect()}
     plain = {r.id: r.rank for r in df.withColumn("rank", F.rank().over(Window.orderBy(F.desc("v")))).collect()}
     assert mine == plain
+
+
+def test_a_name_that_left_a_season_keeps_its_last_standing(spark):
+    # Made-up race results: the second drop moves race 2, the only one of driver B in 2020, to 2021.
+    rows = [(1, 2020, "A", 10.0, 1, "2021-01-01"), (2, 2020, "B", 25.0, 1, "2021-01-01"),
+            (1, 2020, "A", 12.0, 1, "2021-02-01"), (2, 2021, "B", 25.0, 1, "2021-02-01")]
+    valid = spark.createDataFrame(rows, "result_race_id BIGINT, race_year INT, driver_name STRING, points DOUBLE, position INT, "
+                                        "file_date STRING").selectExpr("*", "'x' AS driver_nationality")
+    got = sorted((r.race_year, r.driver_name, r.total_points, r["rank"]) for r in standings_state(valid, "driver").collect())
+    assert got == [(2020, "A", 12.0, 1), (2020, "B", 25.0, 1), (2021, "B", 25.0, 1)]
