@@ -26,8 +26,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without repeated runs of lines; one that loses all its lines goes."""
-    kept = without_repeated_lines(docs).filter("n_removed = 0 or text != ''")
+    """Documents without the lines that stand at an earlier place; one that loses all its lines goes."""
+    kept = without_repeated_lines(docs, run=1).filter("n_removed = 0 or text != ''")
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 

@@ -28,8 +28,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the runs of lines that repeat an earlier place."""
-    return without_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "n_removed", "text")
+    """Every document without the lines that stand at an earlier place."""
+    return without_repeated_lines(_table(spark, folder, "documents"), run=1).select("doc_id", "n_removed", "text")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

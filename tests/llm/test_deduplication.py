@@ -3,10 +3,13 @@
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pitwall.llm.components import connected_components
 from pitwall.llm.jaccard_join import BLOCK_ROWS, similar_documents
 from pitwall.llm.line_dedup import without_repeated_lines
+from pitwall.llm.queries import repeated_lines
 from pitwall.llm.substring_dedup import without_repeats
 from pitwall.llm import jaccard_join
 
@@ -77,6 +80,16 @@ def test_repeated_runs_of_lines_are_removed(docs, texts):
     assert expected != {3 * i: t for i, t in enumerate(texts)}
 
 
+def test_a_line_that_repeats_alone_is_removed(spark, tmp_path):
+    rows = [(1, "first\na shared line\n}"), (2, "second\na shared line\nother\n}"), (3, "a shared line"), (4, "own\n\nown")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.char_length("text").cast("long"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = {1: (0, rows[0][1]), 2: (2, "second\nother"), 3: (1, ""), 4: (1, "own\n")}
+    assert {r.doc_id: (r.n_removed, r.text) for r in repeated_lines(spark, str(tmp_path)).collect()} == expected
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path)).collect()
+    assert {r.doc_id: r.text for r in kept} == {i: text for i, (_, text) in expected.items() if text}
+
+
 def test_components_of_a_long_chain_and_odd_links(spark):
     links = [(i, i + 1) for i in range(50)] + [(70, 60), (60, 70), (5, 5), (None, 3), (80, None)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
