@@ -1,15 +1,17 @@
 """Main text of web pages, by container paths on which a host's pages agree.
 
 Each page is parsed once to score its containers by the text they hold outside menus, adverts and other
-page furniture, and votes for the generalised path (tags and classes, without numbers) of the best one.
-Spark counts votes per host. Each page is then extracted from the containers on its host's winning path,
-or from its own best container when it has none there.
+page furniture. The best one is widened to the article around it, so that headings, leads and sections
+beside it are kept, and the page votes for the generalised path (tags and classes, without numbers) of
+that. Spark counts votes per host. Each page is then extracted from the containers on its host's winning
+path, widened in the same way, or from its own article when it has none there.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -27,9 +29,13 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data",
            "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 #: Start tags that end an open element of the same kind, up to the nearest container.
 _SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
+#: Elements that hold an article whole.
+_ARTICLES = {"article", "main"}
 #: Words in a class, id or role that mark furniture.
 _MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|menu|nav\w*|newsletter|notice|"
                     r"popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+#: Furniture that frames a whole page and never stands inside an article.
+_FRAME = re.compile(r"(?:^|\s)(?:menu|nav|navbar|navigation|sidebar)(?=$|\s)", re.I)
 
 
 @dataclass
@@ -40,6 +46,16 @@ class _Node:
     furniture: bool
     container: _Node | None = None
     score: float = 0.0
+    own: int = 0  # text blocks directly inside, and at any depth
+    held: int = 0
+    frames: bool = False
+
+
+def _outwards(node: _Node | None) -> Iterator[_Node]:
+    """A container and those around it, from the inside out."""
+    while node is not None:
+        yield node
+        node = node.parent.container if node.parent else None
 
 
 def _blocks(page: str) -> tuple[list[tuple[_Node, str]], list[_Node]]:
@@ -50,6 +66,9 @@ def _blocks(page: str) -> tuple[list[tuple[_Node, str]], list[_Node]]:
     def flush():
         if parts and (text := " ".join(html.unescape("".join(parts)).split())):
             blocks.append((node.container, text))
+            node.container.own += 1
+            for outer in _outwards(node.container):
+                outer.held += 1
         parts.clear()
 
     while at < len(page):
@@ -86,6 +105,9 @@ def _blocks(page: str) -> tuple[list[tuple[_Node, str]], list[_Node]]:
             names = " ".join(x for groups in _NAMES.findall(found[3]) for x in groups if x) if found[3] else ""
             furniture = node.furniture or tag in _FURNITURE or (tag not in ("html", "body") and bool(_MARKS.search(names)))
             step = ".".join([tag, *sorted({re.sub(r"\d+", "", x.lower()) for x in names.split()})])
+            if furniture and not node.furniture and (tag == "nav" or _FRAME.search(names)):
+                for outer in _outwards(node.container):
+                    outer.frames = True
             node = _Node(tag, node, f"{node.path}>{step}" if tag in _CONTAINERS else node.path, furniture, node.container)
             if tag in _CONTAINERS:
                 node.container = node
@@ -103,29 +125,44 @@ def _best(blocks: list[tuple[_Node, str]], containers: list[_Node]) -> _Node | N
     """The container with most text of its own; each container around it counts half as much as the one inside."""
     for node, text in blocks:
         share = float(len(text))
-        while node is not None:
-            node.score += share
-            share, node = share / 2, node.parent.container if node.parent else None
-    return max(containers, key=lambda x: x.score) if blocks else None
+        for outer in _outwards(node):
+            outer.score += share
+            share /= 2
+    return _article(max(containers, key=lambda x: x.score)) if blocks else None
+
+
+def _article(node: _Node) -> _Node:
+    """The container that holds the whole article of which `node` is a part.
+
+    That is the outermost article or main element around it. Without one, it is the outermost container up to
+    which only text beside containers is added, or other containers too if no menu or sidebar comes with them:
+    then it frames the page, as the body does, and its containers are matters of their own.
+    """
+    around = list(_outwards(node))
+    if marked := [x for x in around if x.tag in _ARTICLES]:
+        return marked[-1]
+    found = node
+    for outer in around[1:]:
+        if outer.held - found.held > outer.own and (outer.frames or outer.tag in ("", "body")):
+            break
+        if outer.held > found.held:
+            found = outer
+    return found
 
 
 def best_path(page: str) -> str | None:
-    """The generalised path of a page's best container; none for a page without text."""
+    """The generalised path of a page's article; none for a page without text."""
     found = _best(*_blocks(page))
     return found.path if found else None
 
 
 def main_text(page: str, path: str | None) -> str:
-    """Blocks inside the containers on `path`, or inside the best container when there are none, one per line."""
+    """Blocks of the articles around the containers on `path`, or of the page's best when there are none, one per line."""
     blocks, containers = _blocks(page)
-    chosen = {id(x) for x in containers if x.path == path}
-
-    def inside(node: _Node | None) -> bool:
-        while node is not None:
-            if id(node) in chosen:
-                return True
-            node = node.parent.container if node.parent else None
-        return False
+    chosen = {id(_article(x)) for x in containers if x.path == path and x.held}
+
+    def inside(node: _Node) -> bool:
+        return any(id(x) in chosen for x in _outwards(node))
 
     text = [t for node, t in blocks if inside(node)] if chosen else []
     if not text and (best := _best(blocks, containers)):

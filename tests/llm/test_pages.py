@@ -18,6 +18,24 @@ def test_main_text_leaves_furniture_out():
     assert [main_text(x, None) for x in ("", "<p>", "<nav>x</nav>", "plain text")] == ["", "", "", "plain text"]
 
 
+def test_main_text_keeps_what_stands_beside_the_largest_part():
+    long, menu = "a long story " * 20, "<div class='menu'>Home</div>"
+    inner = f"<h1>Title</h1><p>Lead</p><div class='entry-content'><p>{long}</p></div>"
+    whole = f"Title\nLead\n{long.strip()}"
+    for page in (f"<article>{inner}</article>", f"<main><div>{inner}</div></main>", f"<div class='post'>{inner}<div class='share'>Share</div></div>",
+                 f"<div id='page'>{menu}<div class='post'>{inner}</div><div class='box'>short</div></div>", inner):
+        assert main_text(f"<body>{menu}{page}<footer>us</footer></body>", None) == whole
+    sections = f"<article><section class='a'><p>{long}</p></section><section class='b'><p>second</p></section></article>"
+    assert main_text(sections, None) == f"{long.strip()}\nsecond"
+
+
+def test_a_lead_is_kept_on_the_one_page_of_a_host_that_has_it(spark):
+    page = "<body><article>{}<div class='entry'><p>" + "a long story " * 9 + "</p></div></article></body>"
+    rows = [(i, f"https://host.example/{i}", page.format("<p>Lead</p>" if i == 3 else "")) for i in range(5)]
+    found = page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id for r in found if r.text.startswith("Lead\n")} == {3}
+
+
 def test_pages_of_a_host_agree_on_a_path(spark):
     own = "<body><div class='story7'><p>{}</p></div><div class='box'><p>{}</p></div></body>"
     rows = [(i, f"https://Host.example/{i}", own.format("long story " * 9, "short")) for i in range(5)] + [(5, "https://host.example:80/x", own.format("brief", "a long box " * 9)),
