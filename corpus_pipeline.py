@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 from pitwall.llm import bpe
 from pitwall.llm.decontamination import without_leaks
 from pitwall.llm.jaccard_join import similar_documents
-from pitwall.llm.language_id import UNKNOWN, learn, with_language
+from pitwall.llm.language_id import learn, with_language
 from pitwall.llm.line_dedup import without_repeated_lines
 from pitwall.session import fresh_path
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a language; those without a lang take the predicted one."""
-    known = with_language(docs, learn(docs)).filter(F.col("lang_pred") != UNKNOWN)
+    """Documents with a letter in their text; those without a lang take the predicted one.
+
+    When no document has a lang to learn from, all are kept and their lang is `und`.
+    """
+    known = with_language(docs, learn(docs)).filter(F.col("text").rlike(r"\p{L}"))
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pitwall.llm import bpe
 from pitwall.llm.decontamination import leaked_items, tiles, without_leaks
 from pitwall.llm.language_id import learn, train, with_language
@@ -87,6 +88,14 @@ def test_languages_are_told_apart_on_unseen_texts(spark, docs):
     assert {r.lang_pred for r in with_language(docs, train([], [])).collect()} == {"und"}
 
 
+def test_documents_without_any_lang_stay_in_the_pipeline(spark):
+    rows = [(1, "A clean text.", None), (2, "Ein Text.", None), (3, None, None), (4, "12 !?", None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [(1, "A clean text.", "und"), (2, "Ein Text.", "und")]
+
+
 def test_licence_notices_are_found_by_paragraph(docs):
     notices = docs.filter("doc_id < 30").withColumn("text", F.concat(F.col("text"), F.lit("\nLicensed under the Apache License, Version 2.0.\nnothing here")))
     model = train_licences(docs)
