@@ -5,8 +5,9 @@ in one order, they share an item among the first few of both. The order takes ra
 that a passage common to many documents brings together only documents that hold little else.
 Documents that meet, directly or through others, form a neighbourhood; neighbourhoods are cut into
 tiles of bounded size by size band, and each tile compares its documents by hashed bitmaps, whose
-differing bits bound the overlap from above, before it intersects sorted arrays. Tiles return only
-links that join groups not yet joined.
+differing bits bound the overlap from above, before it counts common items. Every similar pair is
+found and counted in one tile. Tiles return each document's count, but only those links that join groups
+not yet joined.
 
 Nothing is sampled or capped. Equal sets are compared once, through the document with the lowest id.
 """
@@ -109,11 +110,18 @@ def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.uint64)
 
 
-def tile_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that join the documents of a tile as all their similar pairs would."""
+def tile_links(ids: np.ndarray, sets: list[np.ndarray], copies: np.ndarray, sides: np.ndarray, percent: int) -> tuple[list[tuple[int, int]], dict[int, int]]:
+    """Links that join the documents of a tile as all their similar pairs would, and how many documents each is similar to.
+
+    Each set stands for as many documents as it has `copies`. `sides` tells the two blocks of a tile apart (1 and 2):
+    pairs within one of them belong to that block's own tile, where all sides are 0.
+    """
     order = np.argsort([len(s) for s in sets], kind="stable")
-    ids, sets = ids[order], [sets[i] for i in order]
+    ids, copies, sides, sets = ids[order], copies[order], sides[order], [sets[i] for i in order]
     sizes, bits = np.array([len(s) for s in sets]), bitmaps(sets)
+    known = np.unique(np.concatenate(sets))
+    sets = [np.searchsorted(known, s).astype(np.uint32) for s in sets]
+    held, counts = np.zeros(len(known), bool), np.zeros(len(sets), np.int64)
     group, links = np.arange(len(sets)), []
     for i, items in enumerate(sets):
         end = np.searchsorted(sizes, 100 * sizes[i] // percent, "right")
@@ -122,21 +130,28 @@ def tile_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tu
         differ = np.bitwise_count(bits[i + 1 : end] ^ bits[i]).sum(1, dtype=np.int64)
         total = sizes[i + 1 : end] + sizes[i]
         overlap = (total - differ) // 2
-        near = np.flatnonzero((100 * overlap >= percent * (total - overlap)) & (group[i + 1 : end] != group[i])) + i + 1
-        for j in near:
-            if group[j] == group[i]:
-                continue
-            both = len(np.intersect1d(items, sets[j], assume_unique=True))
-            if 100 * both >= percent * (sizes[i] + sizes[j] - both):
+        apart = (sides[i + 1 : end] != sides[i]) | (sides[i] == 0)
+        near = np.flatnonzero((100 * overlap >= percent * (total - overlap)) & apart) + i + 1
+        held[items] = True
+        both = np.array([np.count_nonzero(held[sets[j]]) for j in near], np.int64)
+        held[items] = False
+        similar = near[100 * both >= percent * (sizes[i] + sizes[near] - both)]
+        counts[i] += copies[similar].sum()
+        counts[similar] += copies[i]
+        for j in similar[group[similar] != group[i]]:
+            if group[j] != group[i]:
                 links.append((int(ids[i]), int(ids[j])))
                 group[group == group[j]] = group[i]
-    return links
+    return links, {int(ids[i]): int(counts[i]) for i in np.flatnonzero(counts)}
 
 
 def _link_tile(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Rows of a, b and no n for links, and of a and n for counts."""
     rows = rows.drop_duplicates("doc_id")
-    links = tile_links(rows["doc_id"].to_numpy(), [np.frombuffer(x, np.uint64) for x in rows["items"]], percent)
-    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+    links, counts = tile_links(rows["doc_id"].to_numpy(), [np.frombuffer(x, np.uint64) for x in rows["items"]],
+                               rows["copies"].to_numpy(), rows["side"].to_numpy(), percent)
+    found = [(a, b, None) for a, b in links] + [(a, None, n) for a, n in counts.items()]
+    return pd.DataFrame(found, columns=["a", "b", "n"]).astype("Int64")
 
 
 def _tiled(members: DataFrame) -> DataFrame:
@@ -158,8 +173,10 @@ def _tiled(members: DataFrame) -> DataFrame:
                                      lambda band: F.transform(numbers(band), lambda block: name(band, block))))
     tiles = F.transform(partners, lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
     whole = F.array(F.struct(name(F.lit(-1).cast("long"), F.lit(0)).alias("low"), name(F.lit(-1).cast("long"), F.lit(0)).alias("high")))
-    return sized.join(blocks, "hood").select(
-        "hood", "doc_id", F.explode(F.when(F.col("total") <= BLOCK_ROWS, whole).otherwise(tiles)).alias("tile"))
+    dealt = sized.join(blocks, "hood").select(
+        "hood", "doc_id", "copies", own.alias("own"), F.explode(F.when(F.col("total") <= BLOCK_ROWS, whole).otherwise(tiles)).alias("tile"))
+    side = F.when(F.col("tile.low") == F.col("tile.high"), 0).when(F.col("own") == F.col("tile.low"), 1).otherwise(2)
+    return dealt.select("hood", "doc_id", "copies", "tile", side.alias("side"))
 
 
 def _meetings(items: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -181,13 +198,14 @@ def _meetings(items: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles and component_id of every row of `docs` (doc_id, text).
+    """doc_id, n_shingles, component_id and n_links of every row of `docs` (doc_id, text).
 
     A document's set holds its distinct runs of k words (A-Z folded to lower case), or all its words as
     one run when it has fewer than k. Documents link when their sets' Jaccard index is at least
-    `percent` / 100; component_id is the lowest doc_id that links lead to. Null and wordless texts have
-    an empty set and link with nothing. Rows that share a doc_id are one document for links. A row
-    without doc_id gets no component. Other columns are ignored.
+    `percent` / 100; component_id is the lowest doc_id that links lead to, and n_links the number of other
+    documents that a document links with itself. Null and wordless texts have an empty set and link with
+    nothing. Rows that share a doc_id are one document for links. A row without doc_id gets no component
+    and no n_links. Other columns are ignored.
     """
     if percent * BAND_RATIO < 100 or percent > 100:
         raise ValueError("percent must lie between 100 / BAND_RATIO and 100, so that sizes match in adjacent bands only")
@@ -196,17 +214,22 @@ def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFra
                                "doc_id long, n_shingles long, n_early long, set_hash long").checkpoint()
     known = docs.filter("doc_id is not null")
     equal = (profiles.filter("set_hash is not null and doc_id is not null").groupBy("set_hash", "n_shingles", "n_early")
-             .agg(F.min("doc_id").alias("first_id")))
-    firsts = profiles.join(equal, ["set_hash", "n_shingles", "n_early"]).select("doc_id", "first_id", "n_shingles")
+             .agg(F.min("doc_id").alias("first_id"), F.count_distinct("doc_id").alias("copies")))
+    firsts = profiles.join(equal, ["set_hash", "n_shingles", "n_early"]).select("doc_id", "first_id")
 
     items = known.mapInArrow(partial(_items, k=k, percent=percent), "item long, set_hash long")
     hoods = connected_components(_meetings(items, equal, percent)).select(F.col("node").alias("doc_id"), F.col("component").alias("hood")).checkpoint()
 
-    members = hoods.join(firsts.filter("doc_id = first_id").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), "doc_id")
+    shown = equal.groupBy(F.col("first_id").alias("doc_id")).agg(F.max("n_shingles").alias("n_shingles"), F.max_by("copies", "n_shingles").alias("copies"))
+    members = hoods.join(shown, "doc_id")
     sets = known.join(hoods.select("doc_id"), "doc_id", "left_semi").mapInArrow(partial(_sets, k=k), "doc_id long, items binary")
-    links = (_tiled(members).join(sets, "doc_id").groupBy("hood", "tile")
-             .applyInPandas(lambda rows: _link_tile(rows, percent), "a long, b long"))
-    same = firsts.filter("doc_id != first_id").select("doc_id", "first_id")
-    components = connected_components(links.union(same))
-    return (profiles.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+    found = (_tiled(members).join(sets, "doc_id").groupBy("hood", "tile")
+             .applyInPandas(lambda rows: _link_tile(rows, percent), "a long, b long, n long").checkpoint())
+    same = firsts.filter("doc_id != first_id")
+    components = connected_components(found.filter("b is not null").select("a", "b").union(same))
+    near = found.filter("n is not null").groupBy(F.col("a").alias("first_id")).agg(F.sum("n").alias("near"))
+    linked = (equal.join(near, "first_id", "left").withColumn("n_links", F.col("copies") - 1 + F.coalesce("near", F.lit(0)))
+              .filter("n_links > 0").select("set_hash", "n_shingles", "n_early", "n_links"))
+    return (profiles.join(linked, ["set_hash", "n_shingles", "n_early"], "left").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
+                    F.when(F.col("doc_id").isNotNull(), F.coalesce("n_links", F.lit(0))).alias("n_links")))

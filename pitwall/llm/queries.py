@@ -44,7 +44,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group of near duplicates: 3-word shingles with a Jaccard index of 0.9 or more."""
+    """Each document's group of near duplicates and number of links: 3-word shingles with a Jaccard index of 0.9 or more."""
     return similar_documents(_table(spark, folder, "documents"), k=3, percent=90)
 
 

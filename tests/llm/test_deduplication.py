@@ -25,14 +25,25 @@ def test_similar_documents_match_all_pairs(docs, texts, k, percent):
         return {tuple(w[i : i + k]) for i in range(max(1, len(w) - k + 1))} if w else set()
 
     sets = {3 * i: shingles(t) for i, t in enumerate(texts)}
-    component = {i: i for i in sets}
+    component, links = {i: i for i in sets}, dict.fromkeys(sets, 0)
     for a, b in combinations(sets, 2):
         if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+            links[a], links[b] = links[a] + 1, links[b] + 1
             low, high = sorted((component[a], component[b]))
             component = {i: low if c == high else c for i, c in component.items()}
     found = similar_documents(docs, k, percent).collect()
     assert len(found) == len(texts) + 2
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found if r.doc_id is not None} == {(i, len(s), component[i]) for i, s in sets.items()}
+    assert {(r.doc_id, r.n_links) for r in found} == {*links.items(), (None, None)}
+
+
+def test_every_link_of_a_group_is_counted(spark, monkeypatch):
+    base = [f"w{i}" for i in range(300)]
+    texts = [" ".join([*base[:at], f"own{at}", *base[at + 1 :]]) for at in range(10, 290, 20)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0], texts[0]])), "doc_id long, text string")
+    for rows in (BLOCK_ROWS, 4):
+        monkeypatch.setattr(jaccard_join, "BLOCK_ROWS", rows)
+        assert {(r.component_id, r.n_links) for r in similar_documents(docs, 3, 90).collect()} == {(0, len(texts) + 1)}
 
 
 def test_large_neighbourhoods_are_cut_into_tiles(spark, monkeypatch):
