@@ -2,8 +2,10 @@
 
 A run of K characters is an anchor when the least hash among its inner runs of S characters stands at
 its first or last place. Whether a run is chosen depends on its own characters alone, so texts that
-share a passage share all anchors inside it, whatever surrounds it. A document's fingerprint is a
-fixed-size sample of its anchors: the lowest hashes.
+share a passage share all anchors inside it, whatever surrounds it. A document's fingerprint holds its
+anchors with their places: all of them for a short text, and for a longer one all whose hashes lie below a
+fixed bound, so that it grows with the text and a passage leaves its traces in a text of any length. Texts
+are compared by the anchors that they share in the same order.
 """
 
 from __future__ import annotations
@@ -21,8 +23,9 @@ from pitwall.llm.words import mix
 
 #: Characters in an anchor, and in the inner runs that choose it.
 K, S = 12, 4
-#: Anchors in a fingerprint.
-SKETCH = 64
+#: A fingerprint holds all anchors with hashes of up to BOUND (an eighth of them), and the LEAST lowest in any case.
+BOUND = (1 << 29) - 1
+LEAST = 256
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 
 
@@ -50,19 +53,49 @@ def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketch(text: str) -> np.ndarray:
-    return np.unique((anchors(text)[1] >> np.uint64(32)).astype(np.uint32))[:SKETCH]
+    """A fingerprint's values: the hash up to which it holds all anchors, then their hashes in text order, then their places."""
+    at, found = anchors(text)
+    if not len(at):
+        return np.zeros(0, np.uint32)
+    hashes, top = (found >> np.uint64(32)).astype(np.uint32), (1 << 32) - 1
+    if len(hashes) > LEAST:
+        top = max(BOUND, int(np.partition(hashes, LEAST - 1)[LEAST - 1]))
+    kept = hashes <= top
+    return np.concatenate([[top], hashes[kept], at[kept]]).astype(np.uint32)
+
+
+def sketched_anchors(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the anchors in a sketch, in text order."""
+    n = len(values) // 2
+    return values[1 + n :], values[1 : 1 + n]
+
+
+def in_order(a: np.ndarray, b: np.ndarray) -> int:
+    """Length of the longest row of values that stand in both arrays in the same order."""
+    n = min(len(a), len(b))
+    differ = np.flatnonzero(a[:n] != b[:n])
+    start = int(differ[0]) if len(differ) else n
+    a, b = a[start:].tolist(), b[start:].tolist()
+    places = {}
+    for i, value in enumerate(b):
+        places.setdefault(value, []).append(i)
+    masks = {value: sum(1 << i for i in found) for value, found in places.items() if len(found) > 1}
+    # Bit i of `free` is cleared where the longest row grows with b[i].
+    free = full = (1 << len(b)) - 1
+    for value in a:
+        if value in places:
+            met = free & (masks.get(value) or 1 << places[value][0])
+            free = (free + met | free - met) & full
+    return start + len(b) - free.bit_count()
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Share of anchors that two sketched texts have in common, from 0 to 1; two empty texts are alike."""
+    """Share of anchors that two sketched texts have in common in the same order, from 0 to 1; two empty texts are alike."""
     if not len(a) or not len(b):
         return float(len(a) == len(b))
-    both = np.union1d(a, b)
-    if len(a) == SKETCH or len(b) == SKETCH:  # beyond the lowest SKETCH a sketch is silent
-        both = both[:SKETCH]
-    shared = np.isin(both, a, assume_unique=True) & np.isin(both, b, assume_unique=True)
-    jaccard = shared.sum() / len(both)
-    return float(2 * jaccard / (1 + jaccard))
+    top = min(a[0], b[0])
+    a, b = (hashes[hashes <= top] for _, hashes in map(sketched_anchors, (a, b)))
+    return 2 * in_order(a, b) / (len(a) + len(b))
 
 
 def encode(values: np.ndarray) -> str:

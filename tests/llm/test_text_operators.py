@@ -14,7 +14,7 @@ from pitwall.llm import bpe
 from pitwall.llm.decontamination import leaked_items, tiles, without_leaks
 from pitwall.llm.language_id import learn, train, with_language
 from pitwall.llm.licences import TEMPLATES, licence_notices, train as train_licences
-from pitwall.llm.syncmers import anchors, likeness, sketch
+from pitwall.llm.syncmers import anchor_positions, anchors, in_order, likeness, sketch, sketched_anchors
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +72,30 @@ def test_anchors_depend_on_their_own_text():
     assert likeness(sketch(""), sketch("")) == 1 and likeness(sketch(""), sketch("a")) == 0
 
 
+def test_fingerprints_of_long_texts_show_order_and_short_passages(spark):
+    random.seed(4)
+    one, two, passage = ("".join(random.choices("abcdefgh éü", k=k)) for k in (20_000, 20_000, 600))
+    whole = sketch(one + two)
+    assert abs(likeness(whole, sketch(two + one)) - 0.5) < 0.05
+    assert abs(likeness(whole, sketch(one)) - 2 / 3) < 0.05
+    assert likeness(sketch(one), sketch(two)) == 0 < likeness(sketch(one + passage), sketch(passage + two)) < 0.05
+    assert likeness(sketch("a" * 5000), sketch("a" * 5000)) == 1
+    found = anchor_positions(spark.createDataFrame([(1, one)], "doc_id long, text string")).collect()
+    places, hashes = sketched_anchors(sketch(one))
+    assert len(places) > 400 and set(zip(places, hashes)) <= {(r.at, (r.anchor >> 32) % (1 << 32)) for r in found}
+
+
+def test_rows_in_order_match_a_table_of_all_pairs():
+    random.seed(6)
+    for _ in range(200):
+        a, b = (random.choices(range(6), k=random.randint(0, 12)) for _ in range(2))
+        best = np.zeros((len(a) + 1, len(b) + 1), int)
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                best[i + 1, j + 1] = best[i, j] + 1 if x == y else max(best[i, j + 1], best[i + 1, j])
+        assert in_order(np.array(a, np.uint32), np.array(b, np.uint32)) == best[-1, -1]
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark, docs):
     random.seed(1)
     parts = {"aa": ["thing", "ough", "wh", "ed"], "bb": ["ção", "lh", "ões", "que"]}
