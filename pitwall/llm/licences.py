@@ -1,9 +1,9 @@
 """Licence notices in documents, by a trained paragraph classifier and a comparison with templates.
 
 A multinomial logistic regression over hashed word n-grams is trained on the licence templates, each in
-several cuts, and on paragraphs of the corpus that resemble none of them. The probability from which a
-family is believed is calibrated on further such paragraphs, so that few of them pass. A prediction
-counts only if the paragraph also shares enough words with a template of its family.
+several cuts, and on distinct paragraphs of the corpus that resemble none of them. The probability from
+which a family is believed is calibrated on all such paragraphs of the corpus, so that few of them pass. A
+prediction counts only if the paragraph also shares enough words with a template of its family.
 
 Everything runs as DataFrame expressions and Spark ML's own transformers.
 """
@@ -40,8 +40,8 @@ TEMPLATES = {
                       "To the extent possible under law, the author has waived all copyright and related rights to this work under CC0 1.0."],
 }
 UNKNOWN = "unknown"
-#: Paragraphs of the corpus, at most, that the unknown class is trained and calibrated on.
-SAMPLE = 4000
+#: Distinct paragraphs of the corpus, at most, that the unknown class is trained on.
+SAMPLE = 2000
 #: Share of unknown paragraphs that may pass for a licence before the comparison with templates.
 FALSE_SHARE = 0.001
 #: Least share of words in common with a template, of the shorter of the two.
@@ -81,24 +81,26 @@ def _features() -> PipelineModel:
 
 
 def train(docs: DataFrame) -> LicenceModel:
-    """Fit the classifier to the templates and to up to SAMPLE paragraphs of `docs`, taken by hash."""
+    """Fit the classifier to the templates and to up to SAMPLE distinct paragraphs of `docs`, taken by hash, and calibrate it on all."""
     spark = docs.sparkSession
     families = [UNKNOWN, *TEMPLATES]
     notices = spark.createDataFrame([(float(families.index(f)), t) for f, texts in TEMPLATES.items() for t in texts], "label double, text string")
     # Each notice is learned whole and without its first or last words.
     words = notices.withColumn("words", _words(F.col("text"))).withColumn("cut", F.explode(F.array(*map(F.lit, range(-2, 3)))))
     known = words.select("label", F.slice("words", F.greatest(F.lit(1), F.col("cut") + 1), F.greatest(F.lit(2), F.size("words") - F.abs("cut"))).alias("words"))
-    chosen = (paragraphs(docs).select("words").withColumn("order", F.xxhash64("words")).orderBy("order").limit(SAMPLE)
-              .filter(_likeness(F.col("words"), list(TEMPLATES)) < LIKENESS / 2).withColumn("part", F.pmod("order", F.lit(2))).checkpoint())
-    unknown = chosen.filter("part = 0").select(F.lit(0.0).alias("label"), "words")
+    strange = _likeness(F.col("words"), list(TEMPLATES)) < LIKENESS / 2
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("text")).filter(F.col("text").rlike(r"[\p{L}\p{N}]")).withColumn("order", F.xxhash64("text"))
+    last = lines.select("order").distinct().orderBy("order").limit(SAMPLE).agg(F.max("order")).first()[0]
+    unknown = (lines.filter(F.col("order") <= F.lit(last)).dropDuplicates(["order"]).withColumn("words", _words(F.col("text")))
+               .filter(strange).select(F.lit(0.0).alias("label"), "words").checkpoint())
     features = _features()
     data = features.transform(known.unionByName(unknown).withColumn("weight", F.when(F.col("label") == 0, 0.2).otherwise(1.0)).coalesce(2))
     model = LogisticRegression(featuresCol="grams_tf", weightCol="weight", family="multinomial", regParam=0.001, maxIter=40, probabilityCol="chances",
                                rawPredictionCol="scores").fit(data)
     stages = PipelineModel([*features.stages, model])
     families = families[: model.numClasses]
-    passed = stages.transform(chosen.filter("part = 1")).select((1 - vector_to_array("chances")[0]).alias("chance"))
-    limit = passed.agg(F.percentile("chance", F.lit(1 - FALSE_SHARE))).first()[0]
+    chances = stages.transform(paragraphs(docs).select("words").filter(strange)).select((1 - vector_to_array("chances")[0]).alias("chance"))
+    limit = chances.agg(F.percentile_approx("chance", 1 - FALSE_SHARE, int(100 / FALSE_SHARE))).first()[0]
     return LicenceModel(stages, families, max(0.5, limit or 0.0))
 
 

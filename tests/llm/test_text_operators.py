@@ -13,6 +13,7 @@ import corpus_pipeline
 from pitwall.llm import bpe
 from pitwall.llm.decontamination import leaked_items, tiles, without_leaks
 from pitwall.llm.language_id import learn, train, with_language
+from pitwall.llm import licences
 from pitwall.llm.licences import TEMPLATES, licence_notices, train as train_licences
 from pitwall.llm.syncmers import anchor_positions, anchors, in_order, likeness, sketch, sketched_anchors
 
@@ -126,3 +127,17 @@ def test_licence_notices_are_found_by_paragraph(docs):
     found = licence_notices(notices, model).collect()
     assert len(found) == notices.count() and {r.family for r in found} == {"apache"} <= set(TEMPLATES)
     assert licence_notices(docs, model).collect() == []
+
+
+def test_licence_threshold_holds_for_all_paragraphs(spark, monkeypatch):
+    """One line, given very often, has the lowest hash; other lines share some words with notices."""
+    monkeypatch.setattr(licences, "SAMPLE", 40)
+    random.seed(8)
+    terms = "software license version public free use terms source permission".split()
+    lines = [" ".join(random.choices(terms, k=2) + [f"w{random.randrange(500)}" for _ in range(8)]) for _ in range(600)]
+    table = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "doc_id long, text string")
+    common = table.orderBy(F.xxhash64(F.split("text", " "))).first().text
+    docs = table.union(spark.createDataFrame([(1000 + i, common) for i in range(100)], table.schema))
+    model = train_licences(docs)
+    scored = model.stages.transform(licences.paragraphs(docs)).select((1 - licences.vector_to_array("chances")[0]).alias("chance"))
+    assert scored.filter(F.col("chance") > model.threshold).count() <= 1
