@@ -2,10 +2,9 @@
 
 Every run of `window` words holds at least one of its document's sampled phrases: the short runs of
 words whose hash is the least within a window. Phrases found in more than one document are confirmed
-by a grouped count. Documents are then streamed, a shard at a time, through Aho-Corasick automata
-compiled from the confirmed phrases of the shard, which locate every occurrence. Windows around the
-occurrences are compared exactly across documents, and words that an earlier document's window covers
-are removed.
+by a grouped count, and their places are joined to the documents that hold them. An Aho-Corasick
+automaton for each block of documents marks the windows around these places. Such windows are compared
+exactly across documents, and words that an earlier document's window covers are removed.
 
 All shuffled rows are a few integers, and counts are combined before the shuffle, so a passage that a
 third of all documents share costs no more per row than any other.
