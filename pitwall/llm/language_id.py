@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Bytes read in one go; the state starts anew in each such stretch of a text.
@@ -161,16 +161,18 @@ def document_probabilities(net: Network, texts: list[str]) -> np.ndarray:
 
 
 def learn(docs: DataFrame) -> Network:
-    """Train on `docs` (text, lang): excerpts from about SAMPLE_DOCS documents of each language, chosen by text hash."""
-    labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    """Train on `docs` (text, lang): excerpts from up to SAMPLE_DOCS different texts of each language, chosen by hash."""
+    labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang", F.xxhash64("text").alias("hash"))
+    counts = {r["lang"]: r["count"] for r in labelled.select("hash", "lang").distinct().groupBy("lang").count().collect()}
     if not counts:
         return train([], [])
-    share = F.element_at(F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, SAMPLE_DOCS / n))]), F.col("lang"))
+    share = F.element_at(F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, 1.2 * SAMPLE_DOCS / n))]), F.col("lang"))
     starts = F.sequence(F.lit(0), F.lit(SAMPLE_EXCERPTS - 1))
     excerpts = F.transform(starts, lambda i: F.substring(F.col("text"), (F.char_length("text") * i / SAMPLE_EXCERPTS).cast("int") + 1, F.lit(STRETCH)))
-    rows = (labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
-            .select("lang", F.array_distinct(excerpts).alias("excerpts")).collect())
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    rows = (labelled.filter(F.pmod("hash", F.lit(1 << 20)) < share * (1 << 20))
+            .select("lang", "hash", F.array_distinct(excerpts).alias("excerpts")).dropDuplicates(["lang", "hash"])
+            .withColumn("place", place).filter(F.col("place") <= SAMPLE_DOCS).select("lang", "excerpts").collect())
     pairs = sorted((text, r["lang"]) for r in rows for text in r["excerpts"] if re.search(r"[^\W\d_]", text))
     return train([t for t, _ in pairs], [lang for _, lang in pairs])
 

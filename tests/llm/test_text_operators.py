@@ -13,7 +13,7 @@ import corpus_pipeline
 from pitwall.llm import bpe
 from pitwall.llm.decontamination import leaked_items, tiles, without_leaks
 from pitwall.llm.language_id import learn, train, with_language
-from pitwall.llm import licences
+from pitwall.llm import language_id, licences
 from pitwall.llm.licences import TEMPLATES, licence_notices, train as train_licences
 from pitwall.llm.syncmers import anchor_positions, anchors, in_order, likeness, sketch, sketched_anchors
 
@@ -113,6 +113,16 @@ def test_languages_are_told_apart_on_unseen_texts(spark, docs):
     assert {r.lang_pred for r in with_language(docs, train([], [])).collect()} == {"und"}
 
 
+def test_languages_are_learned_from_different_texts(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE_DOCS", 10)
+    monkeypatch.setattr(language_id, "train", lambda texts, languages: list(zip(texts, languages)))
+    rows = [("copied text", "aa")] * 300 + [(f"own text {i}", "aa") for i in range(8)] + [(f"other text {i}", "bb") for i in range(200)]
+    found = learn(spark.createDataFrame(rows, "text string, lang string"))
+    whole = [pair for pair in found if pair in set(rows)]
+    assert sorted(text for text, lang in whole if lang == "aa") == sorted({text for text, lang in rows if lang == "aa"})
+    assert 0 < sum(lang == "bb" for _, lang in whole) <= 10
+
+
 def test_documents_without_any_lang_stay_in_the_pipeline(spark):
     rows = [(1, "A clean text.", None), (2, "Ein Text.", None), (3, None, None), (4, "12 !?", None), (5, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
