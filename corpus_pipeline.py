@@ -19,7 +19,7 @@ from pitwall.llm.line_dedup import without_repeated_lines
 from pitwall.session import fresh_path
 
 
-def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with a letter in their text; those without a lang take the predicted one.
 
     When no document has a lang to learn from, all are kept and their lang is `und`.
@@ -28,24 +28,24 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
-def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines that stand at an earlier place; one that loses all its lines goes."""
     kept = without_repeated_lines(docs, run=1).filter("n_removed = 0 or text != ''")
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the lowest doc_id."""
     others = similar_documents(docs).filter("doc_id != component_id").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 
-def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return without_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return without_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
 
 
-def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """doc_id, ids (array) and n_tokens; a text that its ids don't give back is an error."""
     ranks = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return bpe.checked(docs, ranks)
@@ -60,11 +60,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the documents of a folder, each written as Parquet and read again."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
         path = fresh_path(spark, name.replace(" ", "-"))
-        stage(spark, docs, sf_dir).write.parquet(path)
+        stage(spark, docs, tables_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
