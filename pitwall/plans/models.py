@@ -65,7 +65,7 @@ def finish_features(results: DataFrame, races: DataFrame, qualifying: DataFrame,
     """Per result of a known race: grid, qualifying position, recent form and the finishing order."""
     ra = (races.select("race_id", "race_year", "race_time")
           .join(race_dates.select("race_id", "date"), "race_id", "left")
-          .select("race_id", "race_year", F.coalesce(F.to_date("race_time"), F.col("date")).alias("race_date")))
+          .select("race_id", "race_year", F.coalesce("date", F.to_date("race_time")).alias("race_date")))
     q = qualifying.groupBy("race_id", "driver_id").agg(F.min("position").alias("qualify_position"))
     rows = (results.select("result_id", "race_id", "driver_id", "grid", "position_order")
             .join(ra, "race_id").join(q, ["race_id", "driver_id"], "left"))

@@ -23,13 +23,16 @@ def teammate_links(results: DataFrame, races: DataFrame) -> DataFrame:
 
 
 def connected_drivers(links: DataFrame) -> DataFrame:
-    """driver_id, component (smallest driver id in it) and size, for every linked driver."""
+    """driver_id, component (smallest driver id in it) and size, for every driver.
+
+    A row without constructor or season links nobody; a driver with no other rows is a community of one.
+    """
     links = links.checkpoint(eager=True)
     labels = links.select("driver_id").distinct().withColumn("label", F.col("driver_id")).checkpoint(eager=True)
     group = ["constructor_id", "race_year"]
     while True:
         group_label = links.join(labels, "driver_id").groupBy(*group).agg(F.min("label").alias("g"))
-        spread = links.join(group_label, group).groupBy("driver_id").agg(F.min("g").alias("label"))
+        spread = links.join(group_label, group, "left").groupBy("driver_id").agg(F.coalesce(F.min("g"), F.first("driver_id")).alias("label"))
         hop = spread.select(F.col("driver_id").alias("label"), F.col("label").alias("hop"))
         jumped = (spread.join(hop, "label", "left")
                   .select("driver_id", F.least("label", F.coalesce("hop", "label")).alias("label")))

@@ -85,7 +85,7 @@ def fact_state(feed: str, rows: DataFrame, columns: list[str] | None = None) ->
 
     Results must have been reduced per drop; copies within a drop of any other feed may stay.
     """
-    return latest_per_key(rows, list(FEEDS[feed].keys), F.to_date("file_date"), columns)
+    return latest_per_key(rows, list(FEEDS[feed].keys), columns=columns)
 
 
 def dimension_state(shaped: DataFrame, drop: str) -> DataFrame:

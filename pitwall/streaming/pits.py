@@ -25,13 +25,13 @@ def pit_windows(stops: DataFrame) -> DataFrame:
     """Per (race, window): stops, distinct drivers and their total time.
 
     A stop delivered again counts once, as its latest drop has it. Stops
-    without a lap form one window without a start.
+    without a lap form one window without a start. Stops without a time add nothing; the total is NULL if none has one.
     """
     latest = stops.groupBy("race_bucket", "raceId", "driverId", "stop").agg(
         F.max(F.struct("file_date", "lap", "milliseconds")).alias("last"))
     return latest.groupBy("race_bucket", F.col("raceId").alias("race_id"), window_start(F.col("last.lap")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("stops"), F.count_distinct("driverId").alias("drivers"),
-        F.coalesce(F.sum("last.milliseconds"), F.lit(0)).cast("bigint").alias("total_ms"))
+        F.sum("last.milliseconds").cast("bigint").alias("total_ms"))
 
 
 def start_pit_windows(stops: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
