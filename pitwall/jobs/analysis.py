@@ -13,34 +13,39 @@ def _calculated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return presentation(spark, tables_dir).calculated_race_results()
 
 
-def best_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drivers with at least 50 top-ten finishes after 2000, best average score first."""
-    return analysis.best_drivers(_calculated(spark, tables_dir))
+def best_drivers(spark: SparkSession, tables_dir: str, after_year: int = 2000, min_races: int = 50) -> DataFrame:
+    """Drivers with at least ``min_races`` top-ten finishes after ``after_year``, best average score first."""
+    return analysis.best_drivers(_calculated(spark, tables_dir), after_year, min_races)
 
 
-def best_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Teams with at least 50 scoring rows after 2000, best average score first."""
-    return analysis.best_teams(_calculated(spark, tables_dir))
+def best_teams(spark: SparkSession, tables_dir: str, after_year: int = 2000, min_races: int = 50) -> DataFrame:
+    """Teams with at least ``min_races`` scoring rows after ``after_year``, best average score first."""
+    return analysis.best_teams(_calculated(spark, tables_dir), after_year, min_races)
 
 
-def dominant_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dominant_drivers(spark: SparkSession, tables_dir: str, after_year: int = 2000, min_races: int = 50) -> DataFrame:
     """Best drivers with their overall rank by average score."""
-    return analysis.dominant_drivers(_calculated(spark, tables_dir))
+    return analysis.dominant_drivers(_calculated(spark, tables_dir), after_year, min_races)
 
 
-def dominant_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Best teams (at least 100 rows) with their overall rank by average score."""
-    return analysis.dominant_teams(_calculated(spark, tables_dir))
+def dominant_teams(spark: SparkSession, tables_dir: str, after_year: int = 2000, min_races: int = 100) -> DataFrame:
+    """Best teams with their overall rank by average score."""
+    return analysis.dominant_teams(_calculated(spark, tables_dir), after_year, min_races)
 
 
-def dominant_driver_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Season-by-season figures of the drivers ranked 9th or better."""
-    return analysis.dominant_driver_trend(_calculated(spark, tables_dir))
+def dominant_driver_trend(spark: SparkSession, tables_dir: str, max_rank: int = 9, after_year: int = 2000, min_races: int = 50) -> DataFrame:
+    """Season-by-season figures, over all years, of the drivers ranked ``max_rank`` or better."""
+    return analysis.dominant_driver_trend(_calculated(spark, tables_dir), max_rank, after_year, min_races)
 
 
-def dominant_team_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Season-by-season figures of the teams ranked 8th or better."""
-    return analysis.dominant_team_trend(_calculated(spark, tables_dir))
+def dominant_team_trend(spark: SparkSession, tables_dir: str, max_rank: int = 8, after_year: int = 2000, min_races: int = 100) -> DataFrame:
+    """Season-by-season figures, over all years, of the teams ranked ``max_rank`` or better."""
+    return analysis.dominant_team_trend(_calculated(spark, tables_dir), max_rank, after_year, min_races)
+
+
+def scoring_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores overall, per season, driver and team, and per season and driver or team."""
+    return analysis.scoring_totals(_calculated(spark, tables_dir))
 
 
 _SCORES = """
@@ -78,3 +83,12 @@ FROM calculated_race_results
 WHERE team_name IN (SELECT team_name FROM (""" + _RANKED.format(
     scores=_SCORES.format(key="team_name", min_races=100)) + """) WHERE total_rank <= 8)
 GROUP BY race_year, team_name ORDER BY race_year, avg_points DESC"""
+
+
+SCORING_TOTALS_SQL = PRESENTATION + """
+SELECT CASE grouping_id(race_year, driver_name, team_name) WHEN 7 THEN 'overall' WHEN 3 THEN 'season' WHEN 5 THEN 'driver'
+            WHEN 6 THEN 'team' WHEN 1 THEN 'season_driver' ELSE 'season_team' END AS level,
+       race_year, driver_name, team_name, count(*) AS total_races, CAST(sum(calculated_points) AS BIGINT) AS total_points,
+       CAST(sum(calculated_points) AS DOUBLE) / count(*) AS avg_points
+FROM calculated_race_results
+GROUP BY GROUPING SETS ((), (race_year), (driver_name), (team_name), (race_year, driver_name), (race_year, team_name))"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pitwall.jobs.common import DATA_SOURCE, landed, presentation
 from pitwall.jobs.reference_sql import PRESENTATION as PRESENTATION_SQL
 from pitwall.operators.partitions import partition_inventory as inventory
+from pitwall.plans.erasure import erase_driver as erase
 from pitwall.plans.lakehouse import Lakehouse
 from pitwall.plans.processed import output_columns
 from pitwall.session import fresh_path
@@ -114,6 +115,16 @@ def rebuild_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _lakehouse(spark).rebuild_layers(source)
 
 
+def erase_driver(spark: SparkSession, tables_dir: str, driver_id: int | None = None) -> DataFrame:
+    """Rebuild both layers, then erase a driver (by default the lowest id) from all tables; rows removed and left per table."""
+    source = landed(spark, tables_dir)
+    lake = _lakehouse(spark)
+    lake.rebuild_layers(source)
+    if driver_id is None:
+        driver_id = lake.processed("drivers").agg(F.min("driver_id")).first()[0]
+    return erase(lake, source, driver_id)
+
+
 def _presentation_replay(spark: SparkSession, tables_dir: str, steps: tuple[str, ...]) -> Lakehouse:
     source = landed(spark, tables_dir)
     lh = _lakehouse(spark)

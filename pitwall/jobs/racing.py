@@ -82,6 +82,13 @@ def qualifying_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
         "qualifying", columns=["qualify_id", "race_id", "driver_id", "constructor_id", "q1", "q2", "q3"]))
 
 
+def circuit_lap_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every timed lap stands among all laps at its circuit."""
+    p = processed(spark, tables_dir)
+    return racing.circuit_lap_ranking(p.table("lap_times", columns=["race_id", "driver_id", "lap", "milliseconds"]),
+                                      p.table("races", columns=["race_id", "circuit_id"]))
+
+
 def teammate_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Team-mates faced and beaten per season, team and driver."""
     p = processed(spark, tables_dir)
@@ -305,7 +312,7 @@ FROM known a GROUP BY a.race_year, a.constructor_id, a.driver_id"""
 
 CHAMPIONSHIP_PROGRESSION_SQL = PROCESSED + """,
 race_day AS (
-  SELECT ra.race_id, ra.race_year, coalesce(CAST(ra.race_time AS DATE), f.date) AS race_date
+  SELECT ra.race_id, ra.race_year, coalesce(f.date, CAST(ra.race_time AS DATE)) AS race_date
   FROM p_races ra LEFT JOIN (SELECT raceId, date FROM races
                              WHERE file_date = (SELECT file_date FROM last_drop)) f
     ON f.raceId = ra.race_id),
@@ -322,7 +329,7 @@ FROM rows a"""
 
 SEASON_POINTS_PROGRESSION_SQL = PROCESSED + """,
 race_day AS (
-  SELECT ra.race_id, ra.race_year, coalesce(CAST(ra.race_time AS DATE), f.date) AS race_date
+  SELECT ra.race_id, ra.race_year, coalesce(f.date, CAST(ra.race_time AS DATE)) AS race_date
   FROM p_races ra LEFT JOIN (SELECT raceId, date FROM races
                              WHERE file_date = (SELECT file_date FROM last_drop)) f
     ON f.raceId = ra.race_id),
@@ -424,3 +431,11 @@ FROM driver_standings WHERE rank = 1
 UNION ALL
 SELECT race_year, 'team' AS kind, team AS name, total_points, total_wins
 FROM constructor_standings WHERE rank = 1"""
+
+
+CIRCUIT_LAP_RANKING_SQL = PROCESSED + """
+SELECT circuit_id, race_id, driver_id, lap, milliseconds, rank() OVER w AS lap_rank, count(*) OVER (PARTITION BY circuit_id) AS circuit_laps,
+       (rank() OVER w - 1) / count(*) OVER (PARTITION BY circuit_id) AS faster_share
+FROM p_lap_times JOIN p_races USING (race_id)
+WHERE milliseconds IS NOT NULL AND circuit_id IS NOT NULL
+WINDOW w AS (PARTITION BY circuit_id ORDER BY milliseconds)"""

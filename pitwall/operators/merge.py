@@ -107,6 +107,23 @@ def restore_missing_rows(current: DataFrame, older: DataFrame, keys: Sequence[st
     return current.unionByName(older.join(present, list(keys), "left_anti"))
 
 
+def row_changes(older: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``change`` and the rows by which two states of a table with unique keys differ.
+
+    'inserted' and 'deleted' rows are in one state only; a changed row comes twice, as it was 'before' and is
+    'after'. NULL equals NULL, in keys too, and text counts exactly. The older state without its deleted and
+    before rows, with the inserted and after rows added, is the newer one.
+    """
+    row = F.struct(*older.columns)
+    states = older.select(*keys, row.alias("old")).unionByName(newer.select(*keys, row.alias("new")), allowMissingColumns=True)
+    both = states.groupBy(*keys).agg(F.max("old").alias("old"), F.max("new").alias("new")).filter(~F.col("old").eqNullSafe(F.col("new")))
+    old, new = F.col("old"), F.col("new")
+    change = lambda name, values: F.struct(F.lit(name).alias("change"), values.alias("row"))
+    found = (F.when(old.isNull(), F.array(change("inserted", new))).when(new.isNull(), F.array(change("deleted", old)))
+             .otherwise(F.array(change("before", old), change("after", new))))
+    return both.select(F.explode(found).alias("c")).select("c.change", "c.row.*")
+
+
 def update_where(df: DataFrame, assignments: Mapping[str, Column | str], predicate: Column | str) -> DataFrame:
     """Assign expressions where the predicate is TRUE; FALSE or NULL rows keep every value.
 

@@ -28,8 +28,8 @@ def in_partitions(column: str, values: list) -> Column:
     return cond
 
 
-def _rewrite(spark: SparkSession, path: str, partition_col: str, touched: list,
-             new_content: DataFrame) -> None:
+def rewrite_partitions(spark: SparkSession, path: str, partition_col: str, touched: list, new_content: DataFrame) -> None:
+    """Let the ``touched`` partitions hold exactly ``new_content``, which may read the table; those left empty go."""
     staged, staged_path = stage(spark, new_content, "rewrite", [partition_col], cluster=False)
     remaining = {v[partition_col] for v in partition_values(staged, [partition_col])}
     emptied = [{partition_col: v} for v in touched if v not in remaining]
@@ -57,7 +57,7 @@ def upsert_into(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence
         touched |= {v[partition_col] for v in partition_values(matched, [partition_col])}
     if touched:
         target = target_all.filter(in_partitions(partition_col, list(touched)))
-        _rewrite(spark, path, partition_col, list(touched),
+        rewrite_partitions(spark, path, partition_col, list(touched),
                  merge.upsert(target, batch.select(*target.columns), keys))
     remove_staged(spark, batch_path)
 
@@ -71,7 +71,7 @@ def update_table(spark: SparkSession, path: str, schema, partition_col: str,
     touched = [v[partition_col] for v in partition_values(table.filter(cond), [partition_col])]
     if touched:
         part = table.filter(in_partitions(partition_col, touched))
-        _rewrite(spark, path, partition_col, touched, merge.update_where(part, assignments, cond))
+        rewrite_partitions(spark, path, partition_col, touched, merge.update_where(part, assignments, cond))
 
 
 def delete_from(spark: SparkSession, path: str, schema, partition_col: str,
@@ -83,4 +83,4 @@ def delete_from(spark: SparkSession, path: str, schema, partition_col: str,
     touched = [v[partition_col] for v in partition_values(table.filter(cond), [partition_col])]
     if touched:
         part = table.filter(in_partitions(partition_col, touched))
-        _rewrite(spark, path, partition_col, touched, merge.delete_where(part, cond))
+        rewrite_partitions(spark, path, partition_col, touched, merge.delete_where(part, cond))

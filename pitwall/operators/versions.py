@@ -13,11 +13,13 @@ tables of bounded size (reference and dimension tables), not for facts.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall.operators.merge import row_changes
 from pitwall.operators.partitions import drop_partitions, read_table, table_exists
 
 _LOG_SCHEMA = "version BIGINT, committed_at TIMESTAMP, operation STRING"
@@ -123,6 +125,10 @@ class VersionedTable:
             raise VersionError(f"no version was committed at or before {moment}")
         return self.version(row.v)
 
+    def changes(self, older: int, newer: int, keys: Sequence[str]) -> DataFrame:
+        """The row-level changes that lead from one version to another, which may be an earlier one."""
+        return row_changes(self.version(older), self.version(newer), keys)
+
     def history(self) -> DataFrame:
         """Every recorded version: commit time, operation, and row count while readable."""
         data = read_table(self.spark, self.data_path, self._data_schema())

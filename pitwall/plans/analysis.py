@@ -76,3 +76,22 @@ def dominant_team_trend(calculated: DataFrame, max_rank: int = 8, after_year: in
     out = _scores(rows, ["race_year", "team_name"], mean="avg")
     return out.select("race_year", "team_name", "total_races", "total_points", "avg_points").orderBy(
         F.asc("race_year"), F.desc("avg_points"))
+
+
+#: What each level of the report groups by.
+SCORING_LEVELS = {"overall": [], "season": ["race_year"], "driver": ["driver_name"], "team": ["team_name"],
+                  "season_driver": ["race_year", "driver_name"], "season_team": ["race_year", "team_name"]}
+
+
+def scoring_totals(calculated: DataFrame) -> DataFrame:
+    """Scores on every level of SCORING_LEVELS from one pass over the rows; columns that a level doesn't group by are NULL.
+
+    ``level`` comes from the grouping id, so the group of a NULL name isn't taken for a total.
+    """
+    columns = ["race_year", "driver_name", "team_name"]
+    totals = calculated.groupingSets(list(SCORING_LEVELS.values()), *columns).agg(
+        F.grouping_id(*columns).alias("grouped"), F.count(F.lit(1)).alias("total_races"), F.sum("calculated_points").cast("bigint").alias("total_points"))
+    level = F.lit(None)
+    for name, keys in SCORING_LEVELS.items():  # a bit is set for each column left out, the last column's being the lowest
+        level = F.when(F.col("grouped") == sum(1 << i for i, c in enumerate(reversed(columns)) if c not in keys), name).otherwise(level)
+    return totals.select(level.alias("level"), *columns, "total_races", "total_points", (F.col("total_points") / F.col("total_races")).alias("avg_points"))

@@ -72,6 +72,13 @@ class Lakehouse:
     def _log_path(self) -> str:
         return f"{self.root}/_generations"
 
+    def superseded_generations(self) -> list[str]:
+        """Generations that were replaced by a rebuild, and those of rebuilds that never finished."""
+        logs = [f"{self.root}/{name}" for name in ("_generations", "_attempts")]
+        named = {r.generation for log in logs if table_exists(self.spark, log)
+                 for r in read_table(self.spark, log, "generation STRING").distinct().collect()}
+        return sorted(named - {self.generation})
+
     def _current_generation(self) -> str | None:
         if not table_exists(self.spark, self._log_path()):
             return None
@@ -79,10 +86,10 @@ class Lakehouse:
         row = log.orderBy(F.desc("created_at"), F.desc("generation")).first()
         return row.generation if row else None
 
-    def _commit_generation(self, generation: str) -> None:
+    def _commit_generation(self, generation: str, log: str = "_generations") -> None:
         row = self.spark.createDataFrame([(generation,)], "generation STRING").withColumn(
             "created_at", F.current_timestamp())
-        write_table(row.coalesce(1), self._log_path(), mode="append")
+        write_table(row.coalesce(1), f"{self.root}/{log}", mode="append")
 
     def _start_generation(self) -> str:
         generation = "g" + _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S") + uuid.uuid4().hex[:6]
@@ -112,7 +119,26 @@ class Lakehouse:
         return df if keep_bucket else df.select(*_columns(schema.replace(", race_bucket BIGINT", "")))
 
     def rejects(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path("rejects", table))
+        """Rows left out of a presentation table, with the drop whose refresh left them out (``loaded_with``)."""
+        return self.spark.read.option("recursiveFileLookup", "false").parquet(self.path("rejects", table)).withColumn(
+            "loaded_with", F.col("loaded_with").cast("string"))
+
+    def _keep_rejects(self, table: str, rejected: DataFrame, file_date: str) -> None:
+        """Store what a drop's refresh left out, in place of what an earlier run of it did."""
+        write_table(rejected, f"{self.path('rejects', table)}/loaded_with={file_date}")
+
+    def replace_rejects(self, table: str, fresh: DataFrame | None, gone: DataFrame, on: str) -> None:
+        """Drop the rejected rows whose ``on`` is in ``gone``, and put ``fresh`` ones (with ``file_date``) in their place."""
+        if not self.exists("rejects", table):
+            return
+        stored = self.rejects(table)
+        kept = stored.join(gone, on, "left_anti").select(*stored.columns)
+        if fresh is not None:
+            kept = kept.unionByName(fresh.withColumn("loaded_with", F.col("file_date")).select(*stored.columns))
+        kept, path = stage(self.spark, kept, "rejects")
+        for row in stored.select("loaded_with").distinct().collect():
+            self._keep_rejects(table, kept.filter(F.col("loaded_with") == row.loaded_with).drop("loaded_with"), row.loaded_with)
+        remove_staged(self.spark, path)
 
     def exists(self, layer: str, table: str) -> bool:
         return table_exists(self.spark, self.path(layer, table))
@@ -135,15 +161,18 @@ class Lakehouse:
 
     def _upsert_buckets(self, batch: DataFrame, path: str, keys: list[str], schema) -> int:
         """Upsert ``batch`` into the race buckets it touches; returns the batch size."""
-        staged_batch = batch.checkpoint(eager=True)
+        staged_batch, batch_path = stage(self.spark, batch, "batch")
         buckets = [v["race_bucket"] for v in partition_values(staged_batch, ["race_bucket"])]
         if not buckets:
+            remove_staged(self.spark, batch_path)
             return 0
         target = read_table(self.spark, path, schema).filter(F.col("race_bucket").isin(buckets))
         merged = upsert(target, staged_batch, keys)
         # The bucket is part of every load key, so no bucket can be left empty.
         publish_partitions(self.spark, merged, path, ["race_bucket"])
-        return staged_batch.count()
+        written = staged_batch.count()
+        remove_staged(self.spark, batch_path)
+        return written
 
     def ingest_drop(self, source, file_date: str) -> DataFrame:
         """Load all eight feeds of a drop; one row per processed table with its row count."""
@@ -172,7 +201,7 @@ class Lakehouse:
                                    self.processed("circuits"), self.processed("drivers"),
                                    self.processed("constructors"), self.clock)
         valid, rejected = split_by_key(batch, RACE_RESULTS_KEY)
-        write_table(rejected, self.path("rejects", "race_results"), mode="append")
+        self._keep_rejects("race_results", rejected, file_date)
         return self._upsert_presentation("race_results", valid)
 
     def _upsert_presentation(self, table: str, batch: DataFrame) -> int:
@@ -224,8 +253,7 @@ class Lakehouse:
         rr = self.presentation("race_results").filter(F.col("race_year").isin(seasons))
         keys = ("driver_name", "driver_nationality") if kind == "driver" else ("team",)
         groups, groups_path = stage(self.spark, season_standings(rr, keys), "standings")
-        write_table(rejected_standings(groups, kind).withColumn("file_date", F.lit(file_date)),
-                    self.path("rejects", table), mode="append")
+        self._keep_rejects(table, rejected_standings(groups, kind), file_date)
         written = self._upsert_presentation(table, valid_standings(groups, kind))
         remove_staged(self.spark, groups_path)
         return written
@@ -239,9 +267,10 @@ class Lakehouse:
             write_table(self.spark.createDataFrame([], schema), path, part)
         batch = calculated_batch(self._drop_results(file_date), self.processed("races"),
                                  self.processed("drivers"), self.processed("constructors"))
-        batch = batch.withColumn("race_bucket", race_bucket(F.col("race_id"))).checkpoint(eager=True)
+        batch, batch_path = stage(self.spark, batch.withColumn("race_bucket", race_bucket(F.col("race_id"))), "batch")
         buckets = [v["race_bucket"] for v in partition_values(batch, ["race_bucket"])]
         if not buckets:
+            remove_staged(self.spark, batch_path)
             return 0
         target = read_table(self.spark, path, schema).filter(F.col("race_bucket").isin(buckets))
         now = clock_column(self.clock)
@@ -255,7 +284,9 @@ class Lakehouse:
                     "points": F.col("s.points"), "calculated_points": F.col("s.calculated_points"),
                     "created_date": now, "race_bucket": F.col("s.race_bucket")})
         publish_partitions(self.spark, merged, path, [part])
-        return batch.count()
+        written = batch.count()
+        remove_staged(self.spark, batch_path)
+        return written
 
     def refresh_presentation(self, file_date: str) -> dict:
         """Refresh the four presentation tables in dependency order."""
@@ -285,6 +316,7 @@ class Lakehouse:
         fresh = Lakehouse(self.spark, self.root, self.data_source, self.clock,
                           generation="g" + uuid.uuid4().hex[:16])
         fresh._schemas = self._schemas
+        self._commit_generation(fresh.generation, "_attempts")
         for file_date in drops:
             for feed in DIMENSIONS + FACTS:
                 fresh.ingest_feed(source, feed, file_date)

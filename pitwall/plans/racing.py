@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.operators.ranking import rank_within
+
 RACE_DRIVER = ["race_id", "driver_id"]
 
 
@@ -80,6 +82,19 @@ def circuit_lap_records(lap_times: DataFrame, races: DataFrame, circuits: DataFr
         "circuit_id", "circuit_name", "race_id", "race_year", "driver_id", "lap", "milliseconds")
 
 
+def circuit_lap_ranking(lap_times: DataFrame, races: DataFrame) -> DataFrame:
+    """Where every timed lap stands among all laps at its circuit: rank, laps there, and the share that was faster.
+
+    A circuit may have very many laps, so they are ranked in buckets. The laps are stored first, as ranking reads
+    them more than once.
+    """
+    laps = (lap_times.select(*RACE_DRIVER, "lap", "milliseconds").filter("milliseconds IS NOT NULL")
+            .join(races.select("race_id", "circuit_id").filter("circuit_id IS NOT NULL"), "race_id").checkpoint())
+    return rank_within(laps, ["circuit_id"], "milliseconds", "lap_rank", "circuit_laps").select(
+        "circuit_id", *RACE_DRIVER, "lap", "milliseconds", "lap_rank", "circuit_laps",
+        ((F.col("lap_rank") - 1) / F.col("circuit_laps")).alias("faster_share"))
+
+
 def position_changes(results: DataFrame) -> DataFrame:
     """Places gained from grid to finish for classified results that started from the grid."""
     return (results.filter((F.col("grid") > 0) & F.col("position").isNotNull())
@@ -200,14 +215,14 @@ def teammate_comparison(results: DataFrame, races: DataFrame) -> DataFrame:
 def championship_progression(results: DataFrame, races: DataFrame, race_dates: DataFrame) -> DataFrame:
     """Each driver's running season points after every race they started.
 
-    ``race_dates`` gives each race's feed date (race_id, date); the date part
-    of the start time is used when present. Races without any date come
+    ``race_dates`` gives each race's date (race_id, date); a race without one
+    takes the date part of its start time. Races without any date come
     after the dated races of their season.
     """
     ra = (races.select("race_id", "race_year", "race_time")
           .join(race_dates.select("race_id", "date"), "race_id", "left")
           .select("race_id", "race_year",
-                  F.coalesce(F.to_date("race_time"), F.col("date")).alias("race_date")))
+                  F.coalesce("date", F.to_date("race_time")).alias("race_date")))
     rows = results.select("race_id", "driver_id", "points").join(ra, "race_id")
     season = (Window.partitionBy("race_year", "driver_id").orderBy(F.asc_nulls_last("race_date"), "race_id")
               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
@@ -227,7 +242,7 @@ def season_points_progression(results: DataFrame, races: DataFrame, race_dates:
     ra = (races.select("race_id", "race_year", "race_time")
           .join(race_dates.select("race_id", "date"), "race_id", "left")
           .select("race_id", "race_year",
-                  F.coalesce(F.to_date("race_time"), F.col("date")).alias("race_date")))
+                  F.coalesce("date", F.to_date("race_time")).alias("race_date")))
     per_race = (results.select("race_id", "constructor_id", "points").groupBy("race_id", "constructor_id")
                 .agg(F.sum("points").alias("race_points")).join(ra, "race_id"))
     season = (Window.partitionBy("race_year", "constructor_id").orderBy(F.asc_nulls_last("race_date"), "race_id")

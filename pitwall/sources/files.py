@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.session import fresh_path
-from pitwall.sources.feeds import FEEDS, FeedSpec
+from pitwall.sources.feeds import FEEDS, FeedSpec, ddl_struct
 
 # Reader options per delivery format.
 DELIVERY_OPTIONS = {
@@ -98,14 +98,20 @@ def register_tables(spark: SparkSession, rows: DataFrame, where: str = "alt > 10
     return spark.createDataFrame(sorted(counts.items()), "kind STRING, rows BIGINT")
 
 
-def insert_select(spark: SparkSession, table: str, columns: str, rows: DataFrame,
-                  where: str | None = None) -> DataFrame:
-    """Create the typed table if missing, then append all or filtered rows by position.
+def insert_select(spark: SparkSession, table: str, columns: str, rows: DataFrame, where: str | None = None,
+                  append_id: str | None = None) -> DataFrame:
+    """Create the typed table if it is missing, append all rows or those of the condition ``where``, and return it.
 
-    ``table`` is a catalog name (its database decides where the files live);
-    ``columns`` is the table's DDL column list.
+    Nothing is replaced or de-duplicated: a second insert of the same rows adds them again. Each insert is a
+    partition of its own, named by ``append_id`` (a new name by default). A job that was stopped can so run again
+    with the same id: its rows take the place of those that it had already written.
+
+    ``table`` is a catalog name (its database decides where the files live) and ``columns`` its DDL column list.
     """
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet")
-    chosen = rows.filter(where) if where else rows
-    chosen.write.insertInto(table)
-    return spark.table(table)
+    schema = ddl_struct(columns)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, append_id STRING) USING parquet PARTITIONED BY (append_id)")
+    chosen = (rows.filter(where) if where else rows).select(*[F.col(f.name).cast(f.dataType) for f in schema])
+    # Overwriting a named partition replaces that partition only, also when no row is chosen.
+    spark.sql(f"INSERT OVERWRITE {table} PARTITION (append_id = :append_id) SELECT * FROM {{chosen}}",
+              args={"append_id": append_id or uuid.uuid4().hex}, chosen=chosen)
+    return spark.table(table).drop("append_id")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from pitwall.jobs import analysis, changes, insights, loads, quality, racing, sources
+from pitwall.jobs import analysis, changes, history, insights, loads, quality, racing, sources
 from tests.conftest import duck, norm, tables
 
 CASES = {
@@ -11,6 +11,10 @@ CASES = {
     "dominant_drivers": (analysis.dominant_drivers, analysis.DOMINANT_DRIVERS_SQL),
     "dominant_teams": (analysis.dominant_teams, analysis.DOMINANT_TEAMS_SQL),
     "dominant_driver_trend": (analysis.dominant_driver_trend, analysis.DOMINANT_DRIVER_TREND_SQL),
+    "scoring_totals": (analysis.scoring_totals, analysis.SCORING_TOTALS_SQL),
+    "circuit_lap_ranking": (racing.circuit_lap_ranking, racing.CIRCUIT_LAP_RANKING_SQL),
+    "dimension_history": (history.dimension_history, history.DIMENSION_HISTORY_SQL),
+    "race_results_history": (history.race_results_history, history.RACE_RESULTS_HISTORY_SQL),
     "dominant_team_trend": (analysis.dominant_team_trend, analysis.DOMINANT_TEAM_TREND_SQL),
     "driver_career_summary": (racing.driver_career_summary, racing.DRIVER_CAREER_SUMMARY_SQL),
     "constructor_career_summary": (racing.constructor_career_summary, racing.CONSTRUCTOR_CAREER_SUMMARY_SQL),
