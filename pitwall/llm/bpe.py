@@ -4,7 +4,7 @@ In an encoding by ranked merges, each pair of neighbouring tokens is what mergin
 gives, and every prefix of a text has one last token. The transducer reads bytes and keeps all ways in
 which the text so far can still continue into a longer token. It emits a token as soon as all of them
 agree on it, which takes no more lookahead than the longest token. Its states are built when a text
-first needs them; once there are MOST_STATES, further ones serve a single word and are forgotten.
+first needs them; once there are MOST_STATES, a word that needs another is read from prefix to prefix.
 """
 
 from __future__ import annotations
@@ -26,121 +26,170 @@ from pyspark.sql import functions as F
 
 #: Runs that are encoded separately: contractions, letters, digits, other signs, and white space.
 PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: States, compared pairs of tokens and encoded words that a process keeps.
-MOST_STATES = 180_000
-MOST_PAIRS = 400_000
-MOST_WORDS = 150_000
+#: States and encoded words that a process keeps.
+MOST_STATES = 130_000
+MOST_WORDS = 100_000
 _STOPS = (".", ",")
 #: White space other than spaces and line feeds.
 _RARE_SPACE = re.compile("[\t\x0b\x0c\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
-class _State(dict):
-    """Byte to the next state and the tokens emitted on the way there.
+class Transducer:
+    """Encodes byte strings by a vocabulary of ranked tokens (bytes to id, lower ids merged first).
 
-    `ways` holds (vocabulary tree node, last whole token, tokens not yet emitted) for each way on, and
-    last the one in which a token ends here.
+    A state stands for all ways on: for each, the node reached in the tree of tokens, the last whole token, and the
+    tokens not yet emitted. The first way is the one in which a token ends here. States are kept as packed numbers,
+    which takes a fraction of the memory of objects.
     """
 
-    __slots__ = ("ways", "grow")
-
-    def __init__(self, ways: tuple, grow):
-        self.ways, self.grow = ways, grow
-
-    def __missing__(self, byte: int) -> tuple[_State, tuple[int, ...]]:
-        found, kept = self.grow(self, byte)
-        if kept:
-            self[byte] = found
-        return found
-
-
-class Transducer:
-    """Encodes byte strings by a vocabulary of ranked tokens (bytes to id, lower ids merged first)."""
-
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
-        self.children: list[dict[int, int]] = [{}]
-        self.token_at: list[int | None] = [None]
+        self.longest = max(map(len, ranks))
+        #: The tree of tokens: node << 8 | byte to the next node, the token that ends at a node, and inner nodes.
+        self.children: dict[int, int] = {}
+        self.token_at = array("i", [-1])
+        self.inner = bytearray(1)
+        #: The two tokens whose merge gives a token; none for single bytes.
+        self.halves: dict[int, tuple[int, int]] = {}
         for token, i in ranks.items():
-            if self._merged(token) != [i]:
+            parts = self._merged(token)
+            if parts is None:
                 continue  # no merges lead to it, so it can only stand for a whole run
+            if len(parts) == 2:
+                self.halves[i] = parts
             node = 0
             for byte in token:
-                if byte not in self.children[node]:
-                    self.children[node][byte] = len(self.children)
-                    self.children.append({})
-                    self.token_at.append(None)
-                node = self.children[node][byte]
+                self.inner[node] = 1
+                if (node << 8 | byte) not in self.children:
+                    self.children[node << 8 | byte] = len(self.inner)
+                    self.token_at.append(-1)
+                    self.inner.append(0)
+                node = self.children[node << 8 | byte]
             self.token_at[node] = i
-        self.neighbours: dict[int, bool] = {}
-        self.start = _State(((0, None, ()),), self._step)
-        self.states = {self.start.ways: self.start}
-
-    def _merged(self, piece: bytes) -> list[int]:
-        """Merge the pair of lowest rank until none is left; for tokens and pairs of tokens only."""
-        parts = [piece[i : i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
+        self.numbers: dict[bytes, int] = {}
+        self.ways: list[bytes] = []
+        #: state << 8 | byte to the next state, or to its complement when tokens are emitted on the way there.
+        self.moves: dict[int, int] = {}
+        self.outputs: dict[int, tuple[int, ...]] = {}
+        self._state([(0, -1, ())])
+
+    def _merged(self, token: bytes) -> tuple[int, ...] | None:
+        """The last two parts from which merges by rank make a token (one for a single byte); none if they don't make it."""
+        parts = [token[i : i + 1] for i in range(len(token))]
+        while len(parts) > 2:
             rank, at = min((self.ranks.get(a + b, 1 << 62), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
             if rank == 1 << 62:
-                break
+                return None
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[p] for p in parts]
+        return tuple(self.ranks[p] for p in parts)
+
+    def _may_follow(self, left: int, right: int) -> bool:
+        """Whether merges leave two neighbouring tokens apart.
 
-    def _may_follow(self, before: int | None, token: int) -> bool:
-        if before is None:
+        Merges are undone from the last one back. At each step, the parts that then met at the border must not have
+        a merge that comes before those which took them up; of two equal merges, the one further left comes first.
+        """
+        if left < 0:
             return True
-        pair = before << 32 | token
-        known = self.neighbours.get(pair)
-        if known is None:
-            if len(self.neighbours) >= MOST_PAIRS:
-                self.neighbours.clear()
-            known = self.neighbours[pair] = self._merged(self.tokens[before] + self.tokens[token]) == [before, token]
-        return known
-
-    def _step(self, state: _State, byte: int) -> tuple[tuple[_State, tuple[int, ...]], bool]:
+        left_end = right_end = 1 << 62
+        while True:
+            across = self.ranks.get(self.tokens[left] + self.tokens[right])
+            if across is not None and across < left_end and across <= right_end:
+                return False
+            if left in self.halves and (left > right or right not in self.halves):
+                left_end, left = left, self.halves[left][1]
+            elif right in self.halves:
+                right_end, right = right, self.halves[right][0]
+            else:
+                return True
+
+    def _state(self, ways: list[tuple[int, int, tuple[int, ...]]]) -> int:
+        """The number of the state with these ways on."""
+        packed = array("i", [x for node, before, waiting in ways for x in (node, before, len(waiting), *waiting)]).tobytes()
+        number = self.numbers.setdefault(packed, len(self.ways))
+        if number == len(self.ways):
+            self.ways.append(packed)
+        return number
+
+    def _ways(self, state: int) -> Iterator[tuple[int, int, tuple[int, ...]]]:
+        packed, at = array("i", self.ways[state]), 0
+        while at < len(packed):
+            end = at + 3 + packed[at + 2]
+            yield packed[at], packed[at + 1], tuple(packed[at + 3 : end])
+            at = end
+
+    def _grow(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+        """The next state and the tokens emitted on the way there, worked out and kept."""
         ways, ended = [], None
-        for node, before, waiting in state.ways:
-            child = self.children[node].get(byte)
+        for node, before, waiting in self._ways(state):
+            child = self.children.get(node << 8 | byte)
             if child is None:
                 continue
             token = self.token_at[child]
-            if ended is None and token is not None and self._may_follow(before, token):
+            if ended is None and token >= 0 and self._may_follow(before, token):
                 ended = (0, token, (*waiting, token))
-            if self.children[child]:
+            if self.inner[child]:
                 ways.append((child, before, waiting))
-        ways.append(ended)
+        ways.insert(0, ended)
         agreed, shortest = 0, min(len(w[2]) for w in ways)
         while agreed < shortest and len({w[2][agreed] for w in ways}) == 1:
             agreed += 1
         emitted = ended[2][:agreed]
-        key = tuple((node, before, waiting[agreed:]) for node, before, waiting in ways)
-        to, kept = self.states.get(key), True
-        if to is None:
-            to, kept = _State(key, self._step), len(self.states) < MOST_STATES
-            if kept:
-                self.states[key] = to
-        return (to, emitted), kept
+        to = self._state([(node, before, waiting[agreed:]) for node, before, waiting in ways])
+        move = state << 8 | byte
+        self.moves[move] = ~to if emitted else to
+        if emitted:
+            self.outputs[move] = emitted
+        return to, emitted
+
+    def _directly(self, piece: bytes) -> list[int]:
+        """The ids of a run from the last token of each of its prefixes, without states."""
+        lasts = [-1]
+        for end in range(1, len(piece) + 1):
+            for start in range(end - 1, max(0, end - self.longest) - 1, -1):
+                token = self.ranks.get(piece[start:end])
+                if token is not None and (token in self.halves or end - start == 1) and self._may_follow(lasts[start], token):
+                    lasts.append(token)
+                    break
+        ids, end = [], len(piece)
+        while end:
+            ids.append(lasts[end])
+            end -= len(self.tokens[lasts[end]])
+        return ids[::-1]
 
     def encode(self, piece: bytes) -> list[int]:
         """The ids of one run of the split pattern."""
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        state, ids = self.start, []
+        state, ids, moves = 0, [], self.moves
         for byte in piece:
-            state, emitted = state[byte]
-            if emitted:
+            to = moves.get(state << 8 | byte)
+            if to is None:
+                if len(self.ways) >= MOST_STATES:
+                    return self._directly(piece)
+                to, emitted = self._grow(state, byte)
                 ids += emitted
-        ids += state.ways[-1][2]
+            elif to < 0:
+                ids += self.outputs[state << 8 | byte]
+                to = ~to
+            state = to
+        packed = array("i", self.ways[state])
+        ids += packed[3 : 3 + packed[2]]
         return ids
 
 
 class _Words(dict):
-    """Ids, as little-endian 32-bit integers, of words that follow a space, or start with a line feed."""
+    """Ids, as little-endian 32-bit integers, of words that follow a space, or start with a line feed.
+
+    When MOST_WORDS have been added, they become the former ones; a former word that comes again is taken over, so
+    frequent words stay known.
+    """
 
     def __init__(self, transducer: Transducer):
         self.transducer = transducer
+        self.former: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
         encode = self.transducer.encode
@@ -154,8 +203,11 @@ class _Words(dict):
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MOST_WORDS:
+            self.former = dict(self)
             self.clear()
-        if word[-1:] in _STOPS and word[:-1].isalpha():
+        if (found := self.former.get(word)) is not None:
+            pass
+        elif word[-1:] in _STOPS and word[:-1].isalpha():
             found = self[word[:-1]] + self.ids(word[-1])
         else:
             found = self.ids(word if word[:1] == "\n" else " " + word)
