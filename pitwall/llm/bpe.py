@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 #: Runs that are encoded separately: contractions, letters, digits, other signs, and white space.
 PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: States and encoded words that a process keeps.
-MOST_STATES = 130_000
-MOST_WORDS = 100_000
+MOST_STATES = 160_000
+MOST_WORDS = 120_000
 _STOPS = (".", ",")
 #: White space other than spaces and line feeds.
 _RARE_SPACE = re.compile("[\t\x0b\x0c\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
