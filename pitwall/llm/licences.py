@@ -1,9 +1,10 @@
 """Licence notices in documents, by a trained paragraph classifier and a comparison with templates.
 
 A multinomial logistic regression over hashed word n-grams is trained on the licence templates, each in
-several cuts, and on distinct paragraphs of the corpus that resemble none of them. The probability from
-which a family is believed is calibrated on all such paragraphs of the corpus, so that few of them pass. A
-prediction counts only if the paragraph also shares enough words with a template of its family.
+several cuts, and on distinct paragraphs of the corpus that resemble none of them. All paragraphs are scored once; the
+few that look like a licence are stored. From those among them that resemble no template comes the probability
+from which a family is believed, so that only a small share of all paragraphs can pass by mistake. A prediction
+counts only if the paragraph also shares enough words with a template of its family.
 
 Everything runs as DataFrame expressions and Spark ML's own transformers.
 """
@@ -19,6 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.operators.partitions import stage
+
 #: Common notices of each licence family.
 TEMPLATES = {
     "apache": ["Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
@@ -42,8 +45,10 @@ TEMPLATES = {
 UNKNOWN = "unknown"
 #: Distinct paragraphs of the corpus, at most, that the unknown class is trained on.
 SAMPLE = 2000
-#: Share of unknown paragraphs that may pass for a licence before the comparison with templates.
+#: Unknown paragraphs that may pass for a licence before the comparison with templates, as a share of all paragraphs.
 FALSE_SHARE = 0.001
+#: Least probability of a licence.
+LEAST_CHANCE = 0.5
 #: Least share of words in common with a template, of the shorter of the two.
 LIKENESS = 0.7
 FEATURES = 1 << 14
@@ -72,7 +77,6 @@ def paragraphs(docs: DataFrame) -> DataFrame:
 class LicenceModel:
     stages: PipelineModel
     families: list[str]
-    threshold: float
 
 
 def _features() -> PipelineModel:
@@ -81,7 +85,7 @@ def _features() -> PipelineModel:
 
 
 def train(docs: DataFrame) -> LicenceModel:
-    """Fit the classifier to the templates and to up to SAMPLE distinct paragraphs of `docs`, taken by hash, and calibrate it on all."""
+    """Fit the classifier to the templates and to up to SAMPLE distinct paragraphs of `docs`, taken by hash."""
     spark = docs.sparkSession
     families = [UNKNOWN, *TEMPLATES]
     notices = spark.createDataFrame([(float(families.index(f)), t) for f, texts in TEMPLATES.items() for t in texts], "label double, text string")
@@ -98,10 +102,16 @@ def train(docs: DataFrame) -> LicenceModel:
     model = LogisticRegression(featuresCol="grams_tf", weightCol="weight", family="multinomial", regParam=0.001, maxIter=40, probabilityCol="chances",
                                rawPredictionCol="scores").fit(data)
     stages = PipelineModel([*features.stages, model])
-    families = families[: model.numClasses]
-    chances = stages.transform(paragraphs(docs).select("words").filter(strange)).select((1 - vector_to_array("chances")[0]).alias("chance"))
-    limit = chances.agg(F.percentile_approx("chance", 1 - FALSE_SHARE, int(100 / FALSE_SHARE))).first()[0]
-    return LicenceModel(stages, families, max(0.5, limit or 0.0))
+    return LicenceModel(stages, families[: model.numClasses])
+
+
+def _threshold(candidates: DataFrame, paragraphs: int) -> float:
+    """The chance that only FALSE_SHARE of all paragraphs reach without resembling a template, LEAST_CHANCE at least."""
+    unlike = candidates.filter(F.col("closest") < LIKENESS / 2)
+    found, allowed = unlike.count(), paragraphs * FALSE_SHARE
+    if found <= allowed:
+        return LEAST_CHANCE
+    return unlike.agg(F.percentile_approx("licence", 1 - allowed / found, 10_000)).first()[0]
 
 
 def licence_notices(docs: DataFrame, model: LicenceModel | None = None) -> DataFrame:
@@ -112,9 +122,14 @@ def licence_notices(docs: DataFrame, model: LicenceModel | None = None) -> DataF
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     model = model or train(docs)
-    scored = (model.stages.transform(paragraphs(docs)).select("doc_id", "paragraph", "words", "prediction", vector_to_array("chances").alias("chances"))
-              .filter((F.col("prediction") > 0) & (1 - F.col("chances")[0] >= model.threshold)))
+    scored = model.stages.transform(paragraphs(docs)).select("doc_id", "paragraph", "words", "prediction", vector_to_array("chances").alias("chances"))
+    likely = (scored.withColumn("licence", 1 - F.col("chances")[0]).filter((F.col("prediction") > 0) & (F.col("licence") >= LEAST_CHANCE))
+              .withColumn("closest", _likeness(F.col("words"), list(TEMPLATES))))
+    candidates, _ = stage(docs.sparkSession, likely, "licence-candidates")
+    # Lines with a letter or digit are those that have a word.
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("line")).filter(F.col("line").rlike(r"[\p{L}\p{N}]")).count()
     family = F.element_at(F.array(*map(F.lit, model.families)), F.col("prediction").cast("int") + 1)
     likeness = F.coalesce(*[F.when(F.col("family") == f, _likeness(F.col("words"), [f])) for f in TEMPLATES])
-    return (scored.select("doc_id", "paragraph", "words", family.alias("family"), F.col("chances")[F.col("prediction").cast("int")].alias("chance"))
+    return (candidates.filter(F.col("licence") >= _threshold(candidates, lines))
+            .select("doc_id", "paragraph", "words", family.alias("family"), F.col("chances")[F.col("prediction").cast("int")].alias("chance"))
             .withColumn("likeness", likeness).filter(F.col("likeness") >= LIKENESS).drop("words"))
