@@ -34,6 +34,10 @@ _ARTICLES = {"article", "main"}
 #: Words in a class, id or role that mark furniture.
 _MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|menu|nav\w*|newsletter|notice|"
                     r"popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+#: Words that make a marked name describe a layout: `has-sidebar` or `comments-open` may stand on the page's own wrapper.
+_LAYOUT = re.compile(r"(?:^|[_-])(?:closed|content|has|layout|main|no|open|page|results|with|without|wrap|wrapper)(?=$|[_-])", re.I)
+#: Elements nested deeper than this are taken for neighbours, as browsers do.
+MOST_DEPTH = 128
 #: Furniture that frames a whole page and never stands inside an article.
 _FRAME = re.compile(r"(?:^|\s)(?:menu|nav|navbar|navigation|sidebar)(?=$|\s)", re.I)
 
@@ -44,10 +48,13 @@ class _Node:
     parent: _Node | None
     path: str
     furniture: bool
+    wrapper: _Node | None = None  # the innermost element around that is furniture unless it holds most of the text
+    depth: int = 0
     container: _Node | None = None
     score: float = 0.0
     own: int = 0  # text blocks directly inside, and at any depth
     held: int = 0
+    size: int = 0  # characters inside, kept for wrappers
     frames: bool = False
 
 
@@ -61,14 +68,11 @@ def _outwards(node: _Node | None) -> Iterator[_Node]:
 def _blocks(page: str) -> tuple[list[tuple[_Node, str]], list[_Node]]:
     """Text blocks outside furniture with their innermost container, and all containers, in page order."""
     top = _Node("", None, "", False)
-    top.container, node, containers, blocks, parts, at = top, top, [top], [], [], 0
+    top.container, node, containers, found_blocks, parts, at = top, top, [top], [], [], 0
 
     def flush():
         if parts and (text := " ".join(html.unescape("".join(parts)).split())):
-            blocks.append((node.container, text))
-            node.container.own += 1
-            for outer in _outwards(node.container):
-                outer.held += 1
+            found_blocks.append((node.container, text, node.wrapper))
         parts.clear()
 
     while at < len(page):
@@ -81,17 +85,19 @@ def _blocks(page: str) -> tuple[list[tuple[_Node, str]], list[_Node]]:
         if found[2] is None:
             continue
         tag = found[2].lower()
-        if tag in _INLINE and not (tag not in _VOID and _marked(found[3])):
-            if tag == "br":
-                parts.append(" ")
+        if tag in _INLINE:
+            # Only furniture, such as an advert in a span, and what stands inside it is followed to its end.
+            if found[1]:
+                if node.tag in _INLINE:
+                    node = _closed(node, tag)
+            elif tag in _VOID:
+                parts.append(" " if tag == "br" and not node.furniture else "")
+            elif node.tag in _INLINE or _furniture_names(_names(found[3])) is True:
+                node = _Node(tag, node, node.path, True, node.wrapper, node.depth + 1, node.container)
             continue
         flush()
         if found[1]:
-            open_node = node
-            while open_node.parent and open_node.tag != tag:
-                open_node = open_node.parent
-            if open_node.parent:
-                node = open_node.parent
+            node = _closed(node, tag)
         elif tag in _RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
@@ -102,23 +108,60 @@ def _blocks(page: str) -> tuple[list[tuple[_Node, str]], list[_Node]]:
                     open_node = open_node.parent
                 if open_node.tag in (tag, "p") and open_node.parent:
                     node = open_node.parent
-            names = " ".join(x for groups in _NAMES.findall(found[3]) for x in groups if x) if found[3] else ""
-            furniture = node.furniture or tag in _FURNITURE or (tag not in ("html", "body") and bool(_MARKS.search(names)))
+            if node.depth >= MOST_DEPTH:
+                node = node.parent
+            names = _names(found[3])
+            marked = tag not in ("html", "body") and _furniture_names(names)
+            furniture = node.furniture or tag in _FURNITURE or marked is True
             step = ".".join([tag, *sorted({re.sub(r"\d+", "", x.lower()) for x in names.split()})])
             if furniture and not node.furniture and (tag == "nav" or _FRAME.search(names)):
                 for outer in _outwards(node.container):
                     outer.frames = True
-            node = _Node(tag, node, f"{node.path}>{step}" if tag in _CONTAINERS else node.path, furniture, node.container)
+            node = _Node(tag, node, f"{node.path}>{step}" if tag in _CONTAINERS else node.path, furniture, node.wrapper, node.depth + 1, node.container)
+            if marked is None:
+                node.wrapper = node
             if tag in _CONTAINERS:
                 node.container = node
                 containers.append(node)
     flush()
-    return blocks, containers
-
-
-def _marked(attributes: str) -> bool:
-    """Whether an inline element is furniture, as an advert in a span is."""
-    return bool(attributes) and any(_MARKS.search(x) for groups in _NAMES.findall(attributes) for x in groups if x)
+    return _outside_furniture(found_blocks), containers
+
+
+def _closed(node: _Node, tag: str) -> _Node:
+    """Where an end tag leads: out of the innermost open element of its kind, or nowhere if none is open."""
+    open_node = node
+    while open_node.parent and open_node.tag != tag:
+        open_node = open_node.parent
+    return open_node.parent or node
+
+
+def _names(attributes: str | None) -> str:
+    return " ".join(x for groups in _NAMES.findall(attributes) for x in groups if x) if attributes else ""
+
+
+def _furniture_names(names: str) -> bool | None:
+    """Whether classes, id and role mark furniture; None if only names that describe a layout do."""
+    if not names or not _MARKS.search(names):
+        return False
+    return True if any(_MARKS.search(x) and not _LAYOUT.search(x) for x in names.split()) else None
+
+
+def _outside_furniture(found: list[tuple[_Node, str, _Node | None]]) -> list[tuple[_Node, str]]:
+    """The blocks whose wrappers hold more than half of the text, counted in their containers."""
+    total = sum(len(text) for _, text, _ in found)
+    for _, text, wrapper in found:
+        while wrapper:
+            wrapper.size += len(text)
+            wrapper = wrapper.parent.wrapper
+    blocks = []
+    for container, text, wrapper in found:
+        # The innermost wrapper is the smallest.
+        if wrapper is None or 2 * wrapper.size > total:
+            blocks.append((container, text))
+            container.own += 1
+            for outer in _outwards(container):
+                outer.held += 1
+    return blocks
 
 
 def _best(blocks: list[tuple[_Node, str]], containers: list[_Node]) -> _Node | None:

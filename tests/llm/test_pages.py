@@ -57,3 +57,21 @@ def test_archives_store_each_payload_once(spark, tmp_path):
         assert (bytes(r.payload), r.payload_bytes, r.payload_digest) == (payload, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
     write_archives(pages, str(tmp_path / "large"), least_bytes=1)
     assert {r.page_id: r.record_type for r in read_archives(spark, str(tmp_path / "large")).collect()}[5] == "response"
+
+
+def test_inline_furniture_ends_at_its_end_tag():
+    assert main_text('<article><a class="share">Share <b>now</b></a><p>story</p></article>', None) == "story"
+    assert main_text('<p>see <a role="search">this</a> and <span class="ad">buy <span>a lot</span> now</span>more</p>', None) == "see and more"
+
+
+def test_layout_names_on_wrappers_keep_the_article():
+    page = "<body><div class='{}'><article><h1>Head</h1><p>The story is long enough.</p></article><div class='sidebar'><p>Links</p></div></div></body>"
+    for name in ("content-sidebar-wrap", "has-sidebar", "no-sidebar", "comments-open", "search-results"):
+        assert main_text(page.format(name), None) == "Head\nThe story is long enough."
+    assert main_text(page.format("sidebar"), None) == ""
+    beside = "<body><article><p>The story is long enough.</p></article><div class='comments-wrapper'><p>One remark</p></div></body>"
+    assert main_text(beside, None) == "The story is long enough."
+
+
+def test_very_deep_pages_keep_their_text():
+    assert main_text("<div>x " * 3000, None).count("x") == 3000
