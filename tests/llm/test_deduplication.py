@@ -111,3 +111,19 @@ def test_components_of_a_long_chain_and_odd_links(spark):
 def test_empty_tables(no_docs):
     for table in (similar_documents(no_docs), without_repeats(no_docs), without_repeated_lines(no_docs)):
         assert table.collect() == []
+
+
+def test_single_lines_stay_at_their_first_place_only(docs, texts):
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        lines, kept = (text or "").split("\n"), []
+        for line in lines:
+            if not line.strip(" ") or line not in seen:
+                kept.append(line)
+            if line.strip(" "):
+                seen.add(line)
+        left = text if text is None or len(kept) == len(lines) else "\n".join(kept) if any(x.strip(" ") for x in kept) else ""
+        expected[3 * i] = (left, len(lines) - len(kept))
+    found = without_repeated_lines(docs, run=1).collect()
+    assert len(found) == len(texts) + 2
+    assert {r.doc_id: (r.text, r.n_removed) for r in found if r.doc_id is not None} == expected
