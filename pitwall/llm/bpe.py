@@ -13,8 +13,10 @@ import base64
 import codecs
 import re
 import sys
+import threading
 from array import array
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import cached_property, lru_cache, partial
 from itertools import islice
 
@@ -29,6 +31,8 @@ PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 #: States and encoded words that a process keeps.
 MOST_STATES = 160_000
 MOST_WORDS = 120_000
+#: How long a process keeps a tokenizer that it doesn't use.
+IDLE_SECONDS = 5
 _STOPS = (".", ",")
 #: White space other than spaces and line feeds.
 _RARE_SPACE = re.compile("[\t\x0b\x0c\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
@@ -244,26 +248,44 @@ class Tokenizer:
 
 @lru_cache(1)
 def _tokenizer(vocabulary: bytes) -> Tokenizer:
-    """One tokenizer for all tasks of a Python process."""
     return Tokenizer(vocabulary)
 
 
+_release: list[threading.Timer] = []
+
+
+@contextmanager
+def _shared_tokenizer(vocabulary: bytes) -> Iterator[Tokenizer]:
+    """One tokenizer for all tasks of a Python process.
+
+    Spark keeps such processes for other work, so the tokenizer goes when no task has used it for IDLE_SECONDS.
+    """
+    while _release:
+        _release.pop().cancel()
+    try:
+        yield _tokenizer(vocabulary)
+    finally:
+        _release.append(threading.Timer(IDLE_SECONDS, _tokenizer.cache_clear))
+        _release[-1].daemon = True
+        _release[-1].start()
+
+
 def _encoded(batches, vocabulary: bytes):
-    tokenizer = _tokenizer(vocabulary)
-    for batch in batches:
-        for start in range(0, len(batch), 1000):
-            part = batch.slice(start, 1000)
-            ids = pa.array([tokenizer.encode(x.as_py() or "") for x in part.column("text")], pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
+    with _shared_tokenizer(vocabulary) as tokenizer:
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                part = batch.slice(start, 1000)
+                ids = pa.array([tokenizer.encode(x.as_py() or "") for x in part.column("text")], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
 
 
 def _decoded(batches, vocabulary: bytes):
-    tokenizer = _tokenizer(vocabulary)
-    for batch in batches:
-        for start in range(0, len(batch), 1000):
-            part = batch.slice(start, 1000)
-            texts = pa.array(["".join(tokenizer.decode(memoryview(x.as_py() or b"").cast("I"))) for x in part.column("ids")], pa.string())
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), texts], ["doc_id", "ids", "text"])
+    with _shared_tokenizer(vocabulary) as tokenizer:
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                part = batch.slice(start, 1000)
+                texts = pa.array(["".join(tokenizer.decode(memoryview(x.as_py() or b"").cast("I"))) for x in part.column("ids")], pa.string())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), texts], ["doc_id", "ids", "text"])
 
 
 def read_vocabulary(path: str) -> bytes:
@@ -283,19 +305,19 @@ def decode(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
 
 
 def _checked(batches, vocabulary: bytes):
-    tokenizer = _tokenizer(vocabulary)
-    for batch in batches:
-        for start in range(0, len(batch), 1000):
-            part = batch.slice(start, 1000)
-            encoded = []
-            for doc_id, text in zip(part.column("doc_id"), part.column("text")):
-                text = text.as_py() or ""
-                encoded.append(tokenizer.encode(text))
-                if "".join(tokenizer.decode(memoryview(encoded[-1]).cast("I"))) != text:
-                    raise ValueError(f"the ids of document {doc_id} don't give back its text")
-            counts = [len(x) // 4 for x in encoded]
-            ids = pa.ListArray.from_arrays(np.cumsum([0, *counts], dtype=np.int32), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, pa.array(counts, pa.int64())], ["doc_id", "ids", "n_tokens"])
+    with _shared_tokenizer(vocabulary) as tokenizer:
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                part = batch.slice(start, 1000)
+                encoded = []
+                for doc_id, text in zip(part.column("doc_id"), part.column("text")):
+                    text = text.as_py() or ""
+                    encoded.append(tokenizer.encode(text))
+                    if "".join(tokenizer.decode(memoryview(encoded[-1]).cast("I"))) != text:
+                        raise ValueError(f"the ids of document {doc_id} don't give back its text")
+                counts = [len(x) // 4 for x in encoded]
+                ids = pa.ListArray.from_arrays(np.cumsum([0, *counts], dtype=np.int32), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, pa.array(counts, pa.int64())], ["doc_id", "ids", "n_tokens"])
 
 
 def checked(docs: DataFrame, vocabulary: bytes) -> DataFrame:
