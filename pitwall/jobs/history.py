@@ -65,7 +65,7 @@ FROM (SELECT *, sum(CASE WHEN same AND number = before + 1 THEN 0 ELSE 1 END) OV
 GROUP BY id, run"""
 
 
-DIMENSION_HISTORY_SQL = " UNION ALL ".join(_versions_sql(feed, FEEDS[feed].columns[0]) for feed in DIMENSIONS)
+DIMENSION_HISTORY_SQL = " UNION ALL ".join(_versions_sql(feed, f"{feed[:-1]}Id") for feed in DIMENSIONS)
 
 #: Every drop's state in full, joined to the drop's dimensions, and then cut into runs.
 RACE_RESULTS_HISTORY_SQL = PROCESSED + """,
