@@ -28,8 +28,8 @@ from pitwall.llm.words import gram_hashes, mix, word_blocks
 
 #: Ratio of the largest to the smallest set of a size band.
 BAND_RATIO = 1.5
-#: Documents of one band and block in a tile; a tile holds two blocks at most.
-BLOCK_ROWS = 1000
+#: Documents of one band and block in a tile, and items in their sets; a tile holds two blocks at most.
+BLOCK_ROWS, BLOCK_ITEMS = 1000, 1_000_000
 #: 64-bit words in a document's bitmap.
 BITMAP_WORDS = 16
 
@@ -157,14 +157,15 @@ def _link_tile(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
 def _tiled(members: DataFrame) -> DataFrame:
     """Give each member the tiles it takes part in.
 
-    A neighbourhood of up to BLOCK_ROWS documents is one tile. A larger one is dealt into blocks by size
-    band and hash; a tile is a pair of blocks of the same or of adjacent bands, the only ones whose
-    sizes can match.
+    A neighbourhood of up to BLOCK_ROWS documents and BLOCK_ITEMS items is one tile. A larger one is dealt
+    into blocks by size band and hash; a tile is a pair of blocks of the same or of adjacent bands, the only
+    ones whose sizes can match.
     """
     sized = members.withColumn("band", F.floor(F.log(F.col("n_shingles").cast("double")) / F.lit(float(np.log(BAND_RATIO)))))
-    counts = sized.groupBy("hood", "band").agg(F.count(F.lit(1)).alias("n"))
-    blocks = counts.groupBy("hood").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct(
-        "band", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")))).alias("blocks"))
+    filled = F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_ITEMS)
+    counts = sized.groupBy("hood", "band").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("items"), F.ceil(filled).alias("blocks"))
+    blocks = counts.groupBy("hood").agg(((F.sum("n") <= BLOCK_ROWS) & (F.sum("items") <= BLOCK_ITEMS)).alias("small"),
+                                        F.map_from_entries(F.collect_list(F.struct("band", "blocks"))).alias("blocks"))
     at = F.pmod(F.xxhash64("doc_id"), F.col("blocks")[F.col("band")])
     name = lambda band, block: F.struct(band.alias("band"), block.cast("long").alias("block"))
     own = name(F.col("band"), at)
@@ -174,7 +175,7 @@ def _tiled(members: DataFrame) -> DataFrame:
     tiles = F.transform(partners, lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
     whole = F.array(F.struct(name(F.lit(-1).cast("long"), F.lit(0)).alias("low"), name(F.lit(-1).cast("long"), F.lit(0)).alias("high")))
     dealt = sized.join(blocks, "hood").select(
-        "hood", "doc_id", "copies", own.alias("own"), F.explode(F.when(F.col("total") <= BLOCK_ROWS, whole).otherwise(tiles)).alias("tile"))
+        "hood", "doc_id", "copies", own.alias("own"), F.explode(F.when(F.col("small"), whole).otherwise(tiles)).alias("tile"))
     side = F.when(F.col("tile.low") == F.col("tile.high"), 0).when(F.col("own") == F.col("tile.low"), 1).otherwise(2)
     return dealt.select("hood", "doc_id", "copies", "tile", side.alias("side"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pitwall.llm.components import connected_components
-from pitwall.llm.jaccard_join import BLOCK_ROWS, similar_documents
+from pitwall.llm.jaccard_join import BLOCK_ITEMS, BLOCK_ROWS, similar_documents
 from pitwall.llm.line_dedup import without_repeated_lines
 from pitwall.llm.queries import repeated_lines
 from pitwall.llm.substring_dedup import without_repeats
@@ -41,8 +41,9 @@ def test_every_link_of_a_group_is_counted(spark, monkeypatch):
     base = [f"w{i}" for i in range(300)]
     texts = [" ".join([*base[:at], f"own{at}", *base[at + 1 :]]) for at in range(10, 290, 20)]
     docs = spark.createDataFrame(list(enumerate([*texts, texts[0], texts[0]])), "doc_id long, text string")
-    for rows in (BLOCK_ROWS, 4):
+    for rows, items in ((BLOCK_ROWS, BLOCK_ITEMS), (4, BLOCK_ITEMS), (BLOCK_ROWS, 900)):
         monkeypatch.setattr(jaccard_join, "BLOCK_ROWS", rows)
+        monkeypatch.setattr(jaccard_join, "BLOCK_ITEMS", items)
         assert {(r.component_id, r.n_links) for r in similar_documents(docs, 3, 90).collect()} == {(0, len(texts) + 1)}
 
 
