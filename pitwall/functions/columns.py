@@ -56,3 +56,14 @@ def truncate_points(points: Column) -> Column:
 def null_safe_differs(left: Column, right: Column) -> Column:
     """TRUE when two values differ, treating two NULLs as equal."""
     return ~left.eqNullSafe(right)
+
+
+#: Times as feeds write them: laps as m:ss.SSS, and spans of any length as [m:]s.SSS.
+LAP_TIME = r"^(\d{1,2}):([0-5]\d)\.(\d{3})\z"
+TIME_SPAN = r"^(?:(\d+):)?([0-5]?\d)\.(\d{3})\z"
+
+
+def span_ms(text: Column, pattern: str = TIME_SPAN) -> Column:
+    """Milliseconds of a time text as a DOUBLE, so that no number of minutes overflows; NULL if it isn't one."""
+    minutes, seconds, thousandths = [F.regexp_extract(text, pattern, i).try_cast("double") for i in (1, 2, 3)]
+    return F.when(text.rlike(pattern), F.coalesce(minutes, F.lit(0.0)) * 60_000 + seconds * 1000 + thousandths)

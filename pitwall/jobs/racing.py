@@ -76,6 +76,13 @@ def championship_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        p.table("races", columns=["race_id", "race_year", "round"]))
 
 
+def longest_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest runs of wins, podiums and points finishes per driver."""
+    p = processed(spark, tables_dir)
+    return racing.longest_streaks(p.table("results", columns=["race_id", "driver_id", "position", "points"]),
+                                  p.table("races", columns=["race_id", "race_year", "round"]))
+
+
 def qualifying_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best qualifying laps and their gaps to the fastest driver and team-mate."""
     return racing.qualifying_gaps(processed(spark, tables_dir).table(
@@ -286,6 +293,22 @@ SELECT race_year, round, race_id, races_run, driver_id, points, wins,
        points - (SELECT max(points) FROM placed o WHERE o.race_id = p.race_id AND o.place > 1) AS margin
 FROM placed p WHERE place = 1"""
 
+LONGEST_STREAKS_SQL = PROCESSED + """,
+starts AS (
+  SELECT r.driver_id, r.race_id, row_number() OVER (PARTITION BY r.driver_id ORDER BY ra.race_year NULLS LAST, ra.round NULLS LAST, r.race_id) AS n,
+         {'win': bool_or(position = 1), 'podium': bool_or(position BETWEEN 1 AND 3), 'points': bool_or(points > 0)} AS hit
+  FROM p_results r JOIN p_races ra USING (race_id) GROUP BY r.driver_id, r.race_id, ra.race_year, ra.round),
+marked AS (
+  SELECT driver_id, race_id, n, k.kind, coalesce(CASE k.kind WHEN 'win' THEN hit.win WHEN 'podium' THEN hit.podium ELSE hit.points END, FALSE) AS hit
+  FROM starts, (VALUES ('win'), ('podium'), ('points')) k(kind)),
+runs AS (
+  SELECT *, count(*) FILTER (WHERE NOT hit) OVER (PARTITION BY driver_id, kind ORDER BY n) AS misses,
+         max(n) OVER (PARTITION BY driver_id) AS last_start FROM marked)
+SELECT driver_id, kind, count(*) AS starts, arg_min(race_id, n) AS first_race_id, arg_max(race_id, n) AS last_race_id,
+       max(n) = max(last_start) AS ongoing
+FROM runs WHERE hit GROUP BY driver_id, kind, misses
+QUALIFY row_number() OVER (PARTITION BY driver_id, kind ORDER BY count(*) DESC, min(n)) = 1"""
+
 QUALIFYING_GAPS_SQL = PROCESSED + """,
 laps AS (
   SELECT qualify_id, unnest([q1, q2, q3]) AS t FROM p_qualifying),

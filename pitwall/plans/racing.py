@@ -291,6 +291,33 @@ def lap_time_consistency(lap_times: DataFrame, pit_stops: DataFrame) -> DataFram
         F.min("milliseconds").alias("best_ms"))
 
 
+def longest_streaks(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Each driver's longest run of successive starts with a win, a podium or points.
+
+    A start is a race in which the driver has a result; several results there make one start. Missed races and
+    new seasons don't break a run. The earliest of equally long runs counts, and ``ongoing`` tells whether it
+    includes the driver's last start. Drivers without a start of a kind have no row for it.
+    """
+    pos = F.col("position")
+    kinds = {"win": pos == 1, "podium": pos.between(1, 3), "points": F.col("points") > 0}
+    starts = (results.join(races.select("race_id", "race_year", "round"), "race_id")
+              .groupBy("driver_id", "race_year", "round", "race_id")
+              .agg(F.array_compact(F.array(*[F.when(F.bool_or(hit), F.lit(kind)) for kind, hit in kinds.items()])).alias("kinds")))
+    career = Window.partitionBy("driver_id")
+    in_order = career.orderBy(*[F.asc_nulls_last(c) for c in ("race_year", "round", "race_id")])
+    numbered = starts.select("driver_id", "race_id", "kinds", F.row_number().over(in_order).alias("n"),
+                             F.count(F.lit(1)).over(career).alias("career"))
+    hits = numbered.withColumn("kind", F.explode("kinds"))
+    # Successive starts of a kind share the difference between their place among all starts and among that kind's.
+    run = F.col("n") - F.row_number().over(Window.partitionBy("driver_id", "kind").orderBy("n"))
+    runs = hits.withColumn("run", run).groupBy("driver_id", "kind", "run").agg(
+        F.count(F.lit(1)).alias("starts"), F.min_by("race_id", "n").alias("first_race_id"),
+        F.max_by("race_id", "n").alias("last_race_id"), (F.max("n") == F.max("career")).alias("ongoing"))
+    best = runs.groupBy("driver_id", "kind").agg(
+        F.max(F.struct("starts", -F.col("run"), "first_race_id", "last_race_id", "ongoing")).alias("best"))
+    return best.select("driver_id", "kind", *[F.col(f"best.{c}") for c in ("starts", "first_race_id", "last_race_id", "ongoing")])
+
+
 def qualifying_gaps(qualifying: DataFrame) -> DataFrame:
     """Each driver's best qualifying lap, and its gap to the race's fastest and to the fastest team-mate."""
     def lap_ms(text: str):

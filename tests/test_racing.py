@@ -1,5 +1,5 @@
 from pitwall.plans.racing import (
-    championship_leaders, driver_stints, lap_position_changes, pit_stop_loss, race_gaps, teammate_comparison)
+    championship_leaders, driver_stints, lap_position_changes, longest_streaks, pit_stop_loss, race_gaps, teammate_comparison)
 
 LAPS = "race_id BIGINT, driver_id BIGINT, lap INT, position INT, milliseconds INT"
 
@@ -60,3 +60,12 @@ def test_leader_who_misses_a_race_keeps_the_lead(spark):
     races = spark.createDataFrame([(10, 2020, 1), (11, 2020, 2), (12, 2020, 3)], "race_id BIGINT, race_year INT, round INT")
     got = sorted((r.race_id, r.driver_id, r.points, r.margin) for r in championship_leaders(results, races).collect())
     assert got == [(10, 1, 25.0, 7.0), (11, 1, 25.0, 5.0), (12, 2, 45.0, 20.0)]
+
+
+def test_streaks_last_over_missed_races_and_seasons(spark):
+    # Made-up careers: driver 1 wins twice around a missed race and a new season, retires, and wins again.
+    races = spark.createDataFrame([(10, 2019, 1), (11, 2019, 2), (12, 2020, 1), (13, 2020, 2), (14, 2020, 3)], "race_id BIGINT, race_year INT, round INT")
+    rows = [(10, 1, 1, 25.0), (12, 1, 1, 25.0), (12, 1, None, 0.0), (13, 1, None, None), (14, 1, 1, 25.0), (11, 2, 4, 0.0), (99, 2, 1, 25.0)]
+    results = spark.createDataFrame(rows, "race_id BIGINT, driver_id BIGINT, position INT, points FLOAT")
+    got = sorted(tuple(r) for r in longest_streaks(results, races).collect())
+    assert got == [(1, kind, 2, 10, 12, False) for kind in ("podium", "points", "win")]

@@ -37,6 +37,7 @@ CASES = {
     "pit_stop_loss": (racing.pit_stop_loss, racing.PIT_STOP_LOSS_SQL),
     "race_gaps": (racing.race_gaps, racing.RACE_GAPS_SQL),
     "championship_leaders": (racing.championship_leaders, racing.CHAMPIONSHIP_LEADERS_SQL),
+    "longest_streaks": (racing.longest_streaks, racing.LONGEST_STREAKS_SQL),
     "qualifying_gaps": (racing.qualifying_gaps, racing.QUALIFYING_GAPS_SQL),
     "driver_season_points": (racing.driver_season_points, racing.DRIVER_SEASON_POINTS_SQL),
     "season_champions": (racing.season_champions, racing.SEASON_CHAMPIONS_SQL),
@@ -48,6 +49,8 @@ CASES = {
     "orphan_results_report": (quality.orphan_results_report, quality.ORPHAN_RESULTS_REPORT_SQL),
     "duplicate_results_report": (quality.duplicate_results_report, quality.DUPLICATE_RESULTS_REPORT_SQL),
     "late_corrections_report": (quality.late_corrections_report, quality.LATE_CORRECTIONS_REPORT_SQL),
+    "timing_reconciliation": (quality.timing_reconciliation, quality.TIMING_RECONCILIATION_SQL),
+    "check_drop": (quality.check_drop, quality.CHECK_DROP_SQL),
     "dimension_drop_diff": (quality.dimension_drop_diff, quality.DIMENSION_DROP_DIFF_SQL),
     "approx_distinct_drivers": (insights.approx_distinct_drivers, insights.APPROX_DISTINCT_DRIVERS_SQL),
     "teammate_network": (insights.teammate_network, insights.TEAMMATE_NETWORK_SQL),
