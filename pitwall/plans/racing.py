@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.operators.joins import split_join
 from pitwall.operators.ranking import rank_within
 
 RACE_DRIVER = ["race_id", "driver_id"]
@@ -192,24 +193,20 @@ def race_gaps(lap_times: DataFrame) -> DataFrame:
 def teammate_comparison(results: DataFrame, races: DataFrame) -> DataFrame:
     """Per season, team and driver: team-mates faced and beaten across shared races.
 
-    Team-mates are the other results of the same race and constructor. A
-    window over each (race, constructor) counts them and ranks finishing
-    order, so no pairs are formed.
+    Team-mates are the other results of the same race and constructor; a result without a constructor has none.
+    Those beaten are counted by ranks that need no window over a whole team, as a long race's largest team may
+    hold a large share of all results.
     """
     rows = _known_races(results, races).select("race_year", "race_id", "constructor_id", "driver_id",
-                                                "position_order")
-    car = Window.partitionBy("race_id", "constructor_id")
-    upto = car.orderBy("position_order").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    order = F.col("position_order")
-    beaten = F.when(order.isNull(), F.lit(0)).otherwise(
-        F.count(order).over(car) - F.count(order).over(upto))
-    per_result = rows.select("race_year", "constructor_id", "driver_id",
-                             (F.count(F.lit(1)).over(car) - 1).alias("mates"),
-                             beaten.alias("beaten"))
-    return per_result.groupBy("race_year", "constructor_id", "driver_id").agg(
-        F.count(F.lit(1)).alias("starts"),
-        F.sum("mates").cast("bigint").alias("teammate_starts"),
-        F.sum("beaten").cast("bigint").alias("teammates_beaten"))
+                                                "position_order").checkpoint()
+    car, driver = ["race_id", "constructor_id"], ["race_year", "constructor_id", "driver_id"]
+    sizes = rows.groupBy(*car).agg((F.count(F.lit(1)) - 1).alias("mates"))
+    faced = split_join(rows, sizes, car, "left").select(
+        *driver, F.lit(1).alias("starts"), F.coalesce("mates", F.lit(0)).alias("mates"), F.lit(0).alias("beaten"))
+    behind = rank_within(rows.withColumn("from_last", -F.col("position_order")), car, "from_last").select(
+        *driver, F.lit(0).alias("starts"), F.lit(0).alias("mates"), (F.col("rank") - 1).alias("beaten"))
+    return faced.unionByName(behind).groupBy(*driver).agg(
+        F.sum("starts").alias("starts"), F.sum("mates").alias("teammate_starts"), F.sum("beaten").alias("teammates_beaten"))
 
 
 def championship_progression(results: DataFrame, races: DataFrame, race_dates: DataFrame) -> DataFrame:
