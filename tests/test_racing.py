@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from pitwall.plans.racing import (
     championship_leaders, driver_stints, lap_position_changes, longest_streaks, pit_stop_loss, race_gaps, teammate_comparison)
 
@@ -69,3 +71,11 @@ def test_streaks_last_over_missed_races_and_seasons(spark):
     results = spark.createDataFrame(rows, "race_id BIGINT, driver_id BIGINT, position INT, points FLOAT")
     got = sorted(tuple(r) for r in longest_streaks(results, races).collect())
     assert got == [(1, kind, 2, 10, 12, False) for kind in ("podium", "points", "win")]
+
+
+def test_long_stretches_of_races_become_few_blocks(spark):
+    from pitwall.plans.racing import _blocks
+    ends = spark.range(1, 70).crossJoin(spark.range(1, 70).toDF("last")).filter("id <= last").selectExpr("int(id) AS first", "int(last) AS last")
+    for r in ends.withColumn("blocks", _blocks(F.col("first"), F.col("last"))).collect():
+        covered = [n for b in r.blocks for n in range(b.block << b["size"], (b.block + 1) << b["size"])]
+        assert sorted(covered) == list(range(r.first, r.last + 1)) and len(r.blocks) <= 12
