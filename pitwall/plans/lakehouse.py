@@ -42,6 +42,9 @@ from pitwall.plans.processed import output_columns, reduce_drops, shape
 from pitwall.session import work_dir
 from pitwall.sources.feeds import DIMENSIONS, FACTS, FEEDS
 
+#: Up to this many replaced rows of a load, their keys are sent to every task.
+FEW_KEYS = 500_000
+
 PROCESSED_TABLES = ("circuits", "races", "constructors", "drivers",
                     "results", "pit_stops", "lap_times", "qualifying")
 PRESENTATION_TABLES = ("race_results", "driver_standings", "constructor_standings",
@@ -148,14 +151,17 @@ class Lakehouse:
         """Load one feed of one drop; returns the rows this load wrote."""
         spec = FEEDS[feed]
         rows = source.read_drop(feed, file_date).withColumn("file_date", F.lit(file_date))
-        batch = reduce_drops(feed, shape(feed, rows, self.data_source, self.clock))
+        shaped = shape(feed, rows, self.data_source, self.clock)
+        if spec.is_fact:  # ranges of races serve both the removal of copies and the layout in buckets
+            shaped = shaped.repartitionByRange("race_id", "qualify_id" if feed == "qualifying" else "driver_id")
+        batch = reduce_drops(feed, shaped)
         path = self.path("processed", feed)
         if not spec.is_fact:
             write_table(batch, path, spec.partition)
             return read_table(self.spark, path, batch.schema).count()
         finish_publish(self.spark, path)
         if not table_exists(self.spark, path):
-            write_table(batch, path, "race_bucket")
+            write_table(batch, path, "race_bucket", cluster=False)
             return read_table(self.spark, path, batch.schema).count()
         return self._upsert_buckets(batch, path, list(spec.keys), self.processed_schema(feed))
 
@@ -167,10 +173,18 @@ class Lakehouse:
             remove_staged(self.spark, batch_path)
             return 0
         target = read_table(self.spark, path, schema).filter(F.col("race_bucket").isin(buckets))
-        merged = upsert(target, staged_batch, keys)
+        # Only the keys of the table are compared with a large batch. If few rows are replaced, the others go from
+        # their old files to new ones without a shuffle.
+        known, known_path = stage(self.spark, target.select(*keys).join(staged_batch.select(*keys), keys, "left_semi"), "known")
+        few = known.count() <= FEW_KEYS
+        known = F.broadcast(known) if few else known
+        batch = upsert(target.join(known, keys, "left_semi"), staged_batch, keys)
+        merged = target.join(known, keys, "left_anti").unionByName(batch.hint("rebalance", "race_bucket"))
+        merged, merged_path = stage(self.spark, merged, "merged", ["race_bucket"], cluster=not few)
         # The bucket is part of every load key, so no bucket can be left empty.
-        publish_partitions(self.spark, merged, path, ["race_bucket"])
+        publish_partitions(self.spark, merged, path, ["race_bucket"], staged_path=merged_path)
         written = staged_batch.count()
+        remove_staged(self.spark, known_path)
         remove_staged(self.spark, batch_path)
         return written
 

@@ -164,3 +164,21 @@ def test_load_up_to_a_drop_with_a_source_label(spark, data_root):
     expected = processed(spark, d, up_to=second).table("pit_stops")
     assert {r.data_source for r in loaded.collect()} == {"timing"}
     assert _same(loaded, expected, ("ingestion_date", "data_source"))
+
+
+@pytest.mark.parametrize("few", [0, 10])
+def test_a_load_replaces_known_laps_however_many_there_are(spark, monkeypatch, few):
+    from pitwall.plans import lakehouse
+    monkeypatch.setattr(lakehouse, "FEW_KEYS", few)
+    lh = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-"), clock=CLOCK)
+
+    class Src:  # made-up laps, some without a driver
+        def read_drop(self, feed, file_date):
+            rows = {"d1": [(5, 1, 1, 1, "a", 1), (5, None, 1, 1, "b", 2), (6, 1, 1, 1, "c", 3)],
+                    "d2": [(5, 1, 1, 2, "d", 4), (5, None, 1, 1, "e", 5)]}[file_date]
+            return spark.createDataFrame(rows, "raceId BIGINT, driverId BIGINT, lap INT, position INT, "
+                                               "time STRING, milliseconds INT")
+
+    for drop in ("d1", "d2"):
+        lh.ingest_feed(Src(), "lap_times", drop)
+    assert sorted(r.time for r in lh.processed("lap_times").collect()) == ["b", "c", "d", "e"]
