@@ -8,9 +8,10 @@ Layout under ``root``::
     <generation>/rejects/<table>  rows left out for NULL or repeated keys
 
 Dimensions are replaced whole on every load. Facts are upserted on their
-load keys into partitions that are range buckets of ``race_id``; only the
-buckets a drop touches are read, merged, staged and published again, so a
-late row of an old race rewrites one bucket, not the table. Presentation
+load keys into partitions that are range buckets of ``race_id``. A drop that
+only adds a few rows to a bucket puts them in files of their own. Only buckets
+in which it replaces rows, or that it makes much larger, are merged, staged and
+published again. Presentation
 tables are laid out by ``race_year`` (calculated results by race bucket).
 
 Every step is safe to rerun: upserts of the same batch give the same rows,
@@ -23,6 +24,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +35,7 @@ from pitwall.operators.merge import merge_columns, upsert
 from pitwall.operators.partitions import (
     finish_publish, partition_values, publish_partitions, read_table, remove_staged, stage, table_exists, write_table,
 )
+from pitwall.operators.tables import in_partitions
 from pitwall.plans.presentation import (
     CALCULATED_KEY, CALCULATED_SCHEMA, CONSTRUCTOR_STANDINGS_KEY, CONSTRUCTOR_STANDINGS_SCHEMA,
     DRIVER_STANDINGS_KEY, DRIVER_STANDINGS_SCHEMA, RACE_RESULTS_KEY, RACE_RESULTS_SCHEMA,
@@ -45,6 +49,9 @@ from pitwall.sources.feeds import DIMENSIONS, FACTS, FEEDS
 #: Up to this many replaced rows of a load, their keys are sent to every task.
 FEW_KEYS = 500_000
 
+#: A bucket is written anew once a load adds more than one row to so many stored ones.
+FEW_ADDED = 10
+
 PROCESSED_TABLES = ("circuits", "races", "constructors", "drivers",
                     "results", "pit_stops", "lap_times", "qualifying")
 PRESENTATION_TABLES = ("race_results", "driver_standings", "constructor_standings",
@@ -58,6 +65,32 @@ _PRESENTATION_LAYOUT = {
 }
 
 
+def _bucket_rows(rows: DataFrame) -> dict:
+    """Number of rows in each race bucket."""
+    return {r.race_bucket: r.n for r in rows.groupBy("race_bucket").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
+def _known_keys(table: DataFrame, batch: DataFrame, rows: dict, keys: list[str]) -> Iterator[DataFrame]:
+    """Keys of ``batch`` that the table holds, with their buckets, for one range of buckets after another.
+
+    A range has at most ``FEW_KEYS`` rows of the batch. Their keys go to every task, so the table isn't shuffled.
+    Only a bucket with more than that is a range of its own, and joined as Spark sees fit.
+    """
+    ranges: list[list] = []
+    size = 0
+    for bucket in sorted(b for b in rows if b is not None):
+        size += rows[bucket]
+        if not ranges or size > FEW_KEYS:
+            ranges.append([])
+            size = rows[bucket]
+        ranges[-1].append(bucket)
+    for buckets in ranges or [[]]:
+        within = F.col("race_bucket").isin(buckets)
+        new = batch.filter(within).select(*keys)
+        few = sum(rows[b] for b in buckets) <= FEW_KEYS
+        yield table.filter(within).select(*keys, "race_bucket").join(F.broadcast(new) if few else new, keys, "left_semi")
+
+
 class Lakehouse:
     """Processed and presentation tables under one root folder."""
 
@@ -150,10 +183,11 @@ class Lakehouse:
     def ingest_feed(self, source, feed: str, file_date: str) -> int:
         """Load one feed of one drop; returns the rows this load wrote."""
         spec = FEEDS[feed]
-        rows = source.read_drop(feed, file_date).withColumn("file_date", F.lit(file_date))
-        shaped = shape(feed, rows, self.data_source, self.clock)
+        rows = source.read_drop(feed, file_date)
         if spec.is_fact:  # ranges of races serve both the removal of copies and the layout in buckets
-            shaped = shaped.repartitionByRange("race_id", "qualify_id" if feed == "qualifying" else "driver_id")
+            rows = rows.repartitionByRange("raceId", "qualifyId" if feed == "qualifying" else "driverId")
+        # Stamps are the same in all rows, so they are added after the shuffle.
+        shaped = shape(feed, rows.withColumn("file_date", F.lit(file_date)), self.data_source, self.clock)
         batch = reduce_drops(feed, shaped)
         path = self.path("processed", feed)
         if not spec.is_fact:
@@ -166,27 +200,41 @@ class Lakehouse:
         return self._upsert_buckets(batch, path, list(spec.keys), self.processed_schema(feed))
 
     def _upsert_buckets(self, batch: DataFrame, path: str, keys: list[str], schema) -> int:
-        """Upsert ``batch`` into the race buckets it touches; returns the batch size."""
+        """Upsert ``batch`` into the race buckets it touches; returns the batch size.
+
+        Buckets that only gain rows, few beside those they have, get new files and keep their old ones. If a load
+        stops while it adds them, the next run of it finds their keys in the table and replaces them.
+        """
         staged_batch, batch_path = stage(self.spark, batch, "batch")
-        buckets = [v["race_bucket"] for v in partition_values(staged_batch, ["race_bucket"])]
-        if not buckets:
+        rows = _bucket_rows(staged_batch)
+        if not rows:
             remove_staged(self.spark, batch_path)
             return 0
-        target = read_table(self.spark, path, schema).filter(F.col("race_bucket").isin(buckets))
-        # Only the keys of the table are compared with a large batch. If few rows are replaced, the others go from
-        # their old files to new ones without a shuffle.
-        known, known_path = stage(self.spark, target.select(*keys).join(staged_batch.select(*keys), keys, "left_semi"), "known")
-        few = known.count() <= FEW_KEYS
+        table = read_table(self.spark, path, schema)
+        found = [stage(self.spark, part, "known") for part in _known_keys(table, staged_batch, rows, keys)]
+        known = reduce(DataFrame.unionByName, [part for part, _ in found])
+        replaced, stored = _bucket_rows(known), _bucket_rows(table.filter(in_partitions("race_bucket", list(rows))))
+        added = [b for b in rows if b is not None and b not in replaced and rows[b] * FEW_ADDED < stored.get(b, 0)]
+        rewritten = [b for b in rows if b not in added]
+        if added:
+            new = staged_batch.filter(F.col("race_bucket").isin(added))
+            write_table(new, path, "race_bucket", mode="append")
+        if rewritten:
+            self._rewrite_buckets(table.filter(F.col("race_bucket").isin(rewritten)), known.select(*keys),
+                                  staged_batch.filter(in_partitions("race_bucket", rewritten)), path, keys,
+                                  few=sum(replaced.values()) <= FEW_KEYS)
+        for staged_path in [batch_path, *[p for _, p in found]]:
+            remove_staged(self.spark, staged_path)
+        return sum(rows.values())
+
+    def _rewrite_buckets(self, target: DataFrame, known: DataFrame, batch: DataFrame, path: str, keys: list[str], few: bool) -> None:
+        """Put the batch in place of the rows with ``known`` keys. If they are few, the others are copied without a shuffle."""
         known = F.broadcast(known) if few else known
-        batch = upsert(target.join(known, keys, "left_semi"), staged_batch, keys)
+        batch = upsert(target.join(known, keys, "left_semi"), batch, keys)
         merged = target.join(known, keys, "left_anti").unionByName(batch.hint("rebalance", "race_bucket"))
         merged, merged_path = stage(self.spark, merged, "merged", ["race_bucket"], cluster=not few)
         # The bucket is part of every load key, so no bucket can be left empty.
         publish_partitions(self.spark, merged, path, ["race_bucket"], staged_path=merged_path)
-        written = staged_batch.count()
-        remove_staged(self.spark, known_path)
-        remove_staged(self.spark, batch_path)
-        return written
 
     def ingest_drop(self, source, file_date: str) -> DataFrame:
         """Load all eight feeds of a drop; one row per processed table with its row count."""

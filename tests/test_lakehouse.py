@@ -182,3 +182,33 @@ def test_a_load_replaces_known_laps_however_many_there_are(spark, monkeypatch, f
     for drop in ("d1", "d2"):
         lh.ingest_feed(Src(), "lap_times", drop)
     assert sorted(r.time for r in lh.processed("lap_times").collect()) == ["b", "c", "d", "e"]
+
+
+@pytest.mark.parametrize("few", [3, 500_000])
+def test_few_late_laps_leave_the_stored_files_of_their_bucket_alone(spark, monkeypatch, few):
+    from pitwall.plans import lakehouse
+    monkeypatch.setattr(lakehouse, "FEW_KEYS", few)
+    lh = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-"), clock=CLOCK)
+
+    class Src:  # made-up laps in three buckets: d2 adds to all of them, d3 replaces a lap of the second
+        def read_drop(self, feed, file_date):
+            rows = {"d1": [(race, 1, lap, 1, "a", 1) for race in (5, 1005, 2005) for lap in range(50)],
+                    "d2": [(race, 1, lap, 1, "b", 2) for race in (5, 1005, 2005) for lap in (50, 51)],
+                    "d3": [(5, 1, 52, 1, "c", 3), (1005, 1, 50, 1, "c", 3)]}[file_date]
+            return spark.createDataFrame(rows, "raceId BIGINT, driverId BIGINT, lap INT, position INT, "
+                                               "time STRING, milliseconds INT")
+
+    path = lh.path("processed", "lap_times")
+    lh.ingest_feed(Src(), "lap_times", "d1")
+    first = _files(path)
+    assert lh.ingest_feed(Src(), "lap_times", "d2") == 6
+    second = _files(path)
+    assert first.items() <= second.items()
+    for _ in range(2):  # the second time all rows of the drop are known
+        assert lh.ingest_feed(Src(), "lap_times", "d3") == 2
+        kept = {f for f, t in _files(path).items() if second.get(f) == t}
+        assert {f for f in second if "race_bucket=2" in f} <= kept and not any("race_bucket=1" in f for f in kept)
+        found = sorted((r.race_id, r.lap, r.time) for r in lh.processed("lap_times").collect())
+        expected = {(race, lap): "a" if lap < 50 else "b" for race in (5, 1005, 2005) for lap in range(52)}
+        expected |= {(5, 52): "c", (1005, 50): "c"}
+        assert found == sorted((*key, time) for key, time in expected.items())
