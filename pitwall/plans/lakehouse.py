@@ -39,7 +39,7 @@ from pitwall.operators.tables import in_partitions
 from pitwall.plans.presentation import (
     CALCULATED_KEY, CALCULATED_SCHEMA, CONSTRUCTOR_STANDINGS_KEY, CONSTRUCTOR_STANDINGS_SCHEMA,
     DRIVER_STANDINGS_KEY, DRIVER_STANDINGS_SCHEMA, RACE_RESULTS_KEY, RACE_RESULTS_SCHEMA,
-    _columns, calculated_batch, race_results_batch, rejected_standings, season_standings,
+    _columns, calculated_batch, check_keys, race_results_batch, rejected_standings, season_standings,
     split_by_key, valid_standings,
 )
 from pitwall.plans.processed import output_columns, reduce_drops, shape
@@ -262,15 +262,18 @@ class Lakehouse:
         batch = race_results_batch(self._drop_results(file_date), self.processed("races"),
                                    self.processed("circuits"), self.processed("drivers"),
                                    self.processed("constructors"), self.clock)
-        valid, rejected = split_by_key(batch, RACE_RESULTS_KEY)
+        checked, checked_path = stage(self.spark, check_keys(batch, RACE_RESULTS_KEY), "checked")
+        valid, rejected = split_by_key(checked)
         self._keep_rejects("race_results", rejected, file_date)
-        return self._upsert_presentation("race_results", valid)
+        written = self._upsert_presentation("race_results", valid)
+        remove_staged(self.spark, checked_path)
+        return written
 
     def _upsert_presentation(self, table: str, batch: DataFrame) -> int:
+        """Upsert ``batch``, which is read several times and so should come from storage; returns its rows."""
         schema, part, keys = _PRESENTATION_LAYOUT[table]
         path = self.path("presentation", table)
         finish_publish(self.spark, path)
-        batch, batch_path = stage(self.spark, batch, "batch")
         if not table_exists(self.spark, path):
             write_table(batch, path, part)
             return batch.count()
@@ -295,9 +298,7 @@ class Lakehouse:
             remaining = {v[part] for v in partition_values(merged, [part])}
             emptied = [{part: v} for v in touched - remaining]
             publish_partitions(self.spark, merged, path, [part], emptied, staged_path=merged_path)
-        written = batch.count()
-        remove_staged(self.spark, batch_path)
-        return written
+        return batch.count()
 
     def touched_seasons(self, file_date: str) -> DataFrame:
         """Distinct seasons of the race results rows this drop wrote (NULL never matches)."""
@@ -316,7 +317,9 @@ class Lakehouse:
         keys = ("driver_name", "driver_nationality") if kind == "driver" else ("team",)
         groups, groups_path = stage(self.spark, season_standings(rr, keys), "standings")
         self._keep_rejects(table, rejected_standings(groups, kind), file_date)
-        written = self._upsert_presentation(table, valid_standings(groups, kind))
+        valid, valid_path = stage(self.spark, valid_standings(groups, kind), "valid")
+        written = self._upsert_presentation(table, valid)
+        remove_staged(self.spark, valid_path)
         remove_staged(self.spark, groups_path)
         return written
 

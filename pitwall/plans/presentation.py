@@ -68,10 +68,10 @@ def race_results_batch(results: DataFrame, races: DataFrame, circuits: DataFrame
                         F.col("number").alias("driver_number"),
                         F.col("nationality").alias("driver_nationality"), "file_date")
     co = constructors.select("constructor_id", F.col("name").alias("team"), "file_date")
-    joined = (r.join(ra, ["race_id", "file_date"])
-              .join(ci, ["circuit_id", "file_date"])
+    # Races come last: if they are too many to be sent to every task, rows are then dealt by race, as checks of keys need them.
+    joined = (r.join(co, ["constructor_id", "file_date"])
               .join(dr, ["driver_id", "file_date"])
-              .join(co, ["constructor_id", "file_date"]))
+              .join(ra.join(ci, ["circuit_id", "file_date"]), ["race_id", "file_date"]))
     return joined.select(
         F.col("race_id").alias("result_race_id"), "race_year", "race_name", "race_date",
         "circuit_location", "driver_name", "driver_number", "driver_nationality", "team", "grid",
@@ -79,18 +79,23 @@ def race_results_batch(results: DataFrame, races: DataFrame, circuits: DataFrame
         clock_column(clock).alias("created_date"))
 
 
-def split_by_key(rows: DataFrame, keys: tuple[str, ...], batch_col: str = "file_date"):
-    """(valid, rejected): rows whose key is NULL or repeats within their batch are rejected.
-
-    Rejected rows carry ``reason`` = 'null_key' or 'repeated_key'.
-    """
+def check_keys(rows: DataFrame, keys: tuple[str, ...], batch_col: str = "file_date") -> DataFrame:
+    """The rows with ``reason``: 'null_key', 'repeated_key' if the key repeats within its batch, or NULL if it is sound."""
     w = Window.partitionBy(batch_col, *keys)
     counted = rows.withColumn("_key_rows", F.count(F.lit(1)).over(w))
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
     reason = F.when(null_key, F.lit("null_key")).when(F.col("_key_rows") > 1, F.lit("repeated_key"))
-    tagged = counted.withColumn("reason", reason).drop("_key_rows")
+    return counted.withColumn("reason", reason).drop("_key_rows")
+
+
+def split_by_key(rows: DataFrame, keys: tuple[str, ...] = (), batch_col: str = "file_date"):
+    """(valid, rejected): rows whose key is NULL or repeats within their batch are rejected.
+
+    Rejected rows carry ``reason``. Rows that have it already, from ``check_keys``, are not checked again.
+    """
+    tagged = rows if "reason" in rows.columns else check_keys(rows, keys, batch_col)
     valid = tagged.filter(F.col("reason").isNull()).drop("reason")
     rejected = tagged.filter(F.col("reason").isNotNull())
     return valid, rejected

@@ -73,3 +73,13 @@ def test_a_name_that_left_a_season_keeps_its_last_standing(spark):
                                         "file_date STRING").selectExpr("*", "'x' AS driver_nationality")
     got = sorted((r.race_year, r.driver_name, r.total_points, r["rank"]) for r in standings_state(valid, "driver").collect())
     assert got == [(2020, "A", 12.0, 1), (2020, "B", 25.0, 1), (2021, "B", 25.0, 1)]
+
+
+def test_checked_rows_are_split_without_checking_them_again(spark):
+    from pitwall.plans.presentation import check_keys, split_by_key
+    rows = spark.createDataFrame([("d1", 1, "a"), ("d1", 2, "b"), ("d1", 2, "b"), ("d1", None, "c"), ("d2", 2, "b")],
+                                 "file_date STRING, id INT, name STRING")
+    checked = check_keys(rows, ("id", "name"))
+    valid, rejected = split_by_key(checked.filter("id IS NULL OR id = 2").distinct())
+    assert [tuple(r) for r in valid.collect()] == [("d2", 2, "b")]
+    assert {(r.id, r.reason) for r in rejected.collect()} == {(None, "null_key"), (2, "repeated_key")}
