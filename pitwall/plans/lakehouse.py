@@ -52,6 +52,9 @@ FEW_KEYS = 500_000
 #: A bucket is written anew once a load adds more than one row to so many stored ones.
 FEW_ADDED = 10
 
+#: A task of a load gets about so many rows at most. It sorts them twice, to drop copies and to fill buckets.
+ROWS_PER_TASK = 500_000
+
 PROCESSED_TABLES = ("circuits", "races", "constructors", "drivers",
                     "results", "pit_stops", "lap_times", "qualifying")
 PRESENTATION_TABLES = ("race_results", "driver_standings", "constructor_standings",
@@ -65,6 +68,17 @@ _PRESENTATION_LAYOUT = {
 }
 
 
+def _in_ranges(rows: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows over tasks by ranges of the columns, in as many ranges as it takes to sort each in memory.
+
+    Left to itself, Spark sizes the tasks by compressed bytes. Fact rows compress so well that it makes them too large.
+    """
+    tasks = -(-rows.count() // ROWS_PER_TASK)
+    if tasks <= 1:
+        return rows.repartitionByRange(*columns)
+    return rows.repartitionByRange(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *columns)
+
+
 def _bucket_rows(rows: DataFrame) -> dict:
     """Number of rows in each race bucket."""
     return {r.race_bucket: r.n for r in rows.groupBy("race_bucket").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -185,7 +199,7 @@ class Lakehouse:
         spec = FEEDS[feed]
         rows = source.read_drop(feed, file_date)
         if spec.is_fact:  # ranges of races serve both the removal of copies and the layout in buckets
-            rows = rows.repartitionByRange("raceId", "qualifyId" if feed == "qualifying" else "driverId")
+            rows = _in_ranges(rows, "raceId", "qualifyId" if feed == "qualifying" else "driverId")
         # Stamps are the same in all rows, so they are added after the shuffle.
         shaped = shape(feed, rows.withColumn("file_date", F.lit(file_date)), self.data_source, self.clock)
         batch = reduce_drops(feed, shaped)

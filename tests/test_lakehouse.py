@@ -212,3 +212,18 @@ def test_few_late_laps_leave_the_stored_files_of_their_bucket_alone(spark, monke
         expected = {(race, lap): "a" if lap < 50 else "b" for race in (5, 1005, 2005) for lap in range(52)}
         expected |= {(5, 52): "c", (1005, 50): "c"}
         assert found == sorted((*key, time) for key, time in expected.items())
+
+
+def test_a_large_load_is_dealt_into_tasks_of_bounded_size(spark, monkeypatch):
+    from pitwall.plans import lakehouse
+    monkeypatch.setattr(lakehouse, "ROWS_PER_TASK", 100)
+    lh = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-"), clock=CLOCK)
+
+    class Src:  # made-up laps of one bucket; they take a few kilobytes, so by bytes alone one task would get them all
+        def read_drop(self, feed, file_date):
+            laps = spark.range(2000).select((F.col("id") % 40).alias("raceId"), F.floor(F.col("id") / 200).alias("driverId"), F.col("id").cast("int").alias("lap"))
+            return laps.withColumns({"position": F.lit(1), "time": F.lit("1:30.000"), "milliseconds": F.lit(90000)})
+
+    assert lh.ingest_feed(Src(), "lap_times", "d1") == 2000
+    by_task = lh.processed("lap_times").groupBy(F.input_file_name()).count().collect()
+    assert len(by_task) >= 20 and max(r["count"] for r in by_task) <= 200
