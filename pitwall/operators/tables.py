@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from pitwall.operators import merge
 from pitwall.operators.partitions import (
-    finish_publish, partition_values, publish_partitions, read_table, stage, table_exists, write_table, remove_staged,
+    finish_publish, partition_values, publish_partitions, read_table, small_reads, stage, table_exists, write_table, remove_staged,
 )
 
 
@@ -30,7 +30,8 @@ def in_partitions(column: str, values: list) -> Column:
 
 def rewrite_partitions(spark: SparkSession, path: str, partition_col: str, touched: list, new_content: DataFrame) -> None:
     """Let the ``touched`` partitions hold exactly ``new_content``, which may read the table; those left empty go."""
-    staged, staged_path = stage(spark, new_content, "rewrite", [partition_col], cluster=False)
+    with small_reads(spark):
+        staged, staged_path = stage(spark, new_content, "rewrite", [partition_col], cluster=False)
     remaining = {v[partition_col] for v in partition_values(staged, [partition_col])}
     emptied = [{partition_col: v} for v in touched if v not in remaining]
     publish_partitions(spark, staged, path, [partition_col], emptied, staged_path=staged_path)

@@ -3,7 +3,8 @@
 A driver's rows do not only stand for themselves: they take places in standings, hide a namesake's result in the
 same race, or replace an earlier row under the same result id. So the races that the driver entered, and the
 standings of their seasons, are computed again from the feeds as if the driver had never been in them, and take
-the place of the stored rows. Everything else stays as it is.
+the place of the stored rows. Laps and pit stops are stored by driver, so the driver's are just deleted. Everything
+else stays as it is.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from pitwall.functions.columns import race_bucket
 from pitwall.operators.partitions import finish_publish, partition_values, stage, remove_staged, table_exists, write_table
 from pitwall.operators.tables import delete_from, in_partitions, rewrite_partitions
 from pitwall.plans.lakehouse import PRESENTATION_TABLES, PROCESSED_TABLES, Lakehouse
-from pitwall.plans.presentation import PresentationState, RACE_RESULTS_KEY, split_by_key
+from pitwall.plans.presentation import PresentationState, RACE_RESULTS_KEY, check_keys, race_results_state, split_by_key, standings_state
 from pitwall.plans.processed import ProcessedState
-from pitwall.sources.feeds import FACTS
+from pitwall.sources.feeds import FACTS, FEEDS
 
 
 @dataclass
@@ -52,10 +53,12 @@ def _entered_races(source, driver_id: int) -> DataFrame:
 def _replace(lake: Lakehouse, layer: str, table: str, partition: str, stored: DataFrame, fresh: DataFrame, gone: DataFrame, on: str) -> None:
     """Put ``fresh`` in place of the rows of ``stored`` whose ``on`` is in ``gone``, in the partitions that have either."""
     path = lake.path(layer, table)
+    fresh, fresh_path = stage(lake.spark, fresh.select(*stored.columns), "fresh")
     touched = {v[partition] for rows in (stored.join(gone, on, "left_semi"), fresh) for v in partition_values(rows, [partition])}
     if touched:
         kept = stored.filter(in_partitions(partition, list(touched))).join(gone, on, "left_anti")
-        rewrite_partitions(lake.spark, path, partition, list(touched), kept.select(*stored.columns).unionByName(fresh.select(*stored.columns)))
+        rewrite_partitions(lake.spark, path, partition, list(touched), kept.select(*stored.columns).unionByName(fresh))
+    remove_staged(lake.spark, fresh_path)
 
 
 def _empty_superseded(lake: Lakehouse) -> None:
@@ -91,6 +94,9 @@ def erase_driver(lake: Lakehouse, source, driver_id: int) -> DataFrame:
     if entered.count():
         processed = ProcessedState(FeedsWithout(source, driver_id, entered), lake.data_source, clock=lake.clock)
         for feed in FACTS:
+            if "driver_id" in FEEDS[feed].keys:  # no other driver's row can have stood behind one of this driver's
+                delete_from(spark, lake.path("processed", feed), lake.processed_schema(feed), "race_bucket", F.col("driver_id") == F.lit(driver_id))
+                continue
             fresh = processed.table(feed).withColumn("race_bucket", race_bucket(F.col("race_id")))
             _replace(lake, "processed", feed, "race_bucket", lake.processed(feed, keep_bucket=True), fresh, entered, "race_id")
         _correct_presentation(lake, source, driver_id, entered)
@@ -108,15 +114,19 @@ def _correct_presentation(lake: Lakehouse, source, driver_id: int, entered: Data
     races = years.join(seasons, "race_year", "left_semi").select("race_id").union(entered).distinct()
     state = PresentationState(ProcessedState(FeedsWithout(source, driver_id, races), lake.data_source, clock=lake.clock), lake.clock)
 
+    checked, checked_path = stage(spark, check_keys(state.race_results_batches(), RACE_RESULTS_KEY), "checked")
+    valid, rejected = split_by_key(checked)
+
     gone = entered.withColumnRenamed("race_id", "result_race_id")
-    fresh = state.race_results().join(gone, "result_race_id", "left_semi")
+    fresh = race_results_state(checked).join(gone, "result_race_id", "left_semi")
     _replace(lake, "presentation", "race_results", "race_year", lake.presentation("race_results"), fresh, gone, "result_race_id")
-    for table, fresh in (("driver_standings", state.driver_standings()), ("constructor_standings", state.constructor_standings())):
-        _replace(lake, "presentation", table, "race_year", lake.presentation(table), fresh.join(seasons, "race_year", "left_semi"), seasons, "race_year")
+    for table, kind in (("driver_standings", "driver"), ("constructor_standings", "team")):
+        fresh = standings_state(valid, kind).join(seasons, "race_year", "left_semi")
+        _replace(lake, "presentation", table, "race_year", lake.presentation(table), fresh, seasons, "race_year")
     delete_from(spark, lake.path("presentation", "calculated_race_results"), lake.presentation("calculated_race_results", keep_bucket=True).schema,
                 "race_bucket", F.col("driver_id") == F.lit(driver_id))
 
-    rejected = split_by_key(state.race_results_batches(), RACE_RESULTS_KEY)[1].join(gone, "result_race_id", "left_semi")
-    lake.replace_rejects("race_results", rejected, gone, "result_race_id")
+    lake.replace_rejects("race_results", rejected.join(gone, "result_race_id", "left_semi"), gone, "result_race_id")
     for table in ("driver_standings", "constructor_standings"):
         lake.replace_rejects(table, None, seasons, "race_year")
+    remove_staged(spark, checked_path)

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import clock_column, race_bucket
 from pitwall.operators.merge import merge_columns, upsert
 from pitwall.operators.partitions import (
-    finish_publish, partition_values, publish_partitions, read_table, remove_staged, stage, table_exists, write_table,
+    finish_publish, partition_values, publish_partitions, read_table, remove_staged, small_reads, stage, table_exists, write_table,
 )
 from pitwall.operators.tables import in_partitions
 from pitwall.plans.presentation import (
@@ -246,7 +246,8 @@ class Lakehouse:
         known = F.broadcast(known) if few else known
         batch = upsert(target.join(known, keys, "left_semi"), batch, keys)
         merged = target.join(known, keys, "left_anti").unionByName(batch.hint("rebalance", "race_bucket"))
-        merged, merged_path = stage(self.spark, merged, "merged", ["race_bucket"], cluster=not few)
+        with small_reads(self.spark):
+            merged, merged_path = stage(self.spark, merged, "merged", ["race_bucket"], cluster=not few)
         # The bucket is part of every load key, so no bucket can be left empty.
         publish_partitions(self.spark, merged, path, ["race_bucket"], staged_path=merged_path)
 

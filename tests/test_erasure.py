@@ -45,6 +45,10 @@ def _files_with(root, driver_id):
     return found
 
 
+def _last_load(lake):
+    return max(lake.processed(feed).agg(F.max("ingestion_date")).first()[0] for feed in ("lap_times", "pit_stops"))
+
+
 def test_tables_equal_a_rebuild_without_the_driver(spark, data_root):
     source = landed(spark, tables(data_root, "sf0.001"))
     names = source.all_drops("drivers").select("driverId", F.col("name.surname").alias("s"), F.col("name.forename").alias("f")).distinct()
@@ -59,7 +63,9 @@ def test_tables_equal_a_rebuild_without_the_driver(spark, data_root):
     lake.process_drop(source, source.file_dates()[0])  # replaced by the rebuild, and still on disk
     lake.rebuild_layers(source)
     assert _files_with(root, driver_id)
+    loaded = _last_load(lake)
     report = {r.table_name: r for r in erase_driver(lake, source, driver_id).collect()}
+    assert _last_load(lake) <= loaded  # the others' laps and stops stay as they are, and aren't computed from the feeds again
     expected = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-"))
     expected.rebuild_layers(Without(source, driver_id, None))
     erased = _content(lake)
