@@ -38,6 +38,18 @@ def test_tokens_equal_the_merges_of_the_vocabulary(docs, vocabulary, texts):
     assert bpe.checked(docs, vocabulary).count() == len(texts) + 2
 
 
+def test_new_words_of_many_texts_are_encoded_together(vocabulary, monkeypatch):
+    ranks = {base64.b64decode(t): int(i) for t, i in (x.split() for x in vocabulary.splitlines())}
+    reference = tiktoken.Encoding("own", pat_str=bpe.PATTERN.pattern, mergeable_ranks=ranks, special_tokens={})
+    random.seed(7)
+    texts = [" ".join("".join(random.choices("aetionsré漢-.", k=random.randint(1, 20))) for _ in range(40)) for _ in range(100)]
+    encode, singly = bpe.Transducer.encode, []
+    monkeypatch.setattr(bpe.Transducer, "encode", lambda self, piece: singly.append(piece) or encode(self, piece))
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in bpe.Tokenizer(vocabulary).encode_each([*texts, ""])]
+    assert found == [*map(reference.encode_ordinary, texts), []]
+    assert len(singly) <= bpe.FEWEST_RUNS
+
+
 def test_forgetting_states_changes_no_token(vocabulary, monkeypatch, texts):
     whole = [bpe.Tokenizer(vocabulary).encode(t or "") for t in texts[:20]]
     for name in ("MOST_STATES", "MOST_WORDS"):
